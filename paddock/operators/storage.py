@@ -155,7 +155,9 @@ class Lake:
         self.journal().add((table, tag, phase))
 
     def is_done(self, table: str, tag: str) -> bool:
-        return (table, tag, "committed") in self.journal()
+        """Committed, or rejected for a broken merge key: either way, finished."""
+        entries = self.journal()
+        return (table, tag, "committed") in entries or (table, tag, "rejected") in entries
 
     def is_staged(self, table: str, tag: str) -> bool:
         return (table, tag, "staged") in self.journal()
@@ -245,20 +247,19 @@ class Lake:
             if counts["rows"] == 0:
                 self.mark(table, tag, "committed")
                 return stats
+            # The partition value is a function of the key, so matching on it too
+            # changes nothing but lets both sides share the partitioning.
+            on = list(dict.fromkeys([*layout.keys, layout.partition]))
             if self.exists(table):
                 target = self._target_in(table, self._touched(table, source))
                 if update is None:
-                    merged = upsert_rows(target, source, [*layout.keys, layout.partition])
+                    merged = upsert_rows(target, source, on)
                 else:
-                    merged = merge_selective(
-                        target, source, [*layout.keys, layout.partition], update, insert
-                    )
+                    merged = merge_selective(target, source, on, update, insert)
             elif update is None:
                 merged = source
             else:
-                merged = merge_selective(
-                    source.limit(0), source, [*layout.keys, layout.partition], update, insert
-                )
+                merged = merge_selective(source.limit(0), source, on, update, insert)
             self._stage(table, tag, merged)
             stats.rows_written = stats.rows_in
         self.commit(table, tag)
