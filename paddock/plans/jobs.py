@@ -1,61 +1,230 @@
 """Runnable jobs: each takes a Spark session and the folder holding the raw drop
 tables (``raw_<dataset>.parquet``) and returns its result as a DataFrame.
 
-Jobs that only read derive the current tables with ``FeedState`` (no writes);
-jobs that maintain tables run the incremental pipeline in ``plans.pipeline``
-under a fresh folder of the session's checkpoint directory.
+Jobs that only read derive the current tables with ``FeedState`` (no writes).
+Jobs that maintain tables run the incremental pipeline (``plans.pipeline``) in a
+lake folder: ``lake_root`` when given, else a new folder under the session's
+checkpoint directory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paddock.plans import analytics
+from paddock.functions.columns import clock
+from paddock.operators.storage import Lake, scratch_folder
+from paddock.plans import analytics, marts, pipeline, quality
+from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
-from paddock.sources.readers import DropTables
+from paddock.sources.readers import DropTables, register_external
+from paddock.sources.schemas import RAW_SCHEMAS, TABLE_SCHEMAS, with_file_date
+
+
+def source(spark: SparkSession, raw_dir: str) -> DropTables:
+    return DropTables.in_folder(spark, raw_dir)
 
 
 def feed(spark: SparkSession, raw_dir: str) -> FeedState:
-    return FeedState(spark, DropTables.in_folder(spark, raw_dir))
+    return FeedState(spark, source(spark, raw_dir))
+
+
+def _lake(spark: SparkSession, name: str, lake_root: str | None) -> Lake:
+    return Lake(spark, lake_root or scratch_folder(spark, name))
+
+
+# --------------------------------------------------------------------- ingest
+def _ingest_dimension(spark, raw_dir, dataset, lake_root, file_date) -> DataFrame:
+    src = source(spark, raw_dir)
+    date = file_date or src.drops(dataset)[-1]
+    lake = _lake(spark, f"ingest_{dataset}", lake_root)
+    pipeline.ingest(lake, src, dataset, pipeline.Batch(date, clock()))
+    return lake.read(dataset)
+
+
+def ingest_circuits(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
+    """Load one drop's circuits (default: the newest) as the processed circuits table."""
+    return _ingest_dimension(spark, raw_dir, "circuits", lake_root, file_date)
+
+
+def ingest_races(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
+    """Load one drop's races with date and start time folded into one timestamp."""
+    return _ingest_dimension(spark, raw_dir, "races", lake_root, file_date)
+
+
+def ingest_constructors(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
+    """Load one drop's teams as the processed constructors table."""
+    return _ingest_dimension(spark, raw_dir, "constructors", lake_root, file_date)
+
+
+def ingest_drivers(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
+    """Load one drop's drivers with a flat full name."""
+    return _ingest_dimension(spark, raw_dir, "drivers", lake_root, file_date)
+
+
+def _ingest_fact(spark, raw_dir, dataset, lake_root) -> DataFrame:
+    lake = _lake(spark, f"ingest_{dataset}", lake_root)
+    pipeline.replay(lake, source(spark, raw_dir), datasets=[dataset], mart_names=[])
+    return lake.read(dataset)
+
+
+def ingest_results(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Upsert every drop's results, oldest first, keyed by result and race."""
+    return _ingest_fact(spark, raw_dir, "results", lake_root)
+
+
+def ingest_pit_stops(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Upsert every drop's pit stops keyed by race, driver and stop."""
+    return _ingest_fact(spark, raw_dir, "pit_stops", lake_root)
+
+
+def ingest_lap_times(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Upsert every drop's lap times keyed by race, driver and lap."""
+    return _ingest_fact(spark, raw_dir, "lap_times", lake_root)
 
 
-def race_results(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ingest_qualifying(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Upsert every drop's qualifying entries keyed by entry and race."""
+    return _ingest_fact(spark, raw_dir, "qualifying", lake_root)
+
+
+def ingest_batch(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
+    """Load all eight datasets of one drop (default: the newest) on top of the
+    tables left by the earlier drops; one row of load counts per dataset."""
+    src = source(spark, raw_dir)
+    drops = src.drops()
+    date = file_date or drops[-1]
+    lake = _lake(spark, "ingest_batch", lake_root)
+    earlier = [d for d in drops if d < date]
+    pipeline.replay(lake, src, drops=earlier, mart_names=[])
+    reports = pipeline.ingest_batch(lake, src, pipeline.Batch(date, clock()))
+    rows = [(r.dataset, r.file_date, r.rows_read, r.rows_written, r.rows_rejected) for r in reports]
+    return spark.createDataFrame(
+        rows,
+        "dataset string, file_date string, rows_read bigint, rows_written bigint, "
+        "rows_rejected bigint",
+    )
+
+
+def full_reload(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Rebuild both layers from empty by replaying every drop; rows per table."""
+    root = lake_root or scratch_folder(spark, "full_reload")
+    _, counts = pipeline.full_reload(spark, source(spark, raw_dir), root)
+    return counts
+
+
+# ---------------------------------------------------------------------- marts
+def race_results(spark, raw_dir) -> DataFrame:
     """Every current result widened with its race, circuit, driver and team."""
     return feed(spark, raw_dir).race_results()
 
 
-def driver_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+def driver_standings(spark, raw_dir) -> DataFrame:
     """Season standings per driver over all current results."""
     return feed(spark, raw_dir).driver_standings()
 
 
-def constructor_standings(spark: SparkSession, raw_dir: str) -> DataFrame:
+def constructor_standings(spark, raw_dir) -> DataFrame:
     """Season standings per team over all current results."""
     return feed(spark, raw_dir).constructor_standings()
 
 
-def season_champions(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Drivers and teams ranked first in each season's standings."""
+def calculated_race_results(spark, raw_dir, file_date=None) -> DataFrame:
+    """Era-neutral scores (10 for a win down to 1 for tenth) of one drop's results
+    (default: the newest drop), with the dimensions as of that drop."""
+    state = feed(spark, raw_dir)
+    date = file_date or state.drops[-1]
+    return state.scored_batch(date)
+
+
+def _refresh(spark, raw_dir, name, table, mart_names, lake_root) -> DataFrame:
+    lake = _lake(spark, name, lake_root)
+    pipeline.replay(
+        lake,
+        source(spark, raw_dir),
+        datasets=("circuits", "races", "constructors", "drivers", "results"),
+        mart_names=mart_names,
+    )
+    return lake.read(table)
+
+
+def refresh_race_results(spark, raw_dir, lake_root=None) -> DataFrame:
+    """race_results kept current drop by drop, upserted by driver name and race."""
+    return _refresh(
+        spark, raw_dir, "refresh_race_results", "race_results", ["race_results"], lake_root
+    )
+
+
+def refresh_driver_standings(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Driver standings recomputed for the seasons each drop touched."""
+    return _refresh(
+        spark,
+        raw_dir,
+        "refresh_driver_standings",
+        "driver_standings",
+        ["race_results", "driver_standings"],
+        lake_root,
+    )
+
+
+def refresh_constructor_standings(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Team standings recomputed for the seasons each drop touched."""
+    return _refresh(
+        spark,
+        raw_dir,
+        "refresh_constructor_standings",
+        "constructors_standings",
+        ["race_results", "constructors_standings"],
+        lake_root,
+    )
+
+
+def refresh_calculated_results(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Each drop's scores merged into the scored table, updating result columns only."""
+    return _refresh(
+        spark,
+        raw_dir,
+        "refresh_calculated_results",
+        "calculated_race_results",
+        ["calculated_race_results"],
+        lake_root,
+    )
+
+
+def affected_seasons(spark, raw_dir, file_date=None) -> DataFrame:
+    """All stored race_results rows of the seasons one drop touched (default: newest)."""
     state = feed(spark, raw_dir)
-    rr = state.race_results()
-    from paddock.plans import marts
+    date = file_date or state.drops[-1]
+    stored = state.race_results_table(as_of=date)
+    touched = stored.where(F.col("result_file_date") == F.lit(date)).select("race_year")
+    return stored.join(touched.distinct(), "race_year", "left_semi").select(*stored.columns)
+
 
+def staged_vs_target_counts(spark, raw_dir) -> DataFrame:
+    """Per drop: scores staged from it, and scored-table rows after merging it."""
+    return feed(spark, raw_dir).scored_counts()
+
+
+# ------------------------------------------------------------------ analytics
+def season_champions(spark, raw_dir) -> DataFrame:
+    """Drivers and teams ranked first in each season's standings."""
+    rr = feed(spark, raw_dir).race_results()
     return analytics.season_champions(marts.driver_standings(rr), marts.constructor_standings(rr))
 
 
-def dominant_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dominant_drivers(spark, raw_dir) -> DataFrame:
     """Drivers with at least 50 scored top-ten finishes, best mean score first."""
     return analytics.dominance(feed(spark, raw_dir).scored(), "driver_name", 50)
 
 
-def dominant_drivers_era(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dominant_drivers_era(spark, raw_dir) -> DataFrame:
     """The driver board for seasons 2001-2010, threshold applied inside the era."""
     return analytics.dominance(
         feed(spark, raw_dir).scored(), "driver_name", 50, years=(2001, 2010)
     )
 
 
-def dominant_teams_era(spark: SparkSession, raw_dir: str) -> DataFrame:
+def dominant_teams_era(spark, raw_dir) -> DataFrame:
     """Teams with at least 100 scored car finishes in 2001-2010, best mean first."""
     return analytics.dominance(
         feed(spark, raw_dir).scored(),
@@ -67,21 +236,142 @@ def dominant_teams_era(spark: SparkSession, raw_dir: str) -> DataFrame:
     )
 
 
-def ranked_drivers(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ranked_drivers(spark, raw_dir) -> DataFrame:
     """All-time driver board with a competition rank by mean score."""
-    return analytics.ranked_dominance(feed(spark, raw_dir).scored(), "driver_name", 50, "driver_rank")
+    return analytics.ranked_dominance(
+        feed(spark, raw_dir).scored(), "driver_name", 50, "driver_rank"
+    )
 
 
-def ranked_teams(spark: SparkSession, raw_dir: str) -> DataFrame:
+def ranked_teams(spark, raw_dir) -> DataFrame:
     """All-time team board with a competition rank by mean score."""
     return analytics.ranked_dominance(feed(spark, raw_dir).scored(), "team_name", 100, "team_rank")
 
 
-def top_drivers_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_drivers_by_season(spark, raw_dir) -> DataFrame:
     """Season measures of the drivers ranked ten or better all-time."""
-    return analytics.leader_trend(feed(spark, raw_dir).scored(), "driver_name", 50, 10, "driver_rank")
+    return analytics.leader_trend(
+        feed(spark, raw_dir).scored(), "driver_name", 50, 10, "driver_rank"
+    )
 
 
-def top_teams_by_season(spark: SparkSession, raw_dir: str) -> DataFrame:
+def top_teams_by_season(spark, raw_dir) -> DataFrame:
     """Season measures of the teams ranked five or better all-time."""
     return analytics.leader_trend(feed(spark, raw_dir).scored(), "team_name", 100, 5, "team_rank")
+
+
+# -------------------------------------------------------------- raw and audits
+def untyped_raw_scan(spark, raw_dir, dataset="results", file_date=None) -> DataFrame:
+    """One drop of a raw dataset read without a declared schema, every value as text."""
+    path = source(spark, raw_dir).path_for(dataset)
+    raw = spark.read.parquet(path)
+    date = file_date or source(spark, raw_dir).drops(dataset)[-1]
+    return raw.where(F.col("file_date") == F.lit(date)).select(
+        *[F.col(c).cast("string").alias(c) for c in raw.columns]
+    )
+
+
+def raw_drop_inventory(spark, raw_dir, database: str = "raw") -> DataFrame:
+    """Register the raw datasets as catalog tables, then count rows per dataset and drop."""
+    src = source(spark, raw_dir)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for dataset in RAW_SCHEMAS:
+        register_external(
+            spark,
+            f"{database}.{dataset}",
+            "parquet",
+            src.path_for(dataset),
+            with_file_date(RAW_SCHEMAS[dataset]),
+            replace=True,
+        )
+    return quality.raw_drop_inventory(lambda d: spark.table(f"{database}.{d}"))
+
+
+def results_per_race_audit(spark, raw_dir) -> DataFrame:
+    """Stored result rows per race, highest race id first."""
+    results = feed(spark, raw_dir).fact("results")
+    return results.groupBy("race_id").agg(F.count(F.lit(1)).alias("rows")).orderBy(
+        F.col("race_id").desc()
+    )
+
+
+def loaded_drops(spark, raw_dir) -> DataFrame:
+    """Which drops each processed fact table currently holds rows from."""
+    state = feed(spark, raw_dir)
+    frames = [
+        state.fact(t).groupBy("file_date").agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(t).alias("table_name"), "file_date", "rows"
+        )
+        for t in ("results", "pit_stops", "lap_times", "qualifying")
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def dedup_results(spark, raw_dir, file_date=None) -> DataFrame:
+    """One drop's raw results reduced to one row per race and driver (lowest resultId)."""
+    src = source(spark, raw_dir)
+    date = file_date or src.drops("results")[-1]
+    return dedup_raw_results(src.read("results", date))
+
+
+def overwrite_race_partitions(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Alternative results load: each drop replaces the stored rows of its races."""
+    lake = _lake(spark, "overwrite_race_partitions", lake_root)
+    src = source(spark, raw_dir)
+    for date in src.drops("results"):
+        batch = pipeline.Batch(date, clock())
+        pipeline.replace_races(lake, src, batch)
+    return lake.read("results")
+
+
+def drop_and_append_races(spark, raw_dir, database: str | None = None) -> DataFrame:
+    """Alternative results load into a managed table: drop the batch's race
+    partitions, then append the batch."""
+    src = source(spark, raw_dir)
+    db = database or "lake_" + scratch_folder(spark, "db").rsplit("-", 1)[-1]
+    table = pipeline.drop_and_append(spark, src, db)
+    return spark.table(table).select(*TABLE_SCHEMAS["results"].fieldNames())
+
+
+def export_snapshot_parquet(spark, raw_dir, folder=None) -> DataFrame:
+    """Write the current driver standings to a plain Parquet folder and read them back."""
+    target = folder or scratch_folder(spark, "driver_standings_export")
+    standings = feed(spark, raw_dir).driver_standings()
+    standings.write.mode("overwrite").parquet(target)
+    return spark.read.schema(standings.schema).parquet(target)
+
+
+def merge_key_validation(spark, raw_dir) -> DataFrame:
+    """Every NULL or repeated merge key per fact dataset and drop."""
+    return quality.merge_key_validation(source(spark, raw_dir))
+
+
+def raw_results_quarantine(spark, raw_dir, folder=None) -> DataFrame:
+    """Raw result rows the load does not keep, with the reason, written as a table."""
+    target = folder or scratch_folder(spark, "results_quarantine")
+    rows = quality.results_quarantine(source(spark, raw_dir).read("results"))
+    rows.write.mode("overwrite").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target)
+
+
+def orphan_references(spark, raw_dir) -> DataFrame:
+    """Current results whose race, driver, team or circuit is missing."""
+    state = feed(spark, raw_dir)
+    return quality.orphan_references(
+        state.fact("results"),
+        *(state.snapshot(d) for d in ("races", "circuits", "drivers", "constructors")),
+    )
+
+
+def late_corrections_report(spark, raw_dir) -> DataFrame:
+    """Results whose finish changed when a later drop resent them."""
+    return quality.late_corrections(feed(spark, raw_dir).fact_batches("results"))
+
+
+def snapshot_changes(spark, raw_dir) -> DataFrame:
+    """Dimension rows added, removed or changed between consecutive drops."""
+    return quality.snapshot_changes(source(spark, raw_dir))
+

@@ -43,6 +43,12 @@ def race_results(
         .join(d, F.col("r.driver_id") == F.col("d.driver_id"))
         .join(co, F.col("r.constructor_id") == F.col("co.constructor_id"))
     )
+    return race_results_columns(joined, now)
+
+
+def race_results_columns(joined: DataFrame, now=None) -> DataFrame:
+    """The race_results projection of results (``r``) joined to races (``ra``),
+    circuits (``c``), drivers (``d``) and constructors (``co``)."""
     return joined.select(
         F.col("r.race_id").alias("result_race_id"),
         F.col("ra.race_year").alias("race_year"),

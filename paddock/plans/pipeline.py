@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
-from paddock.operators.keys import MergeKeyError, any_null
+from paddock.operators.keys import MergeKeyError, any_null, require_valid_keys
 from paddock.operators.storage import LAYOUTS, Lake, WriteStats
 from paddock.plans import marts
 from paddock.plans.ingest import DATA_SOURCE, RAW_KEYS, Batch, clean
@@ -241,3 +241,62 @@ def full_reload(
     lake = Lake(spark, lake_root)
     replay(lake, source, now=now, on_step=on_step)
     return lake, table_counts(lake)
+
+
+def replace_races(lake: Lake, source: RawSource, batch: Batch) -> LoadReport:
+    """Alternative results load: every race in the drop loses all its stored rows
+    and gets the drop's rows; races absent from the drop keep theirs.
+
+    Only the buckets holding the drop's races are rewritten, from a staged copy.
+    """
+    report = LoadReport("results", batch.file_date)
+    if lake.is_done("results", batch.file_date):
+        report.status = "skipped"
+        return report
+    cleaned = clean("results", source.read("results", batch.file_date), batch)
+    try:
+        stats = lake.replace_groups("results", cleaned, batch.file_date, "race_id")
+    except MergeKeyError:
+        lake.mark("results", batch.file_date, "rejected")
+        report.status = "rejected"
+        return report
+    report.rows_written = stats.rows_in
+    return report
+
+
+def drop_and_append(
+    spark: SparkSession,
+    source: RawSource,
+    database: str,
+    location: str | None = None,
+    drops: Sequence[str] | None = None,
+    partitions_per_statement: int = 500,
+) -> str:
+    """Alternative results load into a managed catalog table partitioned by race:
+    per drop, drop the partitions of the drop's races, then append the drop.
+
+    Returns the table name. One partition per race suits modest histories; the
+    bucketed ``Lake`` layout is the one to use at large scale.
+    """
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
+    table = f"{database}.results"
+    cols = TABLE_SCHEMAS["results"].fieldNames()
+    keys = LAYOUTS["results"].keys
+    for file_date in sorted(drops if drops is not None else source.drops("results")):
+        cleaned = clean("results", source.read("results", file_date), now=clock()).select(*cols)
+        try:
+            require_valid_keys(cleaned, keys, f"results batch {file_date}")
+        except MergeKeyError:
+            continue
+        if not spark.catalog.tableExists(table):
+            cleaned.write.partitionBy("race_id").saveAsTable(table)
+            continue
+        races = [r[0] for r in cleaned.select("race_id").distinct().collect()]
+        for i in range(0, len(races), partitions_per_statement):
+            specs = ", ".join(
+                f"PARTITION (race_id = {int(r)})" for r in races[i : i + partitions_per_statement]
+            )
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+        cleaned.write.insertInto(table)
+    return table

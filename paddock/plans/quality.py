@@ -4,6 +4,8 @@ snapshots and which results were corrected later."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,11 +83,15 @@ ID_COLUMNS = {
 }
 
 
-def raw_drop_inventory(source: RawSource) -> DataFrame:
-    """Rows, rows with a NULL first id and distinct whole rows per dataset and drop."""
+def raw_drop_inventory(read: Callable[[str], DataFrame]) -> DataFrame:
+    """Rows, rows with a NULL first id and distinct whole rows per dataset and drop.
+
+    ``read(dataset)`` returns the raw rows of every drop (for instance a catalog
+    table registered over the raw files).
+    """
     frames = []
     for dataset in RAW_SCHEMAS:
-        raw = source.read(dataset)
+        raw = read(dataset)
         row = F.struct(*[F.col(c) for c in raw.columns if c != "file_date"])
         frames.append(
             raw.groupBy("file_date").agg(

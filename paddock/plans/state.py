@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
@@ -134,6 +134,92 @@ class FeedState:
             results, drivers, constructors, races, extra_keys=["as_of"]
         )
 
+    def scored_batch(self, file_date: str) -> DataFrame:
+        """``calculated_results`` of one drop: the results it delivered (if the
+        drop was accepted) with the newest dimensions up to it."""
+        results = self.fact_batches("results").where(F.col("file_date") == F.lit(file_date))
+        return marts.calculated_results(
+            results,
+            self.snapshot("drivers", file_date),
+            self.snapshot("constructors", file_date),
+            self.snapshot("races", file_date),
+        ).drop("file_date")
+
+    def scored_counts(self) -> DataFrame:
+        """Per drop: scores staged from it and scored-table rows right after merging it.
+
+        ``target_rows`` is the number of keys first inserted by that drop or an
+        earlier accepted one; a running sum over the (few) drops.
+        """
+        batches = self.scored_batches()
+        failed = conflicting_scopes(batches, ["driver_id", "race_id"])
+        staged = batches.groupBy("file_date").agg(F.count(F.lit(1)).alias("staged_rows"))
+        accepted = batches.where(~F.col("file_date").isin(failed)) if failed else batches
+        firsts = accepted.groupBy("driver_id", "race_id").agg(F.min("file_date").alias("first"))
+        new = firsts.groupBy(F.col("first").alias("file_date")).agg(
+            F.count(F.lit(1)).alias("new_keys")
+        )
+        drops = self.spark.createDataFrame([(d,) for d in self.drops], "file_date string")
+        order = Window.orderBy("file_date").rowsBetween(Window.unboundedPreceding, 0)
+        out = (
+            drops.join(staged, "file_date", "left")
+            .join(new, "file_date", "left")
+            .fillna(0, ["staged_rows", "new_keys"])
+            .withColumn("target_rows", F.sum("new_keys").over(order))
+        )
+        return out.select(
+            "file_date",
+            F.col("staged_rows").cast("long"),
+            F.col("target_rows").cast("long"),
+            F.col("new_keys").cast("long").alias("inserted"),
+            (F.col("staged_rows") - F.col("new_keys")).cast("long").alias("matched"),
+        ).orderBy("file_date")
+
+    def race_results_batches(self) -> DataFrame:
+        """race_results rows built from each accepted drop's results with that
+        drop's dimensions, tagged by ``result_file_date``."""
+        results = self.fact_batches("results").withColumn("as_of", F.col("file_date"))
+        dims = {d: self.snapshots_by_drop(d) for d in ("races", "circuits", "drivers", "constructors")}
+        r = results.alias("r")
+        ra = dims["races"].alias("ra")
+        c = dims["circuits"].alias("c")
+        d = dims["drivers"].alias("d")
+        co = dims["constructors"].alias("co")
+        joined = (
+            r.join(ra, (F.col("r.race_id") == F.col("ra.race_id")) & (F.col("r.as_of") == F.col("ra.as_of")))
+            .join(c, (F.col("ra.circuit_id") == F.col("c.circuit_id")) & (F.col("r.as_of") == F.col("c.as_of")))
+            .join(d, (F.col("r.driver_id") == F.col("d.driver_id")) & (F.col("r.as_of") == F.col("d.as_of")))
+            .join(
+                co,
+                (F.col("r.constructor_id") == F.col("co.constructor_id"))
+                & (F.col("r.as_of") == F.col("co.as_of")),
+            )
+        )
+        return marts.race_results_columns(joined, self.now)
+
+    def race_results_table(self, as_of: str | None = None) -> DataFrame:
+        """The race_results table kept by drop-by-drop upserts keyed by
+        (driver_name, result_race_id), as it stands after drop ``as_of``.
+
+        A drop whose rows break that key (NULL or repeated) is rejected whole.
+        """
+        batches = self.race_results_batches()
+        if as_of is not None:
+            batches = batches.where(F.col("result_file_date") <= F.lit(as_of))
+        keys = ["driver_name", "result_race_id"]
+        failed = conflicting_scopes(batches, keys, scope="result_file_date")
+        nulls = [
+            r[0]
+            for r in batches.where(F.col("driver_name").isNull())
+            .select("result_file_date")
+            .distinct()
+            .collect()
+        ]
+        bad = sorted(set(failed) | set(nulls))
+        if bad:
+            batches = batches.where(~F.col("result_file_date").isin(bad))
+        return latest_per_key(batches, keys, "result_file_date")
+
     def scored(self) -> DataFrame:
         """The scored table after merging every drop's scores in date order.
 

@@ -127,19 +127,32 @@ class DropTables(RawSource):
             df = df.where(F.col("file_date") == F.lit(file_date))
         return df
 
-    def drops(self, dataset: str | None = None) -> list[str]:
-        """Sorted drop dates present in one dataset, or in any dataset.
+    def drop_index(self) -> dict[str, list[str]]:
+        """Sorted drop dates of every dataset, found in one job.
 
-        The list is metadata (one string per delivered drop), so it is safe to
-        bring to the driver whatever the data volume.
+        The answer is metadata (one string per delivered drop and dataset), so
+        it is safe to bring to the driver whatever the data volume. Cached.
         """
-        names = [dataset] if dataset else list(RAW_SCHEMAS)
-        frames = [self.read(n).select("file_date") for n in names]
-        union = frames[0]
-        for frame in frames[1:]:
-            union = union.unionByName(frame)
-        rows = union.where(F.col("file_date").isNotNull()).distinct().collect()
-        return sorted(r.file_date for r in rows)
+        if getattr(self, "_index", None) is None:
+            frames = [
+                self.read(n).select(F.lit(n).alias("dataset"), "file_date").distinct()
+                for n in RAW_SCHEMAS
+            ]
+            union = frames[0]
+            for frame in frames[1:]:
+                union = union.unionByName(frame)
+            index: dict[str, list[str]] = {n: [] for n in RAW_SCHEMAS}
+            for r in union.where(F.col("file_date").isNotNull()).collect():
+                index[r.dataset].append(r.file_date)
+            self._index = {k: sorted(v) for k, v in index.items()}
+        return self._index
+
+    def drops(self, dataset: str | None = None) -> list[str]:
+        """Sorted drop dates present in one dataset, or in any dataset."""
+        index = self.drop_index()
+        if dataset:
+            return list(index[dataset])
+        return sorted({d for dates in index.values() for d in dates})
 
 
 class DatedFolders(RawSource):

@@ -1,0 +1,23 @@
+"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+
+import pytest
+
+from paddock import sql
+from paddock.plans import jobs
+from tests.conftest import data_dir
+from tests.helpers import assert_same_rows, duckdb_rows
+
+ORDERED = set()
+
+
+def job(name):
+    return getattr(jobs, name)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sql.names())
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
+    actual = job(name)(spark, folder).toPandas()
+    expected = duckdb_rows(sql.statement(name), folder)
+    assert_same_rows(actual, expected, ordered=name in ORDERED)
