@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, marts, pipeline, quality
+from paddock.plans import analytics, marts, pipeline, quality, reports
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -375,3 +375,173 @@ def snapshot_changes(spark, raw_dir) -> DataFrame:
     """Dimension rows added, removed or changed between consecutive drops."""
     return quality.snapshot_changes(source(spark, raw_dir))
 
+
+
+# -------------------------------------------------------------------- reports
+def driver_career_summary(spark, raw_dir) -> DataFrame:
+    """One line per driver over the whole history: seasons, starts, wins, podiums, points, best finish."""
+    return reports.driver_career_summary(feed(spark, raw_dir))
+
+
+def constructor_season_summary(spark, raw_dir) -> DataFrame:
+    """Per team and season: cars, races, drivers, wins, points and share of the season's points."""
+    return reports.constructor_season_summary(feed(spark, raw_dir))
+
+
+def circuit_winners(spark, raw_dir) -> DataFrame:
+    """For each circuit, the driver or drivers with the most wins there."""
+    return reports.circuit_winners(feed(spark, raw_dir))
+
+
+def points_progression(spark, raw_dir) -> DataFrame:
+    """Running championship points of each driver after every race of a season."""
+    return reports.points_progression(feed(spark, raw_dir))
+
+
+def championship_leader_by_round(spark, raw_dir) -> DataFrame:
+    """Who led the drivers' championship after each race of each season."""
+    return reports.championship_leader_by_round(feed(spark, raw_dir))
+
+
+def championship_clinch_round(spark, raw_dir) -> DataFrame:
+    """For each season, the race after which the champion could no longer be caught."""
+    return reports.championship_clinch_round(feed(spark, raw_dir))
+
+
+def grid_to_finish_gain(spark, raw_dir) -> DataFrame:
+    """Places gained from grid to finish per driver and season."""
+    return reports.grid_to_finish_gain(feed(spark, raw_dir))
+
+
+def retirement_rates(spark, raw_dir) -> DataFrame:
+    """Share of each team's starts per season without a classified finish."""
+    return reports.retirement_rates(feed(spark, raw_dir))
+
+
+def fastest_laps_per_race(spark, raw_dir) -> DataFrame:
+    """The fastest lap of each race from lap timing."""
+    return reports.fastest_laps_per_race(feed(spark, raw_dir))
+
+
+def lap_time_consistency(spark, raw_dir) -> DataFrame:
+    """Mean, spread and best lap per driver and race, without out-laps and pit laps."""
+    return reports.lap_time_consistency(feed(spark, raw_dir))
+
+
+def laps_led(spark, raw_dir) -> DataFrame:
+    """Laps and races led per driver per season."""
+    return reports.laps_led(feed(spark, raw_dir))
+
+
+def pit_stop_summary(spark, raw_dir) -> DataFrame:
+    """Stops, total and shortest stationary time per race and driver."""
+    return reports.pit_stop_summary(feed(spark, raw_dir))
+
+
+def pit_crew_ranking(spark, raw_dir) -> DataFrame:
+    """Teams ranked each season by their median pit-stop time."""
+    return reports.pit_crew_ranking(feed(spark, raw_dir))
+
+
+def stint_lengths(spark, raw_dir) -> DataFrame:
+    """Each driver's race split into stints between pit stops."""
+    return reports.stint_lengths(feed(spark, raw_dir))
+
+
+def position_changes_per_lap(spark, raw_dir) -> DataFrame:
+    """Places gained and lost between consecutive laps per race and driver."""
+    return reports.position_changes_per_lap(feed(spark, raw_dir))
+
+
+def qualifying_vs_finish(spark, raw_dir) -> DataFrame:
+    """Per season, how well qualifying position predicts the finish."""
+    return reports.qualifying_vs_finish(feed(spark, raw_dir))
+
+
+def teammate_head_to_head(spark, raw_dir) -> DataFrame:
+    """Per team and season, how often each teammate finished ahead of the other."""
+    return reports.teammate_head_to_head(feed(spark, raw_dir))
+
+
+def hat_tricks(spark, raw_dir) -> DataFrame:
+    """Races won from pole while also setting the fastest lap."""
+    return reports.hat_tricks(feed(spark, raw_dir))
+
+
+def race_gap_to_winner(spark, raw_dir) -> DataFrame:
+    """Time gap to the race winner for every same-lap finisher."""
+    return reports.race_gap_to_winner(feed(spark, raw_dir))
+
+
+def results_lap_consistency(spark, raw_dir) -> DataFrame:
+    """Results whose completed laps disagree with lap timing."""
+    return reports.results_lap_consistency(feed(spark, raw_dir))
+
+
+def points_rollup(spark, raw_dir) -> DataFrame:
+    """Points at season, season-team and season-team-driver levels with subtotals."""
+    return reports.points_rollup(feed(spark, raw_dir))
+
+
+def decade_team_wins_pivot(spark, raw_dir) -> DataFrame:
+    """Wins of each team by decade, one column per decade."""
+    return reports.decade_team_wins_pivot(feed(spark, raw_dir))
+
+
+def season_calendar(spark, raw_dir) -> DataFrame:
+    """Per season: races scheduled and raced, first and last race day, circuits."""
+    return reports.season_calendar(feed(spark, raw_dir))
+
+
+def nationality_points(spark, raw_dir) -> DataFrame:
+    """Points, drivers and wins per normalised driver nationality per season."""
+    return reports.nationality_points(feed(spark, raw_dir))
+
+
+def lap_time_percentile_within_race(spark, raw_dir) -> DataFrame:
+    """Every timed lap placed within its race's lap-time distribution."""
+    return reports.lap_time_percentile_within_race(feed(spark, raw_dir))
+
+
+def podium_counts(spark, raw_dir) -> DataFrame:
+    """Top 20 drivers by all-time podium finishes, ties included."""
+    return reports.podium_counts(feed(spark, raw_dir))
+
+
+def points_streaks(spark, raw_dir) -> DataFrame:
+    """Longest run of consecutive races in which each driver scored."""
+    return reports.points_streaks(feed(spark, raw_dir))
+
+
+def race_winner_margin(spark, raw_dir) -> DataFrame:
+    """Winning margin of each race over the runner-up."""
+    return reports.race_winner_margin(feed(spark, raw_dir))
+
+
+def approx_distinct_drivers_per_season(spark, raw_dir) -> DataFrame:
+    """Approximate distinct drivers per season in results and lap timing."""
+    return reports.approx_distinct_drivers_per_season(feed(spark, raw_dir))
+
+
+def lap_time_quantiles(spark, raw_dir) -> DataFrame:
+    """Approximate median and 90th-percentile lap time per circuit and season."""
+    return reports.lap_time_quantiles(feed(spark, raw_dir))
+
+
+def approx_lap_leaders_heavy_hitters(spark, raw_dir) -> DataFrame:
+    """Drivers who led at least 1% of all led laps."""
+    return reports.approx_lap_leaders_heavy_hitters(feed(spark, raw_dir))
+
+
+def sampled_lap_stats(spark, raw_dir) -> DataFrame:
+    """Mean lap time per season estimated from a 1% sample of timed laps."""
+    return reports.sampled_lap_stats(feed(spark, raw_dir))
+
+
+def driver_dimension_history(spark, raw_dir, folder=None) -> DataFrame:
+    """Versions of every driver across snapshots with their validity range, written
+    as a history table and read back."""
+    target = folder or scratch_folder(spark, "driver_history")
+    versions = reports.driver_versions(source(spark, raw_dir).read("drivers"))
+    versions.write.mode("overwrite").parquet(target)
+    return spark.read.schema(versions.schema).parquet(target)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -34,8 +35,13 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if hasattr(v, "isoformat"):
-        return str(v)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        v = pd.Timestamp(v)
+        if v.tzinfo is not None:
+            v = v.tz_convert("UTC").tz_localize(None)
+        return v.date().isoformat() if v == v.normalize() else v.isoformat()
+    if isinstance(v, dt.date):
+        return v.isoformat()
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -7,7 +7,7 @@ from paddock.plans import jobs
 from tests.conftest import data_dir
 from tests.helpers import assert_same_rows, duckdb_rows
 
-ORDERED = set()
+ORDERED = {"results_per_race_audit", "staged_vs_target_counts"}
 
 
 def job(name):
