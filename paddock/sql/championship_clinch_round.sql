@@ -36,7 +36,7 @@ top2 AS (
                                              AND g.race_index = ranked.race_index)) AS at_lead
     FROM ranked GROUP BY race_year, race_id, race_index
 ),
-m AS (SELECT race_year, max(race_index) AS m FROM idx GROUP BY race_year),
+m AS (SELECT race_year, max(race_index) AS m FROM idx WHERE race_year IS NOT NULL GROUP BY race_year),
 best AS (
     SELECT ra.year AS race_year, max(r.points) AS max_per_race
     FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ALL
