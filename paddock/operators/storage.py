@@ -9,8 +9,8 @@ Every write goes through two steps:
    (dynamic partition overwrite on a path write), or the whole table when it is
    not partitioned.
 
-A journal (``<root>/_journal``) records ``staged`` and ``committed`` per table and
-tag (the drop date). A restarted replay redoes a staged-but-uncommitted write
+A journal of marker files (``<root>/_journal/<table>/<tag>/<phase>``) records
+``staged``, ``committed`` or ``rejected`` per table and tag (the drop date). A restarted replay redoes a staged-but-uncommitted write
 from the staged copy, so no partition is left half written and no drop is
 applied twice. Assumes one writer per lake.
 
@@ -26,12 +26,12 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from paddock.operators.keys import require_valid_keys
+from paddock.operators import files
+from paddock.operators.keys import MergeKeyError, any_null
 from paddock.operators.merge import merge_selective, upsert_rows
 from paddock.sources.schemas import TABLE_SCHEMAS
 
@@ -113,11 +113,7 @@ class Lake:
 
     # ------------------------------------------------------------------ reads
     def exists(self, table: str) -> bool:
-        try:
-            self.spark.read.schema(self._stored_schema(table)).parquet(self.path(table))
-            return True
-        except AnalysisException:
-            return False
+        return files.exists(self.spark, self.path(table))
 
     def read(self, table: str, keep_partition: bool = False) -> DataFrame:
         """The table with its declared columns and order (the bucket column hidden)."""
@@ -136,22 +132,18 @@ class Lake:
         return f"{self.root}/_journal"
 
     def journal(self) -> set[tuple[str, str, str]]:
-        """Recorded (table, tag, phase) entries; read once, then kept in memory."""
+        """Recorded (table, tag, phase) entries: marker files
+        ``_journal/<table>/<tag>/<phase>``, listed once, then kept in memory."""
         if self._journal is None:
-            schema = "table string, tag string, phase string, at string"
-            try:
-                rows = self.spark.read.schema(schema).json(self._journal_path()).collect()
-                self._journal = {(r.table, r.tag, r.phase) for r in rows}
-            except AnalysisException:
-                self._journal = set()
+            entries = set()
+            for path in files.glob(self.spark, f"{self._journal_path()}/*/*/*"):
+                table, tag, phase = path.rstrip("/").split("/")[-3:]
+                entries.add((table, tag, phase))
+            self._journal = entries
         return self._journal
 
     def mark(self, table: str, tag: str, phase: str) -> None:
-        at = dt.datetime.now(dt.timezone.utc).isoformat()
-        row = self.spark.createDataFrame(
-            [(table, tag, phase, at)], "table string, tag string, phase string, at string"
-        )
-        row.coalesce(1).write.mode("append").json(self._journal_path())
+        files.touch(self.spark, f"{self._journal_path()}/{table}/{tag}/{phase}")
         self.journal().add((table, tag, phase))
 
     def is_done(self, table: str, tag: str) -> bool:
@@ -188,31 +180,49 @@ class Lake:
             staged.write.mode("overwrite").parquet(self.path(table))
         self.mark(table, tag, "committed")
 
-    def _stage_source(self, table: str, tag: str, df: DataFrame) -> DataFrame:
-        """Materialize a batch once, so validation and the merge see the same rows."""
-        path = self.staging(table, tag, "source")
-        self.with_partition(table, df).write.mode("overwrite").parquet(path)
-        return self._read_staged(table, tag, "source")
+    def _profile(self, table: str, source: DataFrame) -> tuple[int, list]:
+        """Validate a batch's merge keys and list the partitions it touches, in one job.
 
-    def _touched(self, table: str, source: DataFrame) -> list:
-        """Partition values a batch writes to: one per partition, a bounded list."""
-        col = LAYOUTS[table].partition
-        return [r[0] for r in source.select(col).distinct().collect()]
+        Raises ``MergeKeyError`` for a NULL or repeated key. The partition list
+        has one value per partition written, a bounded list.
+        """
+        layout = LAYOUTS[table]
+        keys = list(layout.keys)
+        dup = (
+            source.groupBy(*keys)
+            .agg(F.count(F.lit(1)).alias("_n"))
+            .agg(F.count_if(F.col("_n") > 1).alias("dup_keys"))
+        )
+        totals = source.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(any_null(keys)).alias("null_rows"),
+            F.collect_set(layout.partition).alias("touched"),
+        )
+        row = totals.crossJoin(dup).first()
+        if row["null_rows"] or row["dup_keys"]:
+            raise MergeKeyError(
+                f"{table} batch: {row['null_rows']} rows with a NULL key and "
+                f"{row['dup_keys']} keys held by several rows in {keys}"
+            )
+        return row["rows"], list(row["touched"])
 
     def _target_in(self, table: str, values: list) -> DataFrame:
         col = LAYOUTS[table].partition
         return self.read(table, keep_partition=True).where(F.col(col).isin(values))
 
     def overwrite(self, table: str, df: DataFrame, tag: str) -> WriteStats:
-        """Replace the whole table with ``df`` (a dimension snapshot)."""
+        """Replace the whole table with ``df`` (a dimension snapshot).
+
+        The snapshot is derived from an immutable raw drop, so it is written in
+        place: an interrupted overwrite is redone from the drop itself.
+        """
         stats = WriteStats(table, tag)
         if self.is_done(table, tag):
             return stats
-        if not self.is_staged(table, tag):
-            self._stage(table, tag, df.select(*TABLE_SCHEMAS[table].fieldNames()))
-        self.commit(table, tag)
-        stats.rows_written = self.spark.read.parquet(self.staging(table, tag, "merged")).count()
-        stats.rows_in = stats.rows_written
+        df.select(*TABLE_SCHEMAS[table].fieldNames()).write.mode("overwrite").parquet(
+            self.path(table)
+        )
+        self.mark(table, tag, "committed")
         return stats
 
     def upsert(self, table: str, df: DataFrame, tag: str) -> WriteStats:
@@ -241,26 +251,32 @@ class Lake:
             return stats
         if not self.is_staged(table, tag):
             cols = TABLE_SCHEMAS[table].fieldNames()
-            source = self._stage_source(table, tag, df.select(*cols))
-            counts = require_valid_keys(source, layout.keys, f"{table} batch {tag}")
-            stats.rows_in = counts["rows"]
-            if counts["rows"] == 0:
-                self.mark(table, tag, "committed")
-                return stats
-            # The partition value is a function of the key, so matching on it too
-            # changes nothing but lets both sides share the partitioning.
-            on = list(dict.fromkeys([*layout.keys, layout.partition]))
-            if self.exists(table):
-                target = self._target_in(table, self._touched(table, source))
+            source = self.with_partition(table, df.select(*cols)).persist()
+            try:
+                stats.rows_in, touched = self._profile(table, source)
+                if stats.rows_in == 0:
+                    self.mark(table, tag, "committed")
+                    return stats
+                # The partition value is a function of the key, so matching on it
+                # too changes nothing but lets both sides share the partitioning.
+                on = list(dict.fromkeys([*layout.keys, layout.partition]))
+                if not self.exists(table):
+                    # First batch: written straight to the table. An interrupted
+                    # write leaves a subset of this batch, which a redo upserts over.
+                    if update is not None:
+                        source = merge_selective(source.limit(0), source, on, update, insert)
+                    self._write_partitioned(table, source, self.path(table), dynamic=False)
+                    self.mark(table, tag, "committed")
+                    stats.rows_written = stats.rows_in
+                    return stats
+                target = self._target_in(table, touched)
                 if update is None:
                     merged = upsert_rows(target, source, on)
                 else:
                     merged = merge_selective(target, source, on, update, insert)
-            elif update is None:
-                merged = source
-            else:
-                merged = merge_selective(source.limit(0), source, on, update, insert)
-            self._stage(table, tag, merged)
+                self._stage(table, tag, merged)
+            finally:
+                source.unpersist()
             stats.rows_written = stats.rows_in
         self.commit(table, tag)
         return stats
@@ -269,24 +285,27 @@ class Lake:
         """Every ``group_col`` value in the batch (a race) loses all its stored rows
         and gets the batch's rows; other groups keep theirs. Only the partitions
         holding those groups are rewritten."""
-        layout = LAYOUTS[table]
         stats = WriteStats(table, tag)
         if self.is_done(table, tag):
             return stats
         if not self.is_staged(table, tag):
             cols = TABLE_SCHEMAS[table].fieldNames()
-            source = self._stage_source(table, tag, df.select(*cols))
-            counts = require_valid_keys(source, layout.keys, f"{table} batch {tag}")
-            stats.rows_in = counts["rows"]
-            if counts["rows"] == 0:
-                self.mark(table, tag, "committed")
-                return stats
-            merged = source
-            if self.exists(table):
-                target = self._target_in(table, self._touched(table, source))
-                keep = target.join(source.select(group_col).distinct(), group_col, "left_anti")
-                merged = keep.unionByName(source)
-            self._stage(table, tag, merged)
+            source = self.with_partition(table, df.select(*cols)).persist()
+            try:
+                stats.rows_in, touched = self._profile(table, source)
+                if stats.rows_in == 0:
+                    self.mark(table, tag, "committed")
+                    return stats
+                merged = source
+                if self.exists(table):
+                    target = self._target_in(table, touched)
+                    keep = target.join(
+                        source.select(group_col).distinct(), group_col, "left_anti"
+                    )
+                    merged = keep.unionByName(source)
+                self._stage(table, tag, merged)
+            finally:
+                source.unpersist()
             stats.rows_written = stats.rows_in
         self.commit(table, tag)
         return stats

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,14 +60,15 @@ def ingest(lake: Lake, source: RawSource, dataset: str, batch: Batch) -> LoadRep
         if report.rows_read == 0:
             report.status = "empty"
             return report
-        stats = lake.overwrite(dataset, clean(dataset, raw, batch), batch.file_date)
-        report.rows_written = stats.rows_written
+        lake.overwrite(dataset, clean(dataset, raw, batch), batch.file_date)
+        report.rows_written = report.rows_read
         return report
     counts = raw.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(any_null(RAW_KEYS[dataset])).alias("bad")
     ).first()
     report.rows_read, report.rows_rejected = counts["n"], counts["bad"]
-    _write_quarantine(lake, dataset, raw)
+    if dataset == "results" or report.rows_rejected:
+        _write_quarantine(lake, dataset, raw)
     if report.rows_read == report.rows_rejected:
         report.status = "empty"
         return report
@@ -179,25 +181,36 @@ def replay(
     now: dt.datetime | None = None,
     data_source: str = DATA_SOURCE,
     on_step: Step | None = None,
+    parallel: int = 8,
 ) -> list[LoadReport]:
     """Load every drop in date order, refreshing the marts after each one.
 
-    ``on_step(kind, name, file_date)`` is called before each step (progress
-    reporting). Steps already committed in the lake's journal are skipped, so
-    calling this again on a lake left by an interrupted run finishes that run.
+    Within a drop the eight loads are independent and run as concurrent Spark
+    jobs (``parallel`` at a time); race_results follows, then the other marts
+    together. ``on_step(kind, name, file_date)`` is called as each step starts.
+    Steps already committed in the lake's journal are skipped, so calling this
+    again on a lake left by an interrupted run finishes that run.
     """
     drops = sorted(drops if drops is not None else source.drops())
     reports: list[LoadReport] = []
-    for file_date in drops:
-        batch = Batch(file_date, clock(now), data_source)
-        for ds in datasets:
-            if on_step:
-                on_step("ingest", ds, file_date)
-            reports.append(ingest(lake, source, ds, batch))
-        for mart in mart_names:
-            if on_step:
-                on_step("refresh", mart, file_date)
-            refresh(lake, mart, batch)
+
+    def run(kind: str, name: str, batch: Batch):
+        if on_step:
+            on_step(kind, name, batch.file_date)
+        if kind == "ingest":
+            return ingest(lake, source, name, batch)
+        return refresh(lake, name, batch)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for file_date in drops:
+            batch = Batch(file_date, clock(now), data_source)
+            loads = [pool.submit(run, "ingest", ds, batch) for ds in datasets]
+            reports.extend(f.result() for f in loads)
+            first = [m for m in mart_names if m == "race_results"]
+            rest = [m for m in mart_names if m != "race_results"]
+            for stage in (first, rest):
+                for f in [pool.submit(run, "refresh", m, batch) for m in stage]:
+                    f.result()
     return reports
 
 
