@@ -116,9 +116,15 @@ class Lake:
         return files.exists(self.spark, self.path(table))
 
     def read(self, table: str, keep_partition: bool = False) -> DataFrame:
-        """The table with its declared columns and order (the bucket column hidden)."""
+        """The table with its declared columns and order (the bucket column hidden).
+
+        A table that has never been written reads as empty.
+        """
         schema = self._stored_schema(table)
-        df = self.spark.read.schema(schema).parquet(self.path(table))
+        if not self.exists(table):
+            df = self.spark.createDataFrame([], schema)
+        else:
+            df = self.spark.read.schema(schema).parquet(self.path(table))
         cols = schema.fieldNames() if keep_partition else TABLE_SCHEMAS[table].fieldNames()
         return df.select(*cols)
 
