@@ -46,6 +46,7 @@ class Layout:
     keys: tuple[str, ...] = ()
     partition: str | None = None  # a table column, or BUCKET
     bucket_of: str | None = None  # the column BUCKET is derived from
+    null_keys: tuple[str, ...] = ()  # key parts that may hold NULL (whole-group writes only)
 
 
 LAYOUTS: dict[str, Layout] = {
@@ -65,6 +66,16 @@ LAYOUTS: dict[str, Layout] = {
     "calculated_race_results": Layout(
         "presentation", ("driver_id", "race_id"), BUCKET, "race_id"
     ),
+    # Tables kept by the streaming jobs.
+    "lap_leaders": Layout("live", ("race_id", "lap", "driver_id"), BUCKET, "race_id"),
+    "stop_log": Layout("live", ("race_id", "driver_id", "stop"), BUCKET, "race_id"),
+    "pit_stop_counts": Layout(
+        "live", ("race_id", "constructor_id"), BUCKET, "race_id", null_keys=("constructor_id",)
+    ),
+    "lap_log": Layout("live", ("race_id", "driver_id", "lap"), BUCKET, "race_id"),
+    "race_progress": Layout("live", ("race_id", "driver_id"), BUCKET, "race_id"),
+    "race_first_drop": Layout("live", ("race_id",), BUCKET, "race_id"),
+    "late_data": Layout("live", ("dataset", "race_id", "file_date"), BUCKET, "race_id"),
 }
 
 
@@ -201,7 +212,9 @@ class Lake:
         )
         totals = source.agg(
             F.count(F.lit(1)).alias("rows"),
-            F.count_if(any_null(keys)).alias("null_rows"),
+            F.count_if(any_null([k for k in keys if k not in layout.null_keys])).alias(
+                "null_rows"
+            ),
             F.collect_set(layout.partition).alias("touched"),
         )
         row = totals.crossJoin(dup).first()

@@ -48,10 +48,16 @@ def _quarantine_path(lake: Lake, dataset: str) -> str:
     return f"{lake.root}/quarantine/{dataset}"
 
 
-def ingest(lake: Lake, source: RawSource, dataset: str, batch: Batch) -> LoadReport:
-    """Load ``dataset`` from one drop into the processed layer."""
+def ingest(
+    lake: Lake, source: RawSource, dataset: str, batch: Batch, tag: str | None = None
+) -> LoadReport:
+    """Load ``dataset`` from one drop into the processed layer.
+
+    ``tag`` names the step in the lake's journal (default: the drop date).
+    """
     report = LoadReport(dataset, batch.file_date)
-    if lake.is_done(dataset, batch.file_date):
+    tag = tag or batch.file_date
+    if lake.is_done(dataset, tag):
         report.status = "skipped"
         return report
     raw = source.read(dataset, batch.file_date)
@@ -60,7 +66,7 @@ def ingest(lake: Lake, source: RawSource, dataset: str, batch: Batch) -> LoadRep
         if report.rows_read == 0:
             report.status = "empty"
             return report
-        lake.overwrite(dataset, clean(dataset, raw, batch), batch.file_date)
+        lake.overwrite(dataset, clean(dataset, raw, batch), tag)
         report.rows_written = report.rows_read
         return report
     counts = raw.agg(
@@ -73,9 +79,9 @@ def ingest(lake: Lake, source: RawSource, dataset: str, batch: Batch) -> LoadRep
         report.status = "empty"
         return report
     try:
-        stats = lake.upsert(dataset, clean(dataset, raw, batch), batch.file_date)
+        stats = lake.upsert(dataset, clean(dataset, raw, batch), tag)
     except MergeKeyError:
-        lake.mark(dataset, batch.file_date, "rejected")
+        lake.mark(dataset, tag, "rejected")
         report.status = "rejected"
         return report
     report.rows_written = stats.rows_in
@@ -105,15 +111,15 @@ def _drop_rows(lake: Lake, table: str, file_col: str, file_date: str) -> DataFra
     return lake.read(table).where(F.col(file_col) == F.lit(file_date))
 
 
-def refresh(lake: Lake, mart: str, batch: Batch) -> WriteStats | None:
+def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> WriteStats | None:
     """Bring one mart up to date with the rows drop ``batch`` delivered."""
-    tag = batch.file_date
+    tag = tag or batch.file_date
     if lake.is_done(mart, tag):
         return None
     try:
         if mart == "race_results":
             src = marts.race_results(
-                _drop_rows(lake, "results", "file_date", tag),
+                _drop_rows(lake, "results", "file_date", batch.file_date),
                 lake.read("races"),
                 lake.read("circuits"),
                 lake.read("drivers"),
@@ -123,7 +129,7 @@ def refresh(lake: Lake, mart: str, batch: Batch) -> WriteStats | None:
             return lake.upsert(mart, src, tag)
         if mart in ("driver_standings", "constructors_standings"):
             stored = lake.read("race_results")
-            touched = _drop_rows(lake, "race_results", "result_file_date", tag).select(
+            touched = _drop_rows(lake, "race_results", "result_file_date", batch.file_date).select(
                 "race_year"
             )
             seasons = stored.join(touched.distinct(), "race_year", "left_semi")
@@ -134,7 +140,7 @@ def refresh(lake: Lake, mart: str, batch: Batch) -> WriteStats | None:
         if mart == "calculated_race_results":
             ensure_table(lake, mart)
             scored = marts.calculated_results(
-                _drop_rows(lake, "results", "file_date", tag),
+                _drop_rows(lake, "results", "file_date", batch.file_date),
                 lake.read("drivers"),
                 lake.read("constructors"),
                 lake.read("races"),

@@ -271,6 +271,53 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# Tables kept by the streaming jobs.
+STREAM_SCHEMAS: dict[str, StructType] = {
+    "lap_leaders": _schema(
+        ("race_id", LongType()),
+        ("lap", IntegerType()),
+        ("driver_id", LongType()),
+        ("milliseconds", IntegerType()),
+    ),
+    "stop_log": _schema(
+        ("race_id", LongType()),
+        ("driver_id", LongType()),
+        ("stop", StringType()),
+        ("file_date", StringType()),
+    ),
+    "pit_stop_counts": _schema(
+        ("race_id", LongType()),
+        ("constructor_id", LongType()),
+        ("stops", LongType()),
+        ("drivers", LongType()),
+    ),
+    "lap_log": _schema(
+        ("race_id", LongType()),
+        ("driver_id", LongType()),
+        ("lap", IntegerType()),
+        ("position", StringType()),
+        ("milliseconds", IntegerType()),
+        ("file_date", StringType()),
+    ),
+    "race_progress": _schema(
+        ("race_id", LongType()),
+        ("driver_id", LongType()),
+        ("last_lap", IntegerType()),
+        ("position", StringType()),
+        ("total_ms", LongType()),
+        ("laps_seen", LongType()),
+    ),
+    "race_first_drop": _schema(("race_id", LongType()), ("first_drop", StringType())),
+    "late_data": _schema(
+        ("dataset", StringType()),
+        ("race_id", LongType()),
+        ("file_date", StringType()),
+        ("first_drop", StringType()),
+        ("rows", LongType()),
+    ),
+}
+TABLE_SCHEMAS.update(STREAM_SCHEMAS)
+
 PROCESSED_TABLES = DIMENSIONS + FACTS
 PRESENTATION_TABLES = (
     "race_results",
