@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, marts, pipeline, quality, reports
+from paddock.plans import analytics, graphs, marts, pipeline, quality, reports
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -545,3 +545,15 @@ def driver_dimension_history(spark, raw_dir, folder=None) -> DataFrame:
     versions = reports.driver_versions(source(spark, raw_dir).read("drivers"))
     versions.write.mode("overwrite").parquet(target)
     return spark.read.schema(versions.schema).parquet(target)
+
+
+# --------------------------------------------------------------------- graphs
+def teammate_components(spark, raw_dir) -> DataFrame:
+    """Connected components of the teammate graph across all seasons."""
+    rows = reports.results_with_year(feed(spark, raw_dir))
+    return graphs.teammate_components(rows)
+
+
+def driver_dominance_pagerank(spark, raw_dir) -> DataFrame:
+    """PageRank over the beaten-by graph of drivers."""
+    return graphs.dominance_pagerank(feed(spark, raw_dir).fact("results"))
