@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, graphs, marts, pipeline, quality, reports
+from paddock.plans import analytics, graphs, marts, model, pipeline, quality, reports
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -557,3 +557,9 @@ def teammate_components(spark, raw_dir) -> DataFrame:
 def driver_dominance_pagerank(spark, raw_dir) -> DataFrame:
     """PageRank over the beaten-by graph of drivers."""
     return graphs.dominance_pagerank(feed(spark, raw_dir).fact("results"))
+
+
+# ---------------------------------------------------------------------- model
+def finish_position_model(spark, raw_dir) -> DataFrame:
+    """Finishing order predicted from pre-race facts, trained on 1994-2015, for 2016 on."""
+    return model.finish_position_model(feed(spark, raw_dir))
