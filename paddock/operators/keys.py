@@ -31,12 +31,11 @@ def key_stats(df: DataFrame, keys: Sequence[str]) -> dict[str, int]:
     the same key twice, even in identical rows, is rejected.
     """
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    dup = per_key.where(~any_null(keys) & (F.col("n") > 1)).agg(F.count(F.lit(1)).alias("d"))
-    total = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(any_null(keys)).alias("null_rows"),
-    )
-    row = total.crossJoin(dup).first()
+    row = per_key.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(any_null(keys), F.col("n"))), F.lit(0)).alias("null_rows"),
+        F.count_if(~any_null(keys) & (F.col("n") > 1)).alias("d"),
+    ).first()
     return {"rows": row["rows"], "null_rows": row["null_rows"], "duplicate_keys": row["d"]}
 
 

@@ -85,3 +85,13 @@ def first_and_last_per_key(
         F.max(order_col).alias("_last"),
     ]
     return df.groupBy(*keys).agg(*aggs)
+
+
+def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate (such as a grand total) to every row.
+
+    ``totals`` must be a global aggregate (exactly one row); it is broadcast and
+    matched on a constant key, so the plan is a hash join against one row.
+    """
+    one = F.broadcast(totals.withColumn("_one", F.lit(0)))
+    return df.withColumn("_one", F.lit(0)).join(one, "_one").drop("_one")

@@ -205,19 +205,18 @@ class Lake:
         """
         layout = LAYOUTS[table]
         keys = list(layout.keys)
-        dup = (
-            source.groupBy(*keys)
-            .agg(F.count(F.lit(1)).alias("_n"))
-            .agg(F.count_if(F.col("_n") > 1).alias("dup_keys"))
+        strict = [k for k in keys if k not in layout.null_keys]
+        # One aggregation per key, then one over the keys: the partition value is
+        # a function of the key, so it rides along.
+        per_key = source.groupBy(*keys).agg(
+            F.count(F.lit(1)).alias("_n"), F.first(layout.partition).alias("_part")
         )
-        totals = source.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_if(any_null([k for k in keys if k not in layout.null_keys])).alias(
-                "null_rows"
-            ),
-            F.collect_set(layout.partition).alias("touched"),
-        )
-        row = totals.crossJoin(dup).first()
+        row = per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(any_null(strict), F.col("_n"))), F.lit(0)).alias("null_rows"),
+            F.count_if(F.col("_n") > 1).alias("dup_keys"),
+            F.collect_set("_part").alias("touched"),
+        ).first()
         if row["null_rows"] or row["dup_keys"]:
             raise MergeKeyError(
                 f"{table} batch: {row['null_rows']} rows with a NULL key and "

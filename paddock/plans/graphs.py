@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.operators.merge import with_totals
+
 
 def teammate_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Connected components of the teammate graph.
@@ -107,9 +109,12 @@ def dominance_pagerank(
             .agg(F.sum("got").alias("got"))
         )
         new = (
-            pr.select("driver_id", "w", F.col("pr").alias("old"))
-            .join(received, "driver_id", "left")
-            .crossJoin(dangling)
+            with_totals(
+                pr.select("driver_id", "w", F.col("pr").alias("old")).join(
+                    received, "driver_id", "left"
+                ),
+                dangling,
+            )
             .select(
                 "driver_id",
                 "w",

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import digits_to_int
+from paddock.operators.merge import with_totals
 from paddock.operators.ranking import with_rank
 from paddock.plans.state import FeedState
 
@@ -841,13 +842,14 @@ def approx_lap_leaders_heavy_hitters(state: FeedState, support: float = 0.01) ->
     """Drivers holding at least ``support`` of all led laps.
 
     Counts come from a map-side combined aggregation, which is exact, so the
-    error bound is met with room to spare; the total is a one-row aggregate.
+    error bound is met with room to spare; the total is a one-row aggregate
+    attached to each driver's count.
     """
     led = state.fact("lap_times").where(F.trim("position") == "1")
     counts = led.groupBy("driver_id").agg(F.count(F.lit(1)).alias("laps_led_est"))
     total = led.agg(F.count(F.lit(1)).alias("_total"))
     return (
-        counts.crossJoin(total)
+        with_totals(counts, total)
         .where(F.col("laps_led_est") >= F.lit(support) * F.col("_total"))
         .select(
             "driver_id",
