@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
-from paddock.operators.keys import conflicting_scopes
+from paddock.operators.keys import any_null, conflicting_scopes
 from paddock.operators.merge import first_and_last_per_key, latest_per_key
 from paddock.operators.storage import LAYOUTS
 from paddock.plans import marts
@@ -29,6 +29,29 @@ from paddock.plans.ingest import DATA_SOURCE, clean
 from paddock.sources.readers import RawSource
 
 
+def accepted(
+    batches: DataFrame, keys: list[str] | tuple[str, ...], scope: str = "file_date",
+    reject_null: bool = False,
+) -> DataFrame:
+    """Rows of the drops a keyed load accepts: drops in which two rows share a key
+    (or, with ``reject_null``, a key part is NULL) are left out whole.
+
+    The rejected drops are found inside the same plan; they are at most one row
+    per drop, so that side is broadcast.
+    """
+    keys = list(keys)
+    clash = (
+        batches.where(~any_null(keys))
+        .groupBy(scope, *keys)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select(scope)
+    )
+    if reject_null:
+        clash = clash.unionByName(batches.where(any_null(keys)).select(scope))
+    return batches.join(F.broadcast(clash.distinct()), scope, "left_anti")
+
+
 class FeedState:
     """Current tables derived from a raw source; every method returns a lazy DataFrame."""
 
@@ -96,10 +119,7 @@ class FeedState:
     def fact_batches(self, dataset: str) -> DataFrame:
         """Cleaned rows of every accepted drop, tagged by ``file_date``."""
         batches = clean(dataset, self.source.read(dataset), now=self.now)
-        failed = self.failed_drops(dataset)
-        if failed:
-            batches = batches.where(~F.col("file_date").isin(failed))
-        return batches
+        return accepted(batches, LAYOUTS[dataset].keys)
 
     def fact(self, dataset: str) -> DataFrame:
         """The processed fact table after upserting every drop in date order."""
@@ -152,10 +172,9 @@ class FeedState:
         earlier accepted one; a running sum over the (few) drops.
         """
         batches = self.scored_batches()
-        failed = conflicting_scopes(batches, ["driver_id", "race_id"])
         staged = batches.groupBy("file_date").agg(F.count(F.lit(1)).alias("staged_rows"))
-        accepted = batches.where(~F.col("file_date").isin(failed)) if failed else batches
-        firsts = accepted.groupBy("driver_id", "race_id").agg(F.min("file_date").alias("first"))
+        kept = accepted(batches, ["driver_id", "race_id"])
+        firsts = kept.groupBy("driver_id", "race_id").agg(F.min("file_date").alias("first"))
         new = firsts.groupBy(F.col("first").alias("file_date")).agg(
             F.count(F.lit(1)).alias("new_keys")
         )
@@ -207,18 +226,8 @@ class FeedState:
         if as_of is not None:
             batches = batches.where(F.col("result_file_date") <= F.lit(as_of))
         keys = ["driver_name", "result_race_id"]
-        failed = conflicting_scopes(batches, keys, scope="result_file_date")
-        nulls = [
-            r[0]
-            for r in batches.where(F.col("driver_name").isNull())
-            .select("result_file_date")
-            .distinct()
-            .collect()
-        ]
-        bad = sorted(set(failed) | set(nulls))
-        if bad:
-            batches = batches.where(~F.col("result_file_date").isin(bad))
-        return latest_per_key(batches, keys, "result_file_date")
+        kept = accepted(batches, keys, scope="result_file_date", reject_null=True)
+        return latest_per_key(kept, keys, "result_file_date")
 
     def scored(self) -> DataFrame:
         """The scored table after merging every drop's scores in date order.
@@ -227,10 +236,7 @@ class FeedState:
         calculated_points and stamps ``updated_date``. A drop whose scores repeat
         a (driver_id, race_id) key is rejected by the loader and skipped here.
         """
-        batches = self.scored_batches()
-        failed = conflicting_scopes(batches, ["driver_id", "race_id"])
-        if failed:
-            batches = batches.where(~F.col("file_date").isin(failed))
+        batches = accepted(self.scored_batches(), ["driver_id", "race_id"])
         state = first_and_last_per_key(
             batches,
             ["driver_id", "race_id"],
