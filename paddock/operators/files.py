@@ -31,3 +31,17 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     if found is None:
         return []
     return [str(s.getPath().toString()) for s in found]
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(name, length, modification time) of every file under ``path``: changes
+    whenever the data does, so facts derived from the data can be memoized on it."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return ()
+    found = []
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        st = it.next()
+        found.append((str(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
+    return tuple(sorted(found))

@@ -97,10 +97,26 @@ RAW_KEYS = {
 }
 
 
+# Raw columns each fact is hash-partitioned by before cleaning. Dedup, the
+# merge-key check and "newest drop per key" all group by a superset of these,
+# so one shuffle serves them all; and no group can grow past one race (results)
+# or one driver's race (laps, stops), whatever the data volume.
+SHUFFLE_KEYS = {
+    "results": ("raceId",),
+    "pit_stops": ("raceId", "driverId"),
+    "lap_times": ("raceId", "driverId"),
+    "qualifying": ("raceId", "qualifyId"),
+}
+
+
 def usable(raw: DataFrame, dataset: str) -> DataFrame:
     return raw.where(~any_null(RAW_KEYS[dataset]))
 
 
+def _partitioned(raw: DataFrame, dataset: str) -> DataFrame:
+    return usable(raw, dataset).repartition(*SHUFFLE_KEYS[dataset])
+
+
 def rejected(raw: DataFrame, dataset: str) -> DataFrame:
     """Rows set aside because a merge-key part is NULL."""
     return raw.where(any_null(RAW_KEYS[dataset]))
@@ -112,7 +128,7 @@ def dedup_results(raw: DataFrame) -> DataFrame:
     NULL driver ids form their own group; rows with a NULL ``resultId`` or
     ``raceId`` are rejected first; exact repeats count once.
     """
-    return keep_lowest(usable(raw, "results"), ["file_date", "raceId", "driverId"], "resultId")
+    return keep_lowest(_partitioned(raw, "results"), ["file_date", "raceId", "driverId"], "resultId")
 
 
 def clean_results(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
@@ -143,7 +159,7 @@ def clean_results(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFr
 
 def clean_pit_stops(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
     return (
-        usable(raw, "pit_stops")
+        _partitioned(raw, "pit_stops")
         .dropDuplicates()
         .select(
             F.col("raceId").alias("race_id"),
@@ -162,7 +178,7 @@ def clean_pit_stops(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> Data
 
 def clean_lap_times(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
     return (
-        usable(raw, "lap_times")
+        _partitioned(raw, "lap_times")
         .dropDuplicates()
         .select(
             F.col("raceId").alias("race_id"),
@@ -180,7 +196,7 @@ def clean_lap_times(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> Data
 
 def clean_qualifying(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
     return (
-        usable(raw, "qualifying")
+        _partitioned(raw, "qualifying")
         .dropDuplicates()
         .select(
             F.col("qualifyId").alias("qualify_id"),

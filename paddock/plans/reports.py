@@ -1,11 +1,11 @@
 """Race-analysis reports over the current processed tables.
 
 Every report takes a ``FeedState`` (or the tables it needs) and returns a lazy
-DataFrame. Per-group extremes are found with an aggregate joined back to its
-rows rather than a window, so a very large group is reduced map-side and an
-uneven join is split by adaptive execution. Windows are used where a row needs
-its neighbours (lap-to-lap changes, running totals); their partitions are a
-race, a driver's race or a driver's career.
+DataFrame. Totals are plain aggregations (combined map-side). Windows are used
+where a row needs its neighbours or its group's extreme (lap-to-lap changes,
+running totals, fastest lap of a race); their partitions are a race, a
+driver's race, a season's races or a driver's career, all bounded by the sport
+rather than by the data volume.
 """
 
 from __future__ import annotations
@@ -43,10 +43,14 @@ def results_with_year(state: FeedState) -> DataFrame:
 def at_group_extreme(
     df: DataFrame, group_cols: Sequence[str], value_col: str, kind: str = "min"
 ) -> DataFrame:
-    """Rows whose ``value_col`` equals the group's min (or max); ties keep every row."""
+    """Rows whose ``value_col`` equals the group's min (or max); ties keep every row.
+
+    A window over the group: the groups used here (a race, a circuit) are
+    bounded by the sport itself, and a window avoids computing ``df`` twice.
+    """
     agg = F.min(value_col) if kind == "min" else F.max(value_col)
-    best = df.groupBy(*group_cols).agg(agg.alias("_best"))
-    return df.join(best, list(group_cols)).where(F.col(value_col) == F.col("_best")).drop("_best")
+    best = agg.over(Window.partitionBy(*group_cols))
+    return df.withColumn("_best", best).where(F.col(value_col) == F.col("_best")).drop("_best")
 
 
 def _name_of(dimension: DataFrame, id_col: str, name_col: str, alias: str) -> DataFrame:

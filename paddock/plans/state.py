@@ -108,18 +108,30 @@ class FeedState:
 
     # ----------------------------------------------------------------- facts
     def failed_drops(self, dataset: str) -> list[str]:
-        """Drops the loader rejects because two different cleaned rows share a key."""
+        """Drops the loader rejects because two different cleaned rows share a key.
+
+        A short list (at most one entry per drop), found with one job and
+        remembered for as long as the raw files stay the same.
+        """
         if dataset not in self._failed:
-            batches = clean(dataset, self.source.read(dataset), now=self.now)
-            self._failed[dataset] = conflicting_scopes(
-                batches.drop("ingestion_date"), LAYOUTS[dataset].keys
+
+            def scan() -> list[str]:
+                batches = clean(dataset, self.source.read(dataset), now=self.now)
+                return conflicting_scopes(batches.drop("ingestion_date"), LAYOUTS[dataset].keys)
+
+            remember = getattr(self.source, "remember", None)
+            self._failed[dataset] = (
+                remember("failed_drops", dataset, scan) if remember else scan()
             )
         return self._failed[dataset]
 
     def fact_batches(self, dataset: str) -> DataFrame:
         """Cleaned rows of every accepted drop, tagged by ``file_date``."""
-        batches = clean(dataset, self.source.read(dataset), now=self.now)
-        return accepted(batches, LAYOUTS[dataset].keys)
+        failed = self.failed_drops(dataset)
+        raw = self.source.read(dataset)
+        if failed:
+            raw = raw.where(~F.col("file_date").isin(failed))
+        return clean(dataset, raw, now=self.now)
 
     def fact(self, dataset: str) -> DataFrame:
         """The processed fact table after upserting every drop in date order."""

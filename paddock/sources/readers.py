@@ -21,8 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from paddock.operators import files
 from paddock.sources.schemas import RAW_SCHEMAS, with_file_date
 
+# Drop-level facts memoized per session, keyed on the fingerprint of their files.
+_FACTS: dict[tuple, object] = {}
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True
@@ -127,26 +131,44 @@ class DropTables(RawSource):
             df = df.where(F.col("file_date") == F.lit(file_date))
         return df
 
+    def fingerprint(self, dataset: str | None = None) -> tuple:
+        """Files (name, size, modification time) behind one dataset or all of them."""
+        names = [dataset] if dataset else list(RAW_SCHEMAS)
+        return tuple(files.fingerprint(self.spark, self.path_for(n)) for n in names)
+
+    def remember(self, key: str, dataset: str | None, compute: Callable[[], object]):
+        """Memoize a drop-level fact (drop lists, rejected drops) for the session,
+        keyed on the files it was derived from, so it is recomputed only when
+        the data changes."""
+        memo_key = (key, dataset, self.fingerprint(dataset))
+        if memo_key not in _FACTS:
+            _FACTS[memo_key] = compute()
+        return _FACTS[memo_key]
+
     def drop_index(self) -> dict[str, list[str]]:
         """Sorted drop dates of every dataset, found in one job.
 
         The answer is metadata (one string per delivered drop and dataset), so
-        it is safe to bring to the driver whatever the data volume. Cached.
+        it is safe to bring to the driver whatever the data volume. Memoized on
+        the files' fingerprint.
         """
         if getattr(self, "_index", None) is None:
-            frames = [
-                self.read(n).select(F.lit(n).alias("dataset"), "file_date").distinct()
-                for n in RAW_SCHEMAS
-            ]
-            union = frames[0]
-            for frame in frames[1:]:
-                union = union.unionByName(frame)
-            index: dict[str, list[str]] = {n: [] for n in RAW_SCHEMAS}
-            for r in union.where(F.col("file_date").isNotNull()).collect():
-                index[r.dataset].append(r.file_date)
-            self._index = {k: sorted(v) for k, v in index.items()}
+            self._index = self.remember("drop_index", None, self._scan_drop_index)
         return self._index
 
+    def _scan_drop_index(self) -> dict[str, list[str]]:
+        frames = [
+            self.read(n).select(F.lit(n).alias("dataset"), "file_date").distinct()
+            for n in RAW_SCHEMAS
+        ]
+        union = frames[0]
+        for frame in frames[1:]:
+            union = union.unionByName(frame)
+        index: dict[str, list[str]] = {n: [] for n in RAW_SCHEMAS}
+        for r in union.where(F.col("file_date").isNotNull()).collect():
+            index[r.dataset].append(r.file_date)
+        return {k: sorted(v) for k, v in index.items()}
+
     def drops(self, dataset: str | None = None) -> list[str]:
         """Sorted drop dates present in one dataset, or in any dataset."""
         index = self.drop_index()
