@@ -18,10 +18,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (and its parent folders)."""
+def touch(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a marker file (and its parent folders), optionally holding ``text``."""
     p, fs = _fs(spark, path)
-    fs.create(p, True).close()
+    out = fs.create(p, True)
+    if text:
+        out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small marker file ('' when it does not exist)."""
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return ""
+    stream = fs.open(p)
+    try:
+        return str(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:

@@ -21,7 +21,7 @@ its batch touches.
 
 from __future__ import annotations
 
-import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -159,10 +159,17 @@ class Lake:
             self._journal = entries
         return self._journal
 
-    def mark(self, table: str, tag: str, phase: str) -> None:
-        files.touch(self.spark, f"{self._journal_path()}/{table}/{tag}/{phase}")
+    def mark(self, table: str, tag: str, phase: str, touched: list | None = None) -> None:
+        """Record a phase; a committed write also records the partitions it wrote."""
+        text = json.dumps(sorted(touched)) if touched is not None else ""
+        files.touch(self.spark, f"{self._journal_path()}/{table}/{tag}/{phase}", text)
         self.journal().add((table, tag, phase))
 
+    def touched(self, table: str, tag: str) -> list | None:
+        """Partitions written by a committed step, or None when not recorded."""
+        text = files.read_text(self.spark, f"{self._journal_path()}/{table}/{tag}/committed")
+        return json.loads(text) if text else None
+
     def is_done(self, table: str, tag: str) -> bool:
         """Committed, or rejected for a broken merge key: either way, finished."""
         entries = self.journal()
@@ -179,23 +186,26 @@ class Lake:
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(layout.partition).parquet(path)
 
-    def _stage(self, table: str, tag: str, df: DataFrame) -> None:
+    def _stage(self, table: str, tag: str, df: DataFrame, touched: list | None = None) -> None:
         path = self.staging(table, tag, "merged")
         if LAYOUTS[table].partition:
             self._write_partitioned(table, df, path, dynamic=False)
         else:
             df.write.mode("overwrite").parquet(path)
-        self.mark(table, tag, "staged")
+        self.mark(table, tag, "staged", touched)
 
-    def commit(self, table: str, tag: str) -> None:
+    def commit(self, table: str, tag: str, touched: list | None = None) -> None:
         """Publish the staged rows: replace the touched partitions, or the whole
         table when it is not partitioned. Safe to redo after an interruption."""
         staged = self._read_staged(table, tag, "merged")
+        if touched is None:
+            text = files.read_text(self.spark, f"{self._journal_path()}/{table}/{tag}/staged")
+            touched = json.loads(text) if text else None
         if LAYOUTS[table].partition:
             self._write_partitioned(table, staged, self.path(table), dynamic=True)
         else:
             staged.write.mode("overwrite").parquet(self.path(table))
-        self.mark(table, tag, "committed")
+        self.mark(table, tag, "committed", touched)
 
     def _profile(self, table: str, source: DataFrame) -> tuple[int, list]:
         """Validate a batch's merge keys and list the partitions it touches, in one job.
@@ -224,9 +234,23 @@ class Lake:
             )
         return row["rows"], list(row["touched"])
 
-    def _target_in(self, table: str, values: list) -> DataFrame:
+    def read_partitions(self, table: str, values: list, keep_partition: bool = False) -> DataFrame:
+        """Only the given partitions of a table, read from their own folders (no
+        listing of the rest of the table)."""
         col = LAYOUTS[table].partition
-        return self.read(table, keep_partition=True).where(F.col(col).isin(values))
+        schema = self._stored_schema(table)
+        base = self.path(table)
+        dirs = [f"{base}/{col}={v}" for v in values]
+        present = [d for d in dirs if files.exists(self.spark, d)]
+        if not present:
+            df = self.spark.createDataFrame([], schema)
+        else:
+            df = self.spark.read.schema(schema).option("basePath", base).parquet(*present)
+        cols = schema.fieldNames() if keep_partition else TABLE_SCHEMAS[table].fieldNames()
+        return df.select(*cols)
+
+    def _target_in(self, table: str, values: list) -> DataFrame:
+        return self.read_partitions(table, values, keep_partition=True)
 
     def overwrite(self, table: str, df: DataFrame, tag: str) -> WriteStats:
         """Replace the whole table with ``df`` (a dimension snapshot).
@@ -273,7 +297,7 @@ class Lake:
             try:
                 stats.rows_in, touched = self._profile(table, source)
                 if stats.rows_in == 0:
-                    self.mark(table, tag, "committed")
+                    self.mark(table, tag, "committed", [])
                     return stats
                 # The partition value is a function of the key, so matching on it
                 # too changes nothing but lets both sides share the partitioning.
@@ -284,7 +308,7 @@ class Lake:
                     if update is not None:
                         source = merge_selective(source.limit(0), source, on, update, insert)
                     self._write_partitioned(table, source, self.path(table), dynamic=False)
-                    self.mark(table, tag, "committed")
+                    self.mark(table, tag, "committed", touched)
                     stats.rows_written = stats.rows_in
                     return stats
                 target = self._target_in(table, touched)
@@ -292,7 +316,7 @@ class Lake:
                     merged = upsert_rows(target, source, on)
                 else:
                     merged = merge_selective(target, source, on, update, insert)
-                self._stage(table, tag, merged)
+                self._stage(table, tag, merged, touched)
             finally:
                 source.unpersist()
             stats.rows_written = stats.rows_in
@@ -312,7 +336,7 @@ class Lake:
             try:
                 stats.rows_in, touched = self._profile(table, source)
                 if stats.rows_in == 0:
-                    self.mark(table, tag, "committed")
+                    self.mark(table, tag, "committed", [])
                     return stats
                 merged = source
                 if self.exists(table):
@@ -321,7 +345,7 @@ class Lake:
                         source.select(group_col).distinct(), group_col, "left_anti"
                     )
                     merged = keep.unionByName(source)
-                self._stage(table, tag, merged)
+                self._stage(table, tag, merged, touched)
             finally:
                 source.unpersist()
             stats.rows_written = stats.rows_in

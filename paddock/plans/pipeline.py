@@ -107,8 +107,14 @@ def ingest_batch(lake: Lake, source: RawSource, batch: Batch) -> list[LoadReport
     return [ingest(lake, source, ds, batch) for ds in DATASETS]
 
 
-def _drop_rows(lake: Lake, table: str, file_col: str, file_date: str) -> DataFrame:
-    return lake.read(table).where(F.col(file_col) == F.lit(file_date))
+def _drop_rows(
+    lake: Lake, table: str, file_col: str, file_date: str, tag: str | None = None
+) -> DataFrame:
+    """Stored rows that drop ``file_date`` wrote: read from just the partitions
+    its load touched when the journal recorded them, else from the whole table."""
+    touched = lake.touched(table, tag or file_date)
+    rows = lake.read(table) if touched is None else lake.read_partitions(table, touched)
+    return rows.where(F.col(file_col) == F.lit(file_date))
 
 
 def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> WriteStats | None:
@@ -119,7 +125,7 @@ def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> Writ
     try:
         if mart == "race_results":
             src = marts.race_results(
-                _drop_rows(lake, "results", "file_date", batch.file_date),
+                _drop_rows(lake, "results", "file_date", batch.file_date, tag),
                 lake.read("races"),
                 lake.read("circuits"),
                 lake.read("drivers"),
@@ -129,7 +135,7 @@ def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> Writ
             return lake.upsert(mart, src, tag)
         if mart in ("driver_standings", "constructors_standings"):
             stored = lake.read("race_results")
-            touched = _drop_rows(lake, "race_results", "result_file_date", batch.file_date).select(
+            touched = _drop_rows(lake, "race_results", "result_file_date", batch.file_date, tag).select(
                 "race_year"
             )
             seasons = stored.join(touched.distinct(), "race_year", "left_semi")
@@ -140,7 +146,7 @@ def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> Writ
         if mart == "calculated_race_results":
             ensure_table(lake, mart)
             scored = marts.calculated_results(
-                _drop_rows(lake, "results", "file_date", batch.file_date),
+                _drop_rows(lake, "results", "file_date", batch.file_date, tag),
                 lake.read("drivers"),
                 lake.read("constructors"),
                 lake.read("races"),
