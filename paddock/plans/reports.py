@@ -753,50 +753,44 @@ def stint_lengths(state: FeedState) -> DataFrame:
 
     A stint ends at a pit lap p and the next starts at p + 1; the first starts
     at lap 1 and the last ends at the highest lap. Pit laps at or beyond the
-    highest lap start no new stint. Laps are assigned to stints with a running
-    count over the driver's laps and stops in lap order, never by pairing them.
+    highest lap start no new stint. Lap rows and stop rows of a driver's race
+    are taken together in lap order (a stop after its lap), so a running count
+    of stops numbers the stints; everything is keyed by (race, driver).
     """
-    laps = state.fact("lap_times").select("race_id", "driver_id", "lap", "milliseconds")
-    top = laps.groupBy("race_id", "driver_id").agg(F.max("lap").alias("max_lap"))
-    bounds = (
+    key = ["race_id", "driver_id"]
+    laps = state.fact("lap_times").select(*key, "lap", "milliseconds", F.lit(0).alias("_stop"))
+    stops = (
         state.fact("pit_stops")
-        .where(F.col("lap").isNotNull())
-        .select("race_id", "driver_id", "lap")
+        .where(F.col("lap").isNotNull() & (F.col("lap") >= 1))
+        .select(*key, "lap")
         .distinct()
-        .join(top, ["race_id", "driver_id"])
-        .where((F.col("lap") < F.col("max_lap")) & (F.col("lap") >= 1))
-    )
-    key = ["race_id", "driver_id"]
-    ends = bounds.select(*key, F.col("lap").alias("last_lap")).unionByName(
-        top.select(*key, F.col("max_lap").alias("last_lap"))
-    ).distinct()
-    stints = (
-        ends.withColumn("stint", F.row_number().over(Window.partitionBy(*key).orderBy("last_lap")))
-        .withColumn(
-            "first_lap",
-            F.coalesce(
-                F.lag("last_lap").over(Window.partitionBy(*key).orderBy("last_lap")) + 1, F.lit(1)
-            ),
-        )
+        .select(*key, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_stop"))
     )
-    marks = laps.select(*key, "lap", "milliseconds", F.lit(0).alias("_bound")).unionByName(
-        bounds.select(*key, "lap", F.lit(None).cast("int").alias("milliseconds"), F.lit(1).alias("_bound"))
+    race = Window.partitionBy(*key)
+    rows = (
+        laps.unionByName(stops)
+        .withColumn("max_lap", F.max(F.when(F.col("_stop") == 0, F.col("lap"))).over(race))
+        .where(F.col("max_lap").isNotNull() & ((F.col("_stop") == 0) | (F.col("lap") < F.col("max_lap"))))
     )
-    before = Window.partitionBy(*key).orderBy("lap", "_bound").rowsBetween(
+    earlier = Window.partitionBy(*key).orderBy("lap", "_stop").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    assigned = (
-        marks.withColumn("stint", F.coalesce(F.sum("_bound").over(before), F.lit(0)) + 1)
-        .where(F.col("_bound") == 0)
-        .groupBy(*key, "stint")
-        .agg(F.avg("milliseconds").alias("mean_ms"))
+    numbered = rows.withColumn("stint", F.coalesce(F.sum("_stop").over(earlier), F.lit(0)) + 1)
+    stints = numbered.groupBy(*key, "stint").agg(
+        F.coalesce(F.max(F.when(F.col("_stop") == 1, F.col("lap"))), F.max("max_lap")).alias(
+            "last_lap"
+        ),
+        F.avg(F.when(F.col("_stop") == 0, F.col("milliseconds"))).alias("mean_ms"),
     )
-    return stints.join(assigned, [*key, "stint"], "left").select(
+    by_stint = Window.partitionBy(*key).orderBy("stint")
+    return stints.select(
         *key,
         F.col("stint").cast("int").alias("stint"),
-        F.col("first_lap").cast("int").alias("first_lap"),
+        F.coalesce(F.lag("last_lap").over(by_stint) + 1, F.lit(1)).cast("int").alias("first_lap"),
         F.col("last_lap").cast("int").alias("last_lap"),
-        (F.col("last_lap") - F.col("first_lap") + 1).cast("int").alias("laps"),
+        (F.col("last_lap") - F.coalesce(F.lag("last_lap").over(by_stint), F.lit(0)))
+        .cast("int")
+        .alias("laps"),
         "mean_ms",
     )
 

@@ -106,6 +106,11 @@ class FeedState:
         )
         return clean(dataset, raw, now=self.now, extra=["as_of"], data_source=self.data_source)
 
+    def _remember(self, key: str, compute):
+        """Memoize a drop-level fact derived from several datasets."""
+        remember = getattr(self.source, "remember", None)
+        return remember(key, None, compute) if remember else compute()
+
     # ----------------------------------------------------------------- facts
     def failed_drops(self, dataset: str) -> list[str]:
         """Drops the loader rejects because two different cleaned rows share a key.
@@ -248,7 +253,12 @@ class FeedState:
         calculated_points and stamps ``updated_date``. A drop whose scores repeat
         a (driver_id, race_id) key is rejected by the loader and skipped here.
         """
-        batches = accepted(self.scored_batches(), ["driver_id", "race_id"])
+        batches = self.scored_batches()
+        failed = self._remember(
+            "scored_failed", lambda: conflicting_scopes(batches, ["driver_id", "race_id"])
+        )
+        if failed:
+            batches = batches.where(~F.col("file_date").isin(failed))
         state = first_and_last_per_key(
             batches,
             ["driver_id", "race_id"],
