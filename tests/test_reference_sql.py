@@ -21,3 +21,26 @@ def test_matches_reference_sql(spark, name, scale):
     actual = job(name)(spark, folder).toPandas()
     expected = duckdb_rows(sql.statement(name), folder)
     assert_same_rows(actual, expected, ordered=name in ORDERED)
+
+
+# Lap timing is thin at sf0.01 (its history drop is rejected there), so the lap
+# and stop reports are also checked where every drop loads.
+LAP_REPORTS = [
+    "fastest_laps_per_race",
+    "lap_time_consistency",
+    "laps_led",
+    "stint_lengths",
+    "position_changes_per_lap",
+    "pit_stop_summary",
+    "pit_crew_ranking",
+    "results_lap_consistency",
+    "loaded_drops",
+]
+
+
+@pytest.mark.parametrize("name", LAP_REPORTS)
+def test_lap_reports_on_full_history(spark, name):
+    folder = data_dir("sf0.1")
+    actual = job(name)(spark, folder).toPandas()
+    expected = duckdb_rows(sql.statement(name), folder)
+    assert_same_rows(actual, expected)
