@@ -353,6 +353,34 @@ class Lake:
         return stats
 
 
+def register(lake: Lake, database: str, tables=None) -> list[str]:
+    """Expose the lake's tables in the session catalog as ``<database>.<table>``.
+
+    The tables are external (their files stay where the lake keeps them), so
+    dropping them never deletes data. Returns the registered names.
+    """
+    spark = lake.spark
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for table in tables or LAYOUTS:
+        if not lake.exists(table):
+            continue
+        schema = lake._stored_schema(table)
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = LAYOUTS[table].partition
+        parted = f" PARTITIONED BY (`{part}`)" if part else ""
+        name = f"{database}.{table}"
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(
+            f"CREATE TABLE {name} ({cols}) USING parquet{parted} LOCATION '{lake.path(table)}'"
+        )
+        if part:
+            spark.catalog.recoverPartitions(name)
+        spark.catalog.refreshTable(name)
+        names.append(name)
+    return names
+
+
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the session's checkpoint directory.
 
