@@ -873,10 +873,21 @@ def driver_versions(raw_drivers: DataFrame) -> DataFrame:
     from paddock.functions.columns import full_name
 
     tracked = ["driverRef", "number", "code", "name", "dob", "nationality", "url"]
+    # A drop holding one driver twice keeps one row: the first by its text.
+    text = F.concat_ws(
+        "|",
+        *[
+            F.coalesce(F.col(c).cast("string"), F.lit(""))
+            for c in ["driverRef", "number", "code", "name.forename", "name.surname", "dob",
+                      "nationality", "url"]
+        ],
+    )
+    per_drop = Window.partitionBy("driverId", "file_date").orderBy(text)
+    one = raw_drivers.withColumn("_n", F.row_number().over(per_drop)).where("_n = 1")
     w = Window.partitionBy("driverId").orderBy("file_date")
     current = F.struct(*[F.col(c) for c in tracked])
     starts = (
-        raw_drivers.withColumn("_prev", F.lag(current).over(w))
+        one.withColumn("_prev", F.lag(current).over(w))
         .where(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(current))
     )
     nxt = Window.partitionBy("driverId").orderBy("file_date")
