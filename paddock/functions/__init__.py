@@ -4,7 +4,18 @@ from paddock.functions.columns import (
     combine_date_time,
     digits_to_int,
     full_name,
+    lap_time_ms,
     position_score,
     with_audit_time,
     with_lineage,
 )
+
+__all__ = [
+    "combine_date_time",
+    "digits_to_int",
+    "full_name",
+    "lap_time_ms",
+    "position_score",
+    "with_audit_time",
+    "with_lineage",
+]

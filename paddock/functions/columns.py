@@ -67,3 +67,19 @@ def with_lineage(df: DataFrame, file_date: str | Column, data_source: str | None
     if data_source is not None:
         cols = {"data_source": F.lit(data_source), **cols}
     return df.withColumns(cols)
+
+
+def lap_time_ms(text: Column | str) -> Column:
+    """A lap or session time ``M:SS.mmm`` (or ``SS.mmm``) in milliseconds; NULL for
+    anything else (``\\N``, empty, malformed)."""
+    t = F.trim(_col(text))
+    pattern = r"^(?:([0-9]+):)?([0-5]?[0-9])\.([0-9]{3})$"
+    minutes = F.coalesce(F.nullif(F.regexp_extract(t, pattern, 1), F.lit("")), F.lit("0"))
+    seconds = F.regexp_extract(t, pattern, 2)
+    millis = F.regexp_extract(t, pattern, 3)
+    value = (
+        minutes.try_cast("long") * 60000
+        + seconds.try_cast("long") * 1000
+        + millis.try_cast("long")
+    ).cast("int")
+    return F.when(t.rlike(pattern), value)

@@ -408,6 +408,11 @@ def championship_clinch_round(spark, raw_dir) -> DataFrame:
     return reports.championship_clinch_round(feed(spark, raw_dir))
 
 
+def qualifying_gap_to_pole(spark, raw_dir) -> DataFrame:
+    """Each qualifying entry's best time and its gap to pole."""
+    return reports.qualifying_gap_to_pole(feed(spark, raw_dir))
+
+
 def grid_to_finish_gain(spark, raw_dir) -> DataFrame:
     """Places gained from grid to finish per driver and season."""
     return reports.grid_to_finish_gain(feed(spark, raw_dir))

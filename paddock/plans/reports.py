@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.functions.columns import digits_to_int
+from paddock.functions.columns import digits_to_int, lap_time_ms
 from paddock.operators.merge import with_totals
 from paddock.operators.ranking import with_rank
 from paddock.plans.state import FeedState
@@ -626,6 +626,29 @@ def results_lap_consistency(state: FeedState) -> DataFrame:
     )
 
 
+def qualifying_gap_to_pole(state: FeedState) -> DataFrame:
+    """Each qualifying entry's best session time and its gap to the race's pole time.
+
+    The best time is the fastest valid ``M:SS.mmm`` time of q1, q2 and q3;
+    entries without one are left out. ``gap_pct`` is the gap relative to pole.
+    """
+    q = state.fact("qualifying")
+    times = [lap_time_ms(c) for c in ("q1", "q2", "q3")]
+    best = F.least(*times)
+    entries = q.select("race_id", "driver_id", "constructor_id", "position", best.alias("best_ms"))
+    timed = entries.where(F.col("best_ms").isNotNull())
+    pole = F.min("best_ms").over(Window.partitionBy("race_id"))
+    return timed.withColumn("_pole", pole).select(
+        "race_id",
+        "driver_id",
+        "constructor_id",
+        "position",
+        "best_ms",
+        (F.col("best_ms") - F.col("_pole")).alias("gap_ms"),
+        ((F.col("best_ms") - F.col("_pole")) / F.col("_pole")).alias("gap_pct"),
+    )
+
+
 # ---------------------------------------------------------------- lap timing
 def fastest_laps_per_race(state: FeedState) -> DataFrame:
     """The fastest timed lap of each race (ties give several rows)."""

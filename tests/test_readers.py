@@ -104,3 +104,14 @@ def test_full_name_and_digits(spark):
                                "f string, s string, laps string")
     rows = df.select(full_name("f", "s").alias("n"), digits_to_int("laps").alias("l")).collect()
     assert [(r.n, r.l) for r in rows] == [("Ada Vale", 12), (None, None), (None, None)]
+
+
+def test_lap_time_text_to_milliseconds(spark):
+    from paddock.functions.columns import lap_time_ms
+
+    df = spark.createDataFrame(
+        [("1:23.456",), ("59.001",), (" 2:00.000 ",), ("\\N",), ("",), ("1:2.3",), (None,)], "t string"
+    )
+    assert [r.ms for r in df.select(lap_time_ms("t").alias("ms")).collect()] == [
+        83456, 59001, 120000, None, None, None, None
+    ]
