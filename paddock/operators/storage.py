@@ -22,6 +22,7 @@ its batch touches.
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -391,6 +392,11 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session with no checkpoint folder: its own disk is
+        # the only storage there is, so give it one.
+        base = tempfile.mkdtemp(prefix="paddock-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: point it at a shared folder for lake output"

@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.plans.reports import career_prefix
 from paddock.plans.state import FeedState
 
 FEATURES = [
@@ -31,18 +32,22 @@ FEATURES = [
 
 
 def _form(per_race: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Mean finishing order and number of starts before each race, per ``key``."""
+    """Mean finishing order and number of starts before each race, per ``key``.
+
+    Running totals come from ``career_prefix``, which never puts a whole career
+    in one window partition.
+    """
     totals = per_race.groupBy(key, "race_day", "race_id").agg(
         F.sum("position_order").alias("_sum"), F.count("position_order").alias("_n")
     )
-    before = Window.partitionBy(key).orderBy("race_day", "race_id").rowsBetween(
-        Window.unboundedPreceding, -1
+    prior = career_prefix(
+        totals, key, "race_day", "race_id", {"s": F.col("_sum"), "n": F.col("_n")}
     )
-    return totals.select(
+    return prior.select(
         key,
         "race_id",
-        (F.sum("_sum").over(before) / F.sum("_n").over(before)).alias(f"{prefix}_form"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(f"{prefix}_starts"),
+        (F.col("s_before") / F.col("n_before")).alias(f"{prefix}_form"),
+        F.col("n_before").alias(f"{prefix}_starts"),
     )
 
 

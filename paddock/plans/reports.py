@@ -440,8 +440,50 @@ def podium_counts(state: FeedState, k: int = 20) -> DataFrame:
     )
 
 
+def career_prefix(
+    rows: DataFrame, key: str, day: str, order: str, values: dict[str, Column]
+) -> DataFrame:
+    """Running totals of ``values`` over each ``key``'s rows in (day, order) order:
+    ``<name>_before`` (strictly earlier rows) and ``<name>_upto`` (this row too),
+    plus ``seq``, the row's 1-based position in that order.
+
+    The sums are split in two levels so no window spans a whole career: one
+    over a key's rows on one day, one over a key's days (one row per day, so
+    bounded by the calendar rather than the data volume). A driver in nearly
+    every race therefore never lands in a single sorted partition.
+    """
+    names = ["_one", *values]
+    base = rows.withColumns({"_one": F.lit(1), **{f"_v_{n}": c for n, c in values.items()}})
+    vcols = {"_one": F.col("_one"), **{n: F.col(f"_v_{n}") for n in values}}
+    within = Window.partitionBy(key, day).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    local = base.withColumns({f"_l_{n}": F.sum(c).over(within) for n, c in vcols.items()})
+    per_day = base.groupBy(key, day).agg(*[F.sum(c).alias(f"_d_{n}") for n, c in vcols.items()])
+    earlier_days = Window.partitionBy(key).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        F.col(key).alias("_k"),
+        F.col(day).alias("_day"),
+        *[F.coalesce(F.sum(f"_d_{n}").over(earlier_days), F.lit(0)).alias(f"_o_{n}") for n in names],
+    )
+    joined = local.join(
+        offsets, F.col(key).eqNullSafe(F.col("_k")) & F.col(day).eqNullSafe(F.col("_day"))
+    )
+    out = joined.withColumn("seq", F.col("_o__one") + F.col("_l__one"))
+    for n, c in vcols.items():
+        if n == "_one":
+            continue
+        upto = F.col(f"_o_{n}") + F.col(f"_l_{n}")
+        out = out.withColumns({f"{n}_upto": upto, f"{n}_before": upto - F.col(f"_v_{n}")})
+    drop = [c for c in out.columns if c.startswith(("_l_", "_o_", "_v_", "_d_"))]
+    return out.drop(*drop, "_k", "_day", "_one")
+
+
 def points_streaks(state: FeedState) -> DataFrame:
-    """Longest run of consecutive races with points per driver (gaps and islands)."""
+    """Longest run of consecutive races with points per driver (gaps and islands).
+
+    A driver's races run in (day, race id) order; positions and counts of
+    scoring races come from ``career_prefix``, so the run id
+    ``position - scoring races so far`` is constant along a run.
+    """
     cal = calendar(state)
     races = (
         state.fact("results")
@@ -449,19 +491,18 @@ def points_streaks(state: FeedState) -> DataFrame:
         .groupBy("driver_id", "race_id", "race_day")
         .agg(F.max(F.coalesce(F.col("points") > 0, F.lit(False))).alias("scored"))
     )
-    career = Window.partitionBy("driver_id").orderBy("race_day", "race_id")
-    scoring = Window.partitionBy("driver_id", "scored").orderBy("race_day", "race_id")
+    numbered = career_prefix(
+        races, "driver_id", "race_day", "race_id", {"scoring": F.col("scored").cast("long")}
+    )
     runs = (
-        races.withColumn("_all", F.row_number().over(career))
-        .withColumn("_own", F.row_number().over(scoring))
-        .where("scored")
-        .withColumn("_run", F.col("_all") - F.col("_own"))
+        numbered.where("scored")
+        .withColumn("_run", F.col("seq") - F.col("scoring_upto"))
         .groupBy("driver_id", "_run")
         .agg(
             F.count(F.lit(1)).alias("length"),
-            F.min("_all").alias("_start"),
-            F.min_by("race_id", "_all").alias("start_race_id"),
-            F.max_by("race_id", "_all").alias("end_race_id"),
+            F.min("seq").alias("_start"),
+            F.min_by("race_id", "seq").alias("start_race_id"),
+            F.max_by("race_id", "seq").alias("end_race_id"),
         )
     )
     best = runs.groupBy("driver_id").agg(
