@@ -46,7 +46,7 @@ def _form(per_race: DataFrame, key: str, prefix: str) -> DataFrame:
     return prior.select(
         key,
         "race_id",
-        (F.col("s_before") / F.col("n_before")).alias(f"{prefix}_form"),
+        F.try_divide(F.col("s_before"), F.col("n_before")).alias(f"{prefix}_form"),
         F.col("n_before").alias(f"{prefix}_starts"),
     )
 
