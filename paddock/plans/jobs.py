@@ -327,12 +327,14 @@ def overwrite_race_partitions(spark, raw_dir, lake_root=None) -> DataFrame:
     return lake.read("results")
 
 
-def drop_and_append_races(spark, raw_dir, database: str | None = None) -> DataFrame:
+def drop_and_append_races(spark, raw_dir, database: str | None = None, location=None) -> DataFrame:
     """Alternative results load into a managed table: drop the batch's race
-    partitions, then append the batch."""
+    partitions, then append the batch. The database lives under ``location``
+    (default: a new folder under the checkpoint directory)."""
     src = source(spark, raw_dir)
-    db = database or "lake_" + scratch_folder(spark, "db").rsplit("-", 1)[-1]
-    table = pipeline.drop_and_append(spark, src, db)
+    where = location or scratch_folder(spark, "drop_and_append")
+    db = database or "lake_" + where.rsplit("-", 1)[-1]
+    table = pipeline.drop_and_append(spark, src, db, location=where)
     return spark.table(table).select(*TABLE_SCHEMAS["results"].fieldNames())
 
 

@@ -3,8 +3,9 @@
 ``current_tables.sql`` defines, as common table expressions over the raw drop
 tables (``raw_results``, ``raw_drivers``, ...), the processed tables as they
 stand after every drop; each ``<job>.sql`` file then selects that job's
-answer. Tests run these statements with DuckDB and compare them with the
-Spark jobs.
+answer. ``stored/<job>.sql`` describes the table a writing job leaves behind,
+without its audit columns. Tests run these statements with DuckDB and compare
+them with the Spark jobs.
 """
 
 from __future__ import annotations
@@ -27,3 +28,13 @@ def names() -> list[str]:
 
 def statements() -> dict[str, str]:
     return {n: statement(n) for n in names()}
+
+
+def stored_statement(name: str) -> str:
+    """SQL for the table a writing job leaves behind, without its audit columns
+    (load and merge clocks), from ``stored/<job>.sql``."""
+    return (HERE / f"{PREFIX}.sql").read_text() + "\n" + (HERE / "stored" / f"{name}.sql").read_text()
+
+
+def stored_names() -> list[str]:
+    return sorted(p.stem for p in (HERE / "stored").glob("*.sql"))
