@@ -61,21 +61,29 @@ def leader_trend(
 ) -> DataFrame:
     """Season-by-season measures of the names ranked ``k`` or better all-time.
 
-    Leaders are found on the aggregated board, then a semi join keeps their
-    scored rows (no per-season threshold).
+    One pass over the scored rows: per-season measures are aggregated first,
+    and the all-time board (threshold, mean, rank) is rolled up from them, so
+    the leader filter is a semi join between two small aggregated tables.
     """
-    board = measures(scored, [name_col]).where(F.col("total_races") >= min_races)
+    season = measures(scored, ["race_year", name_col])
+    board = (
+        season.groupBy(name_col)
+        .agg(
+            F.sum("total_races").alias("total_races"),
+            F.sum("total_points").alias("total_points"),
+        )
+        .where(F.col("total_races") >= min_races)
+        .withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+    )
     leaders = with_rank(board, [], [F.col("avg_points").desc()], rank_name).where(
         F.col(rank_name) <= k
     )
-    kept = scored.join(
+    kept = season.join(
         leaders.select(F.col(name_col).alias("_leader")),
-        scored[name_col].eqNullSafe(F.col("_leader")),
+        season[name_col].eqNullSafe(F.col("_leader")),
         "left_semi",
     )
-    return measures(kept, ["race_year", name_col]).orderBy(
-        F.col("race_year").asc(), F.col("avg_points").desc()
-    )
+    return kept.orderBy(F.col("race_year").asc(), F.col("avg_points").desc())
 
 
 def season_champions(driver_standings: DataFrame, constructor_standings: DataFrame) -> DataFrame:
