@@ -49,11 +49,18 @@ def _quarantine_path(lake: Lake, dataset: str) -> str:
 
 
 def ingest(
-    lake: Lake, source: RawSource, dataset: str, batch: Batch, tag: str | None = None
+    lake: Lake,
+    source: RawSource,
+    dataset: str,
+    batch: Batch,
+    tag: str | None = None,
+    counts: bool = True,
 ) -> LoadReport:
     """Load ``dataset`` from one drop into the processed layer.
 
     ``tag`` names the step in the lake's journal (default: the drop date).
+    With ``counts=False`` the rows read and rejected are not counted (one job
+    fewer); whether the drop has rows is then taken from the source's drop list.
     """
     report = LoadReport(dataset, batch.file_date)
     tag = tag or batch.file_date
@@ -61,23 +68,30 @@ def ingest(
         report.status = "skipped"
         return report
     raw = source.read(dataset, batch.file_date)
+    if not counts and batch.file_date not in source.drops(dataset):
+        report.status = "empty"
+        return report
     if dataset in DIMENSIONS:
-        report.rows_read = raw.count()
-        if report.rows_read == 0:
-            report.status = "empty"
-            return report
+        if counts:
+            report.rows_read = raw.count()
+            if report.rows_read == 0:
+                report.status = "empty"
+                return report
         lake.overwrite(dataset, clean(dataset, raw, batch), tag)
         report.rows_written = report.rows_read
         return report
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(any_null(RAW_KEYS[dataset])).alias("bad")
-    ).first()
-    report.rows_read, report.rows_rejected = counts["n"], counts["bad"]
-    if dataset == "results" or report.rows_rejected:
+    if counts:
+        totals = raw.agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(any_null(RAW_KEYS[dataset])).alias("bad")
+        ).first()
+        report.rows_read, report.rows_rejected = totals["n"], totals["bad"]
+        if dataset == "results" or report.rows_rejected:
+            _write_quarantine(lake, dataset, raw)
+        if report.rows_read == report.rows_rejected:
+            report.status = "empty"
+            return report
+    else:
         _write_quarantine(lake, dataset, raw)
-    if report.rows_read == report.rows_rejected:
-        report.status = "empty"
-        return report
     try:
         stats = lake.upsert(dataset, clean(dataset, raw, batch), tag)
     except MergeKeyError:
@@ -194,6 +208,7 @@ def replay(
     data_source: str = DATA_SOURCE,
     on_step: Step | None = None,
     parallel: int = 8,
+    counts: bool = False,
 ) -> list[LoadReport]:
     """Load every drop in date order, refreshing the marts after each one.
 
@@ -201,7 +216,9 @@ def replay(
     jobs (``parallel`` at a time); race_results follows, then the other marts
     together. ``on_step(kind, name, file_date)`` is called as each step starts.
     Steps already committed in the lake's journal are skipped, so calling this
-    again on a lake left by an interrupted run finishes that run.
+    again on a lake left by an interrupted run finishes that run. With
+    ``counts`` the load reports carry rows read and rejected (one job more per
+    load).
     """
     drops = sorted(drops if drops is not None else source.drops())
     reports: list[LoadReport] = []
@@ -210,7 +227,7 @@ def replay(
         if on_step:
             on_step(kind, name, batch.file_date)
         if kind == "ingest":
-            return ingest(lake, source, name, batch)
+            return ingest(lake, source, name, batch, counts=counts)
         return refresh(lake, name, batch)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
