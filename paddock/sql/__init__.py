@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""DuckDB statements stating what several jobs return.
 
 ``current_tables.sql`` defines, as common table expressions over the raw drop
 tables (``raw_results``, ``raw_drivers``, ...), the processed tables as they
@@ -22,7 +22,7 @@ def statement(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Jobs that have reference SQL."""
+    """Jobs that have a DuckDB statement of their result."""
     return sorted(p.stem for p in HERE.glob("*.sql") if p.stem != PREFIX)
 
 
