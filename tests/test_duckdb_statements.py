@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as DuckDB running it."""
+"""Every job that has a DuckDB statement returns the same rows as DuckDB running it."""
 
 import pytest
 
@@ -16,7 +16,7 @@ def job(name):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sql.names())
-def test_matches_reference_sql(spark, name, scale):
+def test_matches_duckdb_statement(spark, name, scale):
     folder = data_dir(scale)
     actual = job(name)(spark, folder).toPandas()
     expected = duckdb_rows(sql.statement(name), folder)
