@@ -2,8 +2,8 @@
 
 Features per result: the grid slot (a pit-lane start, grid 0, counts as last),
 the qualifying position, and the driver's and the team's mean finishing order
-and starts over strictly earlier races (expanding means by race date, computed
-with running window sums over per-race totals, so a race never sees itself).
+and starts over strictly earlier races (expanding means by race date from the
+two-level running totals of ``career_prefix``, so a race never sees itself).
 A linear model fitted with Spark ML on the training seasons scores every later
 result; scores are turned into an order within each race. Validation seasons
 at the end of the training range decide whether the model beats plain grid
