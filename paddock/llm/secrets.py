@@ -184,6 +184,30 @@ def find_spans(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     return table.join(spans, "id", "left").select("row.*", F.coalesce("spans", none).alias("spans"))
 
 
+def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
+    """`docs` with every secret in its text replaced by `mask`, and `n_chars`, if there, set anew.
+
+    Overlapping secrets get one mask. Other rows, null texts among them, stay as they are.
+    """
+    key = [F.col("doc_id").alias("found_id"), F.xxhash64("text").alias("found_hash")]
+    found = find_spans(docs.select(*key, "text")).where(F.size("spans") > 0).dropDuplicates(["found_id", "found_hash"])
+
+    def cut(done: Column, span: Column) -> Column:
+        at, start, end = done["at"], span["start"], span["end"]
+        gap = F.substr(F.col("text"), (at + 1).cast("int"), F.greatest(start - at, F.lit(0)).cast("int"))
+        new = F.concat(done["out"], gap, F.when(start >= at, mask).otherwise(""))
+        return F.struct(F.greatest(at, end).alias("at"), F.when(end > at, new).otherwise(done["out"]).alias("out"))
+
+    none = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
+    clean = F.aggregate("spans", none, cut, lambda done: F.concat(done["out"], F.substr(F.col("text"), (done["at"] + 1).cast("int"))))
+    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
+    out = docs.join(found, same, "left").withColumn("text", F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text")))
+    if "n_chars" in docs.columns:
+        size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        out = out.withColumn("n_chars", F.when(F.col("spans").isNotNull(), size).otherwise(F.col("n_chars")))
+    return out.select(docs.columns)
+
+
 def listed(spans: Column) -> Column:
     """Spans as text: kind:start:end, comma-joined."""
     names = F.array(*(F.lit(k) for k in KINDS))
