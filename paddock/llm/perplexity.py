@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ PER_SHARD = 20_000
 #: An odd factor that spreads pairs evenly over 32 bits, and its inverse.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
+#: Bytes of text whose pairs are sorted together; bounds the memory of a task.
+BLOCK_BYTES = 4_000_000
 #: Bits of the map of trusted documents that spares others a shuffle; it takes 4 MB.
 TRUST_BITS = 1 << 25
 #: One trusted document in so many is held back from training, to set the thresholds.
@@ -47,6 +50,16 @@ def word_codes(text: str | None) -> np.ndarray:
     return np.fromiter(map(zlib.crc32, words), np.uint32, len(words)).astype(np.uint16)
 
 
+def text_blocks(batch: pa.RecordBatch, column: int) -> Iterator[pa.RecordBatch]:
+    """A batch in slices of about BLOCK_BYTES of text each, or of one longer text."""
+    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    block = np.cumsum(sizes.astype(np.int64)) // BLOCK_BYTES
+    edges = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        for at in range(start, end, WORDS):
+            yield batch.slice(at, min(WORDS, end - at))
+
+
 def pairs_of(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of successive words in some texts, spread over 32 bits, and the text of each.
 
@@ -140,10 +153,10 @@ def pair_counts(docs: DataFrame, trusted: DataFrame, shards: int) -> DataFrame:
             )
 
         for batch in batches:
-            for codes in batch.column(0):
-                held.append(np.frombuffer(codes.as_py(), np.uint16))
-            if sum(map(len, held)) > 6_000_000:
-                yield ready()
+            for part in text_blocks(batch, 0):
+                held.extend(np.frombuffer(codes.as_py(), np.uint16) for codes in part.column(0))
+                if sum(map(len, held)) > BLOCK_BYTES // 2:
+                    yield ready()
         yield ready()
 
     def merge(table: pa.Table) -> pa.Table:
@@ -234,14 +247,22 @@ def frequent_pairs(counts: DataFrame) -> list[tuple[int, int]]:
     return sorted((p, c) for p, c in found.orderBy(F.desc("count"), "pair").limit(FREQUENT).collect())
 
 
+#: What is known of each document besides its pairs.
+ABOUT = {"doc_id": "long", "lang": "string", "words": "long", "log_p": "double"}
+
+
+def one_list(column: pa.Array) -> pa.Array:
+    """A column as a single row that lists its values."""
+    return pa.ListArray.from_arrays(pa.array([0, len(column)], pa.int32()), column)
+
+
 def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) -> DataFrame:
     """The log-probability of each document: doc_id, lang, words, log_p."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
-            for at in range(0, batch.num_rows, 10_000):
-                part = batch.slice(at, 10_000)
+            for part in text_blocks(batch, 2):
                 block += 1
                 texts = [word_codes(text.as_py()) for text in part.column(2)]
                 pairs, doc = pairs_of(texts)
@@ -261,47 +282,50 @@ def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) ->
                     for s, (a, b) in enumerate(zip(edges, edges[1:]))
                     if b > a
                 ]
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows), request.types)] if rows else []
-                none = [pa.nulls(len(rows), t) for t in about.types]
-                if rows:
-                    yield pa.RecordBatch.from_arrays([*columns, *none], [*request.names, *about.names])
-                # The documents themselves pass through the shards in turn, with what is known so far.
-                n = len(texts)
-                own = [pa.array(np.full(n, block % shards, np.int32)), pa.array(np.full(n, block)), pa.array(np.arange(n)), pa.nulls(n, pa.binary())]
-                own += [part.column(0), part.column(1), pa.array(list(map(len, texts)), pa.int64()), pa.array(log_p)]
-                yield pa.RecordBatch.from_arrays(own, [*request.names, *about.names])
-
-    request = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("n", pa.int64()), ("data", pa.binary())])
-    about = pa.schema([("doc_id", pa.int64()), ("lang", pa.string()), ("words", pa.int64()), ("log_p", pa.float64())])
+                # The documents themselves pass through a shard too, with what is known so far.
+                rows.append((block % shards, block, len(texts), None))
+                about = [part.column(0), part.column(1), pa.array(list(map(len, texts)), pa.int64()), pa.array(log_p)]
+                none = pa.nulls(len(rows) - 1)
+                lists = [pa.concat_arrays([none.cast(pa.list_(c.type)), one_list(c)]) for c in about]
+                columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays([*columns, *lists], ["shard", "block", "n", "data", *ABOUT])
 
     def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         pairs, gains = np.array([-1]), np.zeros(1)
         if held.num_rows:
             pairs, count = unpacked(held["data"][0].as_py(), held["n"][0].as_py(), np.uint32)
             gains = model.gain(pairs, count.astype(np.int64))
-        whole = asked.filter(pa.compute.is_null(asked["data"]))
-        out = [whole.select(["block", "n", "doc_id", "lang", "words", "log_p"])]
-        packets = asked.filter(pa.compute.is_valid(asked["data"]))
-        for block, n, data in zip(packets["block"], packets["n"], packets["data"]):
+        sizes, answers = [], []
+        for n, data in zip(asked["n"], asked["data"]):
+            if not data.is_valid:
+                sizes.append(n.as_py())
+                answers.append(None)
+                continue
             wanted, doc, times = unpacked(data.as_py(), n.as_py(), np.uint16, np.uint32)
             near = np.minimum(np.searchsorted(pairs, wanted), len(pairs) - 1)
             found = pairs[near] == wanted
             added = np.bincount(doc[found], gains[near[found]] * times[found])
             docs_found = np.flatnonzero(added)
-            m = len(docs_found)
-            columns = [pa.array(np.full(m, block.as_py())), pa.array(docs_found), *(pa.nulls(m, t) for t in about.types[:-1])]
-            out.append(pa.table([*columns, pa.array(added[docs_found])], names=out[0].column_names))
-        return pa.concat_tables(out)
+            sizes.append(len(docs_found))
+            answers.append(packed(docs_found, added[docs_found]))
+        columns = [asked["block"], pa.array(sizes, pa.int64()), pa.array(answers, pa.binary())]
+        return pa.table([*columns, *(asked[name] for name in ABOUT)], names=["block", "n", "data", *ABOUT])
+
+    def total(parts: pa.Table) -> pa.Table:
+        own = parts.filter(pa.compute.is_null(parts["data"]))
+        columns = {name: own[name].combine_chunks().flatten() for name in ABOUT}
+        log_p = columns["log_p"].to_numpy(zero_copy_only=False).copy()
+        for n, data in zip(parts["n"], parts["data"]):
+            if data.is_valid:
+                doc, added = unpacked(data.as_py(), n.as_py(), np.float64)
+                log_p[doc] += added
+        return pa.table(columns | {"log_p": pa.array(log_p)})
 
     texts = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("text").cast("string"))
-    ddl = "shard int, block long, n long, data binary, doc_id long, lang string, words long, log_p double"
-    asked = texts.mapInArrow(ask, ddl).groupBy("shard")
-    parts = asked.cogroup(counts.groupBy("shard")).applyInArrow(
-        answer, "block long, n long, doc_id long, lang string, words long, log_p double"
-    )
-    one = lambda name: F.max(name).alias(name)
-    sums = parts.groupBy("block", "n").agg(one("doc_id"), one("lang"), one("words"), F.sum("log_p").alias("log_p"))
-    return sums.drop("block", "n")
+    lists = ", ".join(f"{name} array<{kind}>" for name, kind in ABOUT.items())
+    asked = texts.mapInArrow(ask, f"shard int, block long, n long, data binary, {lists}").groupBy("shard")
+    answers = asked.cogroup(counts.groupBy("shard")).applyInArrow(answer, f"block long, n long, data binary, {lists}")
+    return answers.groupBy("block").applyInArrow(total, ", ".join(f"{name} {kind}" for name, kind in ABOUT.items()))
 
 
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.998) -> DataFrame:
