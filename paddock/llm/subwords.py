@@ -17,7 +17,7 @@ from __future__ import annotations
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import ahocorasick
 import numpy as np
@@ -32,19 +32,21 @@ from paddock.llm.tables import documents
 SPACE = "\u2581"
 NORMAL, UNKNOWN, USER_DEFINED, BYTE = 1, 2, 4, 6
 BPE = 2
-#: Words, and pairs of pieces, kept per Python worker; a full cache starts anew.
-KEPT = 800_000
+#: Words, and pairs of pieces, kept per Python worker, some 150 MB; a full cache starts anew.
+KEPT_WORDS, KEPT_PAIRS = 400_000, 800_000
+#: Texts encoded or decoded before they are handed on.
+AT_ONCE = 1000
 
 
 class Cache(dict):
-    """A dictionary that computes missing values and never outgrows KEPT."""
+    """A dictionary that computes missing values and starts anew when it is full."""
 
-    def __init__(self, compute):
+    def __init__(self, most: int, compute: Callable):
         super().__init__()
-        self.compute = compute
+        self.most, self.compute = most, compute
 
     def __missing__(self, key):
-        if len(self) >= KEPT:
+        if len(self) >= self.most:
             self.clear()
         value = self[key] = self.compute(key)
         return value
@@ -72,9 +74,8 @@ class Vocabulary:
                 self.automaton.add_word(p.piece, (len(p.piece), i, p.score))
         self.automaton.make_automaton()
         inner = any(SPACE in t.lstrip(SPACE) for t in self.scores)
-        self.words = None if inner else Cache(lambda word: self.packed(SPACE + word))
-        self.stable = Cache(lambda pair: self.merged(self.texts[pair[0]] + self.texts[pair[1]]) == [*map(self.texts.__getitem__, pair)])
-        self.whole = Cache(lambda piece: self.merged(self.texts[piece]) == [self.texts[piece]])
+        self.words = None if inner else Cache(KEPT_WORDS, lambda word: self.packed(SPACE + word))
+        self.stable = Cache(KEPT_PAIRS, self.stays)
         kinds = {p.piece: p.type for p in model.pieces}
         raw = {i: bytes([b]) for b, i in self.bytes.items()}
         self.surfaces = [
@@ -95,40 +96,49 @@ class Vocabulary:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def stays(self, pair: int) -> bool:
+        """Whether merging the text of two pieces (or one, after -1) gives these pieces."""
+        before, piece = (pair >> 32) - 1, pair & 0xFFFFFFFF
+        parts = [self.texts[piece]] if before < 0 else [self.texts[before], self.texts[piece]]
+        return self.merged("".join(parts)) == parts
+
+    def by_merges(self, text: str) -> list[int]:
+        """The last piece up to each character, -1 where the character is unknown."""
+        last, stable = [-1] * (len(text) + 1), self.stable
+        for end, (length, piece, _) in self.automaton.iter(text):
+            if last[end + 1] < 0 and stable[last[end + 1 - length] + 1 << 32 | piece]:
+                last[end + 1] = piece
+        return last
+
+    def by_scores(self, text: str) -> list[int]:
+        """The last piece on the best way to each character, -1 for an unknown character."""
+        last, best = [-1] * (len(text) + 1), [0.0] * (len(text) + 1)
+        reached = 0
+        for end, (length, piece, score) in self.automaton.iter(text):
+            end += 1
+            while reached < end:  # at first, each character counts as unknown
+                reached += 1
+                best[reached] = best[reached - 1] + self.unknown_score
+            if best[end - length] + score > best[end]:
+                best[end], last[end] = best[end - length] + score, piece
+        return last
+
     def segment(self, text: str) -> list[int]:
         """The ids of a normalised text."""
-        ends: list[list[tuple[int, int, float]]] = [[] for _ in range(len(text) + 1)]
-        for end, piece in self.automaton.iter(text):
-            ends[end + 1].append(piece)
-        last, start = [-1] * len(ends), [0] * len(ends)
-        best = [0.0] * len(ends)
-        for end in range(1, len(ends)):
-            pieces = sorted(ends[end], reverse=True)
-            known = pieces and pieces[-1][0] == 1
-            if self.merges:
-                last[end], start[end] = self.unknown, end - 1
-                for length, piece, _ in pieces:
-                    before = last[end - length]
-                    free = before in (-1, self.unknown)
-                    if self.whole[piece] if free else self.stable[before, piece]:
-                        last[end], start[end] = piece, end - length
-                        break
-                continue
-            options = [(best[end - length] + score, length, piece) for length, piece, score in pieces]
-            if not known:
-                options.append((best[end - 1] + self.unknown_score, 1, self.unknown))
-            best[end], length, last[end] = max(options)
-            start[end] = end - length
+        last = (self.by_merges if self.merges else self.by_scores)(text)
         ids: list[int] = []
         end = len(text)
         while end:
-            if last[end] != self.unknown:
-                ids.append(last[end])
-            elif self.bytes:
-                ids.extend(self.bytes[b] for b in reversed(text[start[end] : end].encode()))
+            piece = last[end]
+            if piece >= 0:
+                ids.append(piece)
+                end -= len(self.texts[piece])
+                continue
+            end -= 1
+            if self.bytes:
+                ids.extend(self.bytes[b] for b in reversed(text[end].encode()))
             elif not ids or ids[-1] != self.unknown:  # a run of unknown characters is one piece
                 ids.append(self.unknown)
-            end = start[end]
         return ids[::-1]
 
     def packed(self, text: str) -> bytes:
@@ -165,11 +175,11 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary(model)
-        for batch in batches:
-            ids = [own.encode(text.as_py() or "") for text in batch.column(1)]
+        for part in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
+            ids = [own.encode(text.as_py() or "") for text in part.column(1)]
             ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(ends, values)], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(add, "doc_id long, ids array<int>")
 
@@ -179,9 +189,10 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = vocabulary(model)
-        for batch in batches:
-            texts = pa.array([own.decode(ids.as_py() or []) for ids in batch.column(1)], pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], ["doc_id", "ids", "text"])
+        for part in (b.slice(at, AT_ONCE) for b in batches for at in range(0, b.num_rows, AT_ONCE)):
+            ids = (np.asarray(i.values).tolist() if i.is_valid else [] for i in part.column(1))
+            texts = pa.array([own.decode(i) for i in ids], pa.string())
+            yield pa.RecordBatch.from_arrays([*part.columns, texts], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(add, "doc_id long, ids array<int>, text string")
 
