@@ -42,9 +42,12 @@ def position_score(position: Column | str, cutoff: int = 10) -> Column:
 
 
 def digits_to_int(text: Column | str) -> Column:
-    """Text of decimal digits (surrounding blanks allowed) as an INT, else NULL."""
+    """Text of decimal digits (surrounding blanks allowed) as an INT, else NULL.
+
+    NULL too where the number is beyond an INT.
+    """
     trimmed = F.trim(_col(text))
-    return F.when(trimmed.rlike(r"^[0-9]{1,9}$"), trimmed.cast("int"))
+    return F.when(trimmed.rlike(r"^[0-9]+$"), trimmed.try_cast("int"))
 
 
 def clock(now: dt.datetime | None = None) -> dt.datetime:

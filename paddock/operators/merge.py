@@ -9,6 +9,8 @@ of a whole sequence of such merges in one pass, which is how analytics read
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ from pyspark.sql import functions as F
 def upsert_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Source rows replace target rows with the same key; other target rows stay.
 
-    Keys must be non-NULL and unique in ``source`` (see ``operators.keys``).
+    Keys must be unique in ``source`` (see ``operators.keys``); NULL matches NULL.
     """
-    keep = target.join(source.select(*keys), list(keys), "left_anti")
+    new = source.select(*(F.col(k).alias(f"_new_{k}") for k in keys))
+    same = reduce(and_, (F.col(k).eqNullSafe(F.col(f"_new_{k}")) for k in keys))
+    keep = target.join(new, same, "left_anti")
     return keep.unionByName(source.select(*target.columns))
 
 

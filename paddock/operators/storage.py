@@ -22,7 +22,6 @@ its batch touches.
 from __future__ import annotations
 
 import json
-import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -47,7 +46,7 @@ class Layout:
     keys: tuple[str, ...] = ()
     partition: str | None = None  # a table column, or BUCKET
     bucket_of: str | None = None  # the column BUCKET is derived from
-    null_keys: tuple[str, ...] = ()  # key parts that may hold NULL (whole-group writes only)
+    null_keys: tuple[str, ...] = ()  # key parts that may hold NULL
 
 
 LAYOUTS: dict[str, Layout] = {
@@ -63,12 +62,16 @@ LAYOUTS: dict[str, Layout] = {
         "presentation", ("driver_name", "result_race_id"), BUCKET, "result_race_id"
     ),
     "driver_standings": Layout("presentation", ("driver_name", "race_year"), "race_year"),
-    "constructors_standings": Layout("presentation", ("team", "race_year"), "race_year"),
+    "constructors_standings": Layout(
+        "presentation", ("team", "race_year"), "race_year", null_keys=("team",)
+    ),
     "calculated_race_results": Layout(
         "presentation", ("driver_id", "race_id"), BUCKET, "race_id"
     ),
     # Tables kept by the streaming jobs.
-    "lap_leaders": Layout("live", ("race_id", "lap", "driver_id"), BUCKET, "race_id"),
+    "lap_leaders": Layout(
+        "live", ("race_id", "lap", "driver_id"), BUCKET, "race_id", null_keys=("lap",)
+    ),
     "stop_log": Layout("live", ("race_id", "driver_id", "stop"), BUCKET, "race_id"),
     "pit_stop_counts": Layout(
         "live", ("race_id", "constructor_id"), BUCKET, "race_id", null_keys=("constructor_id",)
@@ -383,24 +386,15 @@ def register(lake: Lake, database: str, tables=None) -> list[str]:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, uniquely named folder under the session's checkpoint directory.
+    """A new, uniquely named folder on storage that driver and executors share.
 
-    The checkpoint directory is the shared folder a cluster names for this
-    purpose (``spark.checkpoint.dir``); nothing is created on a machine-local path
-    unless the session itself points there.
+    It lies under the session's checkpoint folder (``spark.checkpoint.dir``), or
+    in the warehouse where none is set; checkpoints then go there too.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base and spark.sparkContext.master.startswith("local"):
-        # A single-machine session with no checkpoint folder: its own disk is
-        # the only storage there is, so give it one.
-        base = tempfile.mkdtemp(prefix="paddock-")
+        base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(base)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a shared folder for lake output"
-        )
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 

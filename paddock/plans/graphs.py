@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from paddock.operators.merge import with_totals
 
 
-def teammate_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
+def teammate_components(rows: DataFrame) -> DataFrame:
     """Connected components of the teammate graph.
 
     ``rows`` has driver_id, constructor_id and race_year; two drivers are linked
     when they share a (constructor_id, race_year). Each round sends every
     group the smallest label of its members and every driver the smallest label
-    of its groups, until no label changes. Output: driver_id, component (the
+    of its groups, then that label's own label, until no label changes. Output: driver_id, component (the
     smallest driver id in the component) and size.
     """
     members = (
@@ -35,7 +35,7 @@ def teammate_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id"))
     labels = labels.checkpoint()
     group = ["constructor_id", "race_year"]
-    for _ in range(max_rounds):
+    while True:
         group_label = members.join(labels, "driver_id").groupBy(*group).agg(
             F.min("label").alias("group_label")
         )
@@ -45,6 +45,9 @@ def teammate_components(rows: DataFrame, max_rounds: int = 100) -> DataFrame:
             .agg(F.min("group_label").alias("label"))
             .checkpoint()
         )
+        # A label is a driver with a label of its own; taking that one halves long chains.
+        own = new.select(F.col("driver_id").alias("label"), F.col("label").alias("next"))
+        new = new.join(own, "label").select("driver_id", F.col("next").alias("label")).checkpoint()
         changed = (
             new.alias("n")
             .join(labels.alias("o"), "driver_id")
@@ -65,8 +68,6 @@ def dominance_pagerank(
     results: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-11,
-    max_rounds: int = 400,
-    check_every: int = 5,
 ) -> DataFrame:
     """PageRank over the beaten-by graph: a driver finishing behind another in a
     race gives that driver an edge of weight one.
@@ -97,7 +98,7 @@ def dominance_pagerank(
     behind = Window.partitionBy("race_id").orderBy(F.col("ord").desc()).rangeBetween(
         Window.unboundedPreceding, -1
     )
-    for round_no in range(1, max_rounds + 1):
+    while True:
         share = pr.select(
             "driver_id", F.when(F.col("w") > 0, F.col("pr") / F.col("w")).otherwise(0.0).alias("x")
         )
@@ -125,14 +126,12 @@ def dominance_pagerank(
                 ).alias("pr"),
             )
         )
-        if round_no % check_every == 0 or round_no == max_rounds:
-            new = new.checkpoint()
-            delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
-            pr = new.drop("old")
-            if delta < tolerance:
-                break
-        else:
-            pr = new.drop("old")
+        # The ranks are read three times per round, so each round starts from stored ones.
+        new = new.checkpoint()
+        delta = new.agg(F.sum(F.abs(F.col("pr") - F.col("old")))).first()[0]
+        pr = new.drop("old")
+        if delta < tolerance:
+            break
     ranked = pr.withColumn(
         "rank", F.rank().over(Window.orderBy(F.col("pr").desc())).cast("int")
     )

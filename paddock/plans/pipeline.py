@@ -14,6 +14,7 @@ write, recorded in the journal as ``rejected``, and the replay moves on.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -275,12 +276,12 @@ def full_reload(
     now: dt.datetime | None = None,
     on_step: Step | None = None,
 ) -> tuple[Lake, DataFrame]:
-    """Build both layers from empty under ``lake_root`` by replaying every drop.
+    """Build both layers from empty by replaying every drop.
 
-    ``lake_root`` must be a new or empty folder: the layers start empty there,
-    and nothing outside it is touched.
+    Each call builds in a new folder under ``lake_root``, so an earlier build there
+    neither shortens the replay nor is lost; the returned lake names the new one.
     """
-    lake = Lake(spark, lake_root)
+    lake = Lake(spark, f"{lake_root.rstrip('/')}/reload-{uuid.uuid4().hex[:12]}")
     replay(lake, source, now=now, on_step=on_step)
     return lake, table_counts(lake)
 

@@ -26,17 +26,24 @@ def calendar(state: FeedState) -> DataFrame:
     """Newest race snapshot with the race day: race_id, race_year, circuit_id, race_day."""
     date = state.newest("races")
     raw = state.source.read("races", date if date is not None else "")
-    return raw.select(
+    races = raw.select(
         F.col("raceId").alias("race_id"),
         F.col("year").alias("race_year"),
         F.col("circuitId").alias("circuit_id"),
         F.col("date").alias("race_day"),
     )
+    return one_per_id(races, "race_id", "race_year", "circuit_id", "race_day")
+
+
+def one_per_id(dimension: DataFrame, id_col: str, *cols: str) -> DataFrame:
+    """``cols`` of each id; where a snapshot lists an id twice, the smallest values count."""
+    rows = dimension.groupBy(id_col).agg(F.min(F.struct(*cols)).alias("_row"))
+    return rows.select(id_col, *(F.col(f"_row.{c}").alias(c) for c in cols))
 
 
 def results_with_year(state: FeedState) -> DataFrame:
     """Current results that have a race, with its season."""
-    races = state.snapshot("races").select("race_id", "race_year")
+    races = one_per_id(state.snapshot("races"), "race_id", "race_year")
     return state.fact("results").join(races, "race_id")
 
 
@@ -54,7 +61,7 @@ def at_group_extreme(
 
 
 def _name_of(dimension: DataFrame, id_col: str, name_col: str, alias: str) -> DataFrame:
-    return dimension.select(F.col(id_col), F.col(name_col).alias(alias))
+    return one_per_id(dimension, id_col, name_col).withColumnRenamed(name_col, alias)
 
 
 # ------------------------------------------------------------- career/season
@@ -116,7 +123,7 @@ def constructor_season_summary(state: FeedState) -> DataFrame:
 
 def circuit_winners(state: FeedState) -> DataFrame:
     """Per circuit, the driver or drivers with the most wins there."""
-    races = state.snapshot("races").select("race_id", "circuit_id")
+    races = one_per_id(state.snapshot("races"), "race_id", "circuit_id")
     results = state.fact("results").join(races, "race_id")
     wins = (
         results.where(F.col("position") == 1)
@@ -409,7 +416,7 @@ def season_calendar(state: FeedState) -> DataFrame:
 
 def nationality_points(state: FeedState) -> DataFrame:
     """Points, drivers and wins per driver nationality (trimmed, lower-cased) per season."""
-    drivers = state.snapshot("drivers").select(
+    drivers = one_per_id(state.snapshot("drivers"), "driver_id", "nationality").select(
         "driver_id",
         F.lower(F.regexp_replace("nationality", r"^\s+|\s+$", "")).alias("nationality"),
     )
@@ -530,7 +537,7 @@ def hat_tricks(state: FeedState) -> DataFrame:
         .distinct()
     )
     poles = state.fact("qualifying").where(F.col("position") == 1).select("race_id", "driver_id")
-    years = state.snapshot("races").select("race_id", "race_year")
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
     return (
         wins.join(poles.distinct(), ["race_id", "driver_id"], "left_semi")
         .join(years, "race_id", "left")
@@ -624,7 +631,7 @@ def qualifying_vs_finish(state: FeedState) -> DataFrame:
 
     q = unique_pairs(state.fact("qualifying"), "q_pos")
     r = unique_pairs(state.fact("results"), "r_pos")
-    years = state.snapshot("races").select("race_id", "race_year")
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
     pairs = (
         q.join(r, ["race_id", "driver_id"])
         .where(F.col("q_pos").isNotNull() & F.col("r_pos").isNotNull())
@@ -632,10 +639,13 @@ def qualifying_vs_finish(state: FeedState) -> DataFrame:
     )
     return pairs.groupBy("race_year").agg(
         F.count(F.lit(1)).alias("pairs"),
-        F.corr(F.col("q_pos").cast("double"), F.col("r_pos").cast("double")).alias("pearson"),
+        # Without spread in either position there is no correlation.
+        F.try_divide(
+            F.covar_pop("q_pos", "r_pos"), F.stddev_pop("q_pos") * F.stddev_pop("r_pos")
+        ).alias("pearson"),
         F.count_if(F.col("q_pos") == 1).alias("poles"),
         F.count_if((F.col("q_pos") == 1) & (F.col("r_pos") == 1)).alias("poles_won"),
-    ).withColumn("pearson", F.when(~F.isnan("pearson"), F.col("pearson")))
+    )
 
 
 def results_lap_consistency(state: FeedState) -> DataFrame:
@@ -719,7 +729,7 @@ def lap_time_consistency(state: FeedState) -> DataFrame:
 
 def laps_led(state: FeedState) -> DataFrame:
     """Laps and races led per driver and season."""
-    years = state.snapshot("races").select("race_id", "race_year")
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
     led = state.fact("lap_times").where(F.trim("position") == "1").join(years, "race_id")
     return led.groupBy("race_year", "driver_id").agg(
         F.count(F.lit(1)).alias("laps_led"), F.count_distinct("race_id").alias("races_led")
@@ -793,7 +803,7 @@ def pit_crew_ranking(state: FeedState, min_stops: int = 10, red_flag_ms: int = 6
         .where((F.col("constructor_id") == F.col("_other")) & (F.col("_nulls") == 0))
         .drop("_other", "_nulls")
     )
-    years = state.snapshot("races").select("race_id", "race_year")
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
     stops = (
         state.fact("pit_stops")
         .where(F.col("milliseconds").isNotNull() & (F.col("milliseconds") < red_flag_ms))
@@ -862,7 +872,7 @@ def stint_lengths(state: FeedState) -> DataFrame:
 # --------------------------------------------------------------- approximate
 def approx_distinct_drivers_per_season(state: FeedState, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimates of distinct drivers per season in results and lap timing."""
-    years = state.snapshot("races").select("race_id", "race_year")
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
     in_results = (
         state.fact("results")
         .join(years, "race_id")
@@ -884,7 +894,7 @@ def approx_distinct_drivers_per_season(state: FeedState, rsd: float = 0.01) -> D
 
 def lap_time_quantiles(state: FeedState, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile lap time per circuit and season."""
-    races = state.snapshot("races").select("race_id", "race_year", "circuit_id")
+    races = one_per_id(state.snapshot("races"), "race_id", "race_year", "circuit_id")
     laps = state.fact("lap_times").where(F.col("milliseconds").isNotNull()).join(races, "race_id")
     q = F.percentile_approx("milliseconds", [0.5, 0.9], accuracy)
     return (
@@ -922,10 +932,15 @@ def approx_lap_leaders_heavy_hitters(state: FeedState, support: float = 0.01) ->
 
 
 def sampled_lap_stats(state: FeedState, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Mean lap time per season estimated from a seeded Bernoulli sample of timed laps."""
-    years = state.snapshot("races").select("race_id", "race_year")
-    laps = state.fact("lap_times").where(F.col("milliseconds").isNotNull()).join(years, "race_id")
-    sample = laps.sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Mean lap time per season estimated from a random sample of timed laps.
+
+    A hash of the seed and the lap's key decides, so the sample is the same however the
+    rows are partitioned.
+    """
+    years = one_per_id(state.snapshot("races"), "race_id", "race_year")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "race_id", "driver_id", "lap"), F.lit(1_000_000))
+    laps = state.fact("lap_times").where(draw < F.lit(round(fraction * 1_000_000)))
+    sample = laps.where(F.col("milliseconds").isNotNull()).join(years, "race_id")
     return sample.groupBy("race_year").agg(
         F.count(F.lit(1)).alias("sampled"), F.avg("milliseconds").alias("mean_ms_est")
     )

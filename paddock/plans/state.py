@@ -49,7 +49,8 @@ def accepted(
     )
     if reject_null:
         clash = clash.unionByName(batches.where(any_null(keys)).select(scope))
-    return batches.join(F.broadcast(clash.distinct()), scope, "left_anti")
+    kept = batches.join(F.broadcast(clash.distinct()), scope, "left_anti")
+    return kept.select(*batches.columns)
 
 
 class FeedState:

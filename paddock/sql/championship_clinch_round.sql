@@ -2,7 +2,7 @@
 , pr AS (
     SELECT ra.year AS race_year, r.raceId AS race_id, ra.date AS race_day, r.driverId AS driver_id,
            sum(coalesce(r.points, 0.0)) AS race_points
-    FROM results r JOIN races ra ON r.raceId = ra.raceId
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId
     GROUP BY ALL
 ),
 idx AS (
@@ -39,7 +39,7 @@ top2 AS (
 m AS (SELECT race_year, max(race_index) AS m FROM idx WHERE race_year IS NOT NULL GROUP BY race_year),
 best AS (
     SELECT ra.year AS race_year, max(r.points) AS max_per_race
-    FROM results r JOIN races ra ON r.raceId = ra.raceId GROUP BY ALL
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId GROUP BY ALL
 ),
 clinch AS (
     SELECT t.race_year, min(t.race_index) AS clinch_index, arg_min(t.leader, t.race_index) AS champion_id,

@@ -2,7 +2,7 @@
 , pr AS (
     SELECT ra.year AS race_year, r.raceId AS race_id, ra.date AS race_day, r.driverId AS driver_id,
            sum(coalesce(r.points, 0.0)) AS race_points, bool_or(r.position = 1) AS won
-    FROM results r JOIN races ra ON r.raceId = ra.raceId
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId
     GROUP BY ALL
 ),
 idx AS (

@@ -148,3 +148,17 @@ scored AS (
     FROM scored_batches WHERE file_date NOT IN (SELECT file_date FROM scored_failed)
     GROUP BY driver_id, race_id
 )
+-- Lookups for reports: where a snapshot lists an id twice, the smallest row counts.
+, one_races AS (
+    SELECT * FROM races
+    QUALIFY row_number() OVER (PARTITION BY raceId ORDER BY year NULLS FIRST, circuitId NULLS FIRST, date NULLS FIRST) = 1
+)
+, one_drivers AS (
+    SELECT * FROM drivers QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY name NULLS FIRST) = 1
+)
+, one_constructors AS (
+    SELECT * FROM constructors QUALIFY row_number() OVER (PARTITION BY constructorId ORDER BY name NULLS FIRST) = 1
+)
+, one_circuits AS (
+    SELECT * FROM circuits QUALIFY row_number() OVER (PARTITION BY circuitId ORDER BY name NULLS FIRST) = 1
+)

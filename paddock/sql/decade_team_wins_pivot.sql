@@ -1,6 +1,6 @@
 , w AS (
     SELECT r.constructorId AS constructor_id, CAST(floor(ra.year / 10) * 10 AS INTEGER) AS decade
-    FROM results r JOIN races ra ON r.raceId = ra.raceId WHERE r.position = 1
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId WHERE r.position = 1
 ),
 p AS (
     SELECT constructor_id,
@@ -12,4 +12,4 @@ p AS (
 )
 SELECT p.constructor_id, co.name AS team_name, d1950, d1960, d1970, d1980, d1990, d2000, d2010, d2020,
        d1950 + d1960 + d1970 + d1980 + d1990 + d2000 + d2010 + d2020 AS total
-FROM p LEFT JOIN constructors co ON co.constructorId = p.constructor_id
+FROM p LEFT JOIN one_constructors co ON co.constructorId = p.constructor_id

@@ -7,7 +7,7 @@ stops AS (
     SELECT ra.year AS race_year, t.constructor_id, p.milliseconds
     FROM pit_stops p
     JOIN teams t ON t.raceId = p.raceId AND t.driverId = p.driverId
-    JOIN races ra ON ra.raceId = p.raceId
+    JOIN one_races ra ON ra.raceId = p.raceId
     WHERE p.milliseconds IS NOT NULL AND p.milliseconds < 60000
 ),
 med AS (

@@ -3,7 +3,7 @@
 , dr AS (
     SELECT r.driverId AS driver_id, r.raceId AS race_id, ra.date AS race_day,
            bool_or(coalesce(r.points > 0, false)) AS scored
-    FROM results r JOIN races ra ON r.raceId = ra.raceId
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId
     GROUP BY ALL
 ),
 ordered AS (

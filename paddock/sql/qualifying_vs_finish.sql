@@ -3,7 +3,7 @@ r AS (SELECT raceId, driverId, any_value(position) AS r_pos FROM results GROUP B
 pairs AS (
     SELECT ra.year AS race_year, q.q_pos, r.r_pos
     FROM q JOIN r ON q.raceId = r.raceId AND q.driverId = r.driverId
-    JOIN races ra ON ra.raceId = q.raceId
+    JOIN one_races ra ON ra.raceId = q.raceId
     WHERE q.q_pos IS NOT NULL AND r.r_pos IS NOT NULL
 )
 SELECT race_year, count(*) AS pairs,

@@ -1,6 +1,6 @@
 , cars AS (
     SELECT ra.year AS race_year, r.raceId, r.constructorId, r.driverId, min(r.positionOrder) AS ord
-    FROM results r JOIN races ra ON r.raceId = ra.raceId
+    FROM results r JOIN one_races ra ON r.raceId = ra.raceId
     WHERE r.driverId IS NOT NULL AND r.constructorId IS NOT NULL
     GROUP BY ALL
 )
