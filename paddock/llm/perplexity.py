@@ -82,7 +82,7 @@ def words_of(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def packed(pairs: np.ndarray, *others: np.ndarray) -> bytes:
     """Sorted pairs and numbers that belong to them, compressed byte plane by byte plane."""
     gaps = np.diff(pairs.astype(np.int64), prepend=0).astype(np.uint32)
-    planes = [a.view(np.uint8).reshape(len(a), -1).T.tobytes() for a in (gaps, *others)]
+    planes = [a.view(np.uint8).reshape(len(a), a.itemsize).T.tobytes() for a in (gaps, *others)]
     return pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
@@ -266,7 +266,7 @@ def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) ->
                 block += 1
                 texts = [word_codes(text.as_py()) for text in part.column(2)]
                 pairs, doc = pairs_of(texts)
-                log_p = np.bincount(doc, model.unseen(*words_of(pairs)), len(texts))
+                log_p = np.bincount(doc, model.unseen(*words_of(pairs)), len(texts)).astype(float)
                 entries = np.sort(pairs << 16 | doc.astype(np.uint64))
                 first = np.flatnonzero(np.diff(entries, prepend=np.uint64(2**64 - 1)))
                 times = np.diff(np.append(first, len(entries)))

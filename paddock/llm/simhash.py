@@ -177,6 +177,7 @@ def verified_links(rows: DataFrame, distance: int) -> DataFrame:
     """Links a, b between the roots of fingerprints that share a key and lie within `distance`."""
 
     def bucket_links(key: np.ndarray, prints: np.ndarray, roots: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        prints = prints.view(np.uint64)  # of signed numbers, only the magnitude's bits are counted
         starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         sizes = np.diff(np.append(starts, len(key)))
         found = []
@@ -200,10 +201,10 @@ def verified_links(rows: DataFrame, distance: int) -> DataFrame:
                 continue
             cut = np.searchsorted(held[0], held[0, -1])  # the last bucket may go on in the next batch
             ready, held = held[:, :cut], held[:, cut:]
-            for a, b in bucket_links(*ready):
+            for a, b in bucket_links(*np.ascontiguousarray(ready)):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
         if held.shape[1]:
-            for a, b in bucket_links(*held):
+            for a, b in bucket_links(*np.ascontiguousarray(held)):
                 yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
     ordered = rows.select("key", "fingerprint", "root").repartition("key").sortWithinPartitions("key")
