@@ -116,7 +116,7 @@ def pair_counts(docs: DataFrame, trusted: DataFrame, shards: int) -> DataFrame:
     `trusted` lists their doc_id. A bitmap of fixed size keeps most other documents out of the
     join; only word codes are shuffled.
     """
-    slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(TRUST_BITS))
+    slot = lambda doc: F.pmod(F.xxhash64(doc), F.lit(TRUST_BITS))
     bits = trusted.groupBy(F.bitmap_bucket_number(slot("doc_id")).alias("bucket"))
     bits = bits.agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot("doc_id"))).alias("bits"))
     known = np.zeros(TRUST_BITS // 8 + 4096, np.uint8)

@@ -98,7 +98,7 @@ def chance_of_at_most(k: int, n: int, share: float) -> float:
     term = math.exp(
         math.lgamma(n + 1) - math.lgamma(k + 1) - math.lgamma(n - k + 1)
         + k * math.log(share) + (n - k) * math.log1p(-share)
-    )
+    )
     total = 0.0
     while term > total * 1e-16:
         total += term

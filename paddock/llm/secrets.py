@@ -87,7 +87,7 @@ def randomness(token: Column, encoding: Column) -> Column:
 
     def battery(x: Column) -> Column:
         n = F.size(x).cast("double")
-        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+        total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
         squares = total(
             F.transform(F.array_distinct(x), lambda c: F.pow(F.size(F.filter(x, lambda v: v == c)).cast("double"), 2))
         )
@@ -217,7 +217,7 @@ def listed(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets in every text of the `documents` table: counts per kind, and all spans."""
     found = find_spans(documents(spark, folder).select("doc_id", "text"))
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == KINDS.index(kind))).cast("long")
     base = F.filter("spans", lambda s: s["kind"] < KINDS.index("random"))
     return found.select(
         "doc_id",

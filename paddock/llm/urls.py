@@ -77,7 +77,7 @@ def count_strings(judged: DataFrame) -> DataFrame:
         yield from ready()
 
     strings = judged.select("blocked", "text").mapInArrow(count, "blocked boolean, string string, n long")
-    n = lambda blocked: F.sum(F.when(F.col("blocked") == blocked, F.col("n")).otherwise(0))
+    n = lambda blocked: F.sum(F.when(F.col("blocked") == blocked, F.col("n")).otherwise(0))
     return strings.groupBy("string").agg(n(False).alias("allowed"), n(True).alias("blocked"))
 
 

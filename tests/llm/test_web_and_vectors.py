@@ -14,7 +14,7 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     odd = [
         (900, None), (901, "no address"), (902, "HTTP://WWW.Example.ORG/es/1?q#f"), (903, "http://example.org"),
         (904, "http://notexample.org/es/1"), (905, "http://new.net/casino/win77"), (906, "http://new.net/news/story7"),
-    ]
+    ]
     pages = spark.createDataFrame(known + odd, "page_id long, url string").withColumn("score", F.lit("clash"))
     found = {r.page_id: r for r in urls.judge(pages, rules, lost=0.1).collect()}
     assert len(found) == 407
