@@ -77,22 +77,12 @@ def key_problems(
     'duplicate_key') and ``rows``, the raw rows (repeats included) involved.
     """
     scope = list(scope)
-    tagged = df.withColumn("key_text", key_text(keys)).withColumn("_null", any_null(keys))
-    nulls = (
-        tagged.where("_null")
-        .groupBy(*scope, "key_text")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("problem", F.lit("null_key"))
+    row = F.struct(*[F.col(c) for c in df.columns])
+    per_key = df.groupBy(*scope, *keys).agg(
+        F.count(F.lit(1)).alias("rows"), (~F.min(row).eqNullSafe(F.max(row))).alias("_differ")
     )
-    dups = (
-        tagged.where(~F.col("_null"))
-        .groupBy(*scope, "key_text")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct(F.struct(*[F.col(c) for c in df.columns])).alias("variants"),
-        )
-        .where(F.col("variants") > 1)
-        .drop("variants")
-        .withColumn("problem", F.lit("duplicate_key"))
-    )
-    return nulls.unionByName(dups).select(*scope, "key_text", "problem", "rows")
+    problem = F.when(any_null(keys), "null_key").when(F.col("_differ"), "duplicate_key")
+    found = per_key.select(*scope, key_text(keys).alias("key_text"), problem.alias("problem"), "rows")
+    # Different keys can read alike, as NULL and empty text do.
+    found = found.where("problem IS NOT NULL").groupBy(*scope, "key_text", "problem")
+    return found.agg(F.sum("rows").alias("rows"))

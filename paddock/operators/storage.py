@@ -68,6 +68,7 @@ LAYOUTS: dict[str, Layout] = {
     "calculated_race_results": Layout(
         "presentation", ("driver_id", "race_id"), BUCKET, "race_id"
     ),
+    "driver_history": Layout("history", ("driver_id", "valid_from"), BUCKET, "driver_id"),
     # Tables kept by the streaming jobs.
     "lap_leaders": Layout(
         "live", ("race_id", "lap", "driver_id"), BUCKET, "race_id", null_keys=("lap",)

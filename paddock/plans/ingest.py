@@ -13,7 +13,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import combine_date_time, full_name
@@ -117,9 +117,26 @@ def _partitioned(raw: DataFrame, dataset: str) -> DataFrame:
     return usable(raw, dataset).repartition(*SHUFFLE_KEYS[dataset])
 
 
-def rejected(raw: DataFrame, dataset: str) -> DataFrame:
-    """Rows set aside because a merge-key part is NULL."""
-    return raw.where(any_null(RAW_KEYS[dataset]))
+# Facts whose keys are set aside where different rows of one drop share them; the
+# drop's other rows load. The other facts reject such a drop whole.
+CONFLICTS_SET_ASIDE = ("pit_stops", "lap_times")
+
+
+def _with_variants(raw: DataFrame, dataset: str) -> DataFrame:
+    """Distinct rows with ``_variants``: how many of their drop share the merge key."""
+    key = Window.partitionBy("file_date", *RAW_KEYS[dataset])
+    rows = _partitioned(raw, dataset).dropDuplicates()
+    return rows.withColumn("_variants", F.count(F.lit(1)).over(key))
+
+
+def agreed(raw: DataFrame, dataset: str) -> DataFrame:
+    """Distinct rows whose merge key stands for one row only in their drop."""
+    return _with_variants(raw, dataset).where("_variants = 1").drop("_variants")
+
+
+def conflicting(raw: DataFrame, dataset: str) -> DataFrame:
+    """Distinct rows set aside because others of their drop share the merge key."""
+    return _with_variants(raw, dataset).where("_variants > 1").drop("_variants")
 
 
 def dedup_results(raw: DataFrame) -> DataFrame:
@@ -159,8 +176,7 @@ def clean_results(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFr
 
 def clean_pit_stops(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
     return (
-        _partitioned(raw, "pit_stops")
-        .dropDuplicates()
+        agreed(raw, "pit_stops")
         .select(
             F.col("raceId").alias("race_id"),
             F.col("driverId").alias("driver_id"),
@@ -178,8 +194,7 @@ def clean_pit_stops(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> Data
 
 def clean_lap_times(raw: DataFrame, now=None, extra: Sequence[str] = ()) -> DataFrame:
     return (
-        _partitioned(raw, "lap_times")
-        .dropDuplicates()
+        agreed(raw, "lap_times")
         .select(
             F.col("raceId").alias("race_id"),
             F.col("driverId").alias("driver_id"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, graphs, marts, model, pipeline, quality, reports
+from paddock.plans import analytics, graphs, laps, marts, model, pipeline, quality, ratings, reports
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -545,13 +545,50 @@ def sampled_lap_stats(spark, raw_dir) -> DataFrame:
     return reports.sampled_lap_stats(feed(spark, raw_dir))
 
 
-def driver_dimension_history(spark, raw_dir, folder=None) -> DataFrame:
-    """Versions of every driver across snapshots with their validity range, written
-    as a history table and read back."""
-    target = folder or scratch_folder(spark, "driver_history")
-    versions = reports.driver_versions(source(spark, raw_dir).read("drivers"))
-    versions.write.mode("overwrite").parquet(target)
-    return spark.read.schema(versions.schema).parquet(target)
+def driver_dimension_history(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Versions of every driver across snapshots with their validity range, upserted
+    into a history table: a new version also closes the one before it."""
+    lake = _lake(spark, "driver_history", lake_root)
+    src = source(spark, raw_dir)
+    versions = reports.driver_versions(src.read("drivers").where("driverId IS NOT NULL"))
+    lake.upsert("driver_history", versions, src.drops("drivers")[-1])
+    return lake.read("driver_history")
+
+
+# ------------------------------------------------------------------ lap timing
+def race_trace(spark, raw_dir) -> DataFrame:
+    """Elapsed time, gap to the leader and interval to the car ahead after every lap."""
+    return laps.race_trace(feed(spark, raw_dir).fact("lap_times"))
+
+
+def on_track_overtakes(spark, raw_dir) -> DataFrame:
+    """Who overtook whom on the track, without places won through pit stops."""
+    state = feed(spark, raw_dir)
+    return laps.on_track_overtakes(state.fact("lap_times"), state.fact("pit_stops"))
+
+
+def neutralised_periods(spark, raw_dir) -> DataFrame:
+    """Periods of each race in which the whole field was slowed."""
+    return laps.neutralised_periods(feed(spark, raw_dir).fact("lap_times"))
+
+
+# --------------------------------------------------------------------- ratings
+def elo_driver_ratings_by_season(spark, raw_dir) -> DataFrame:
+    """Elo ratings updated once per season from its head-to-head record."""
+    state = feed(spark, raw_dir)
+    return ratings.elo_by_season(state.fact("results"), state.snapshot("races"))
+
+
+def driver_and_car_ratings(spark, raw_dir) -> DataFrame:
+    """Strength of each driver in an average car, and of each season's cars."""
+    state = feed(spark, raw_dir)
+    return ratings.driver_and_car(state.fact("results"), state.snapshot("races"))
+
+
+def title_odds(spark, raw_dir) -> DataFrame:
+    """Expected final points and title chances in the latest season."""
+    state = feed(spark, raw_dir)
+    return ratings.title_odds(state.fact("results"), state.snapshot("races"))
 
 
 # --------------------------------------------------------------------- graphs

@@ -2,8 +2,7 @@
 
 Features per result: the grid slot (a pit-lane start, grid 0, counts as last),
 the qualifying position, and the driver's and the team's mean finishing order
-and starts over strictly earlier races (expanding means by race date from the
-two-level running totals of ``career_prefix``, so a race never sees itself).
+and starts over the races of earlier days, so a race never sees itself.
 A linear model fitted with Spark ML on the training seasons scores every later
 result; scores are turned into an order within each race. Validation seasons
 at the end of the training range decide whether the model beats plain grid
@@ -17,7 +16,6 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from paddock.plans.reports import career_prefix
 from paddock.plans.state import FeedState
 
 FEATURES = [
@@ -27,27 +25,24 @@ FEATURES = [
     "driver_starts",
     "team_form",
     "team_starts",
-    "field_size",
 ]
 
 
 def _form(per_race: DataFrame, key: str, prefix: str) -> DataFrame:
-    """Mean finishing order and number of starts before each race, per ``key``.
+    """Mean finishing order and number of starts on earlier days, per ``key`` and race day.
 
-    Running totals come from ``career_prefix``, which never puts a whole career
-    in one window partition.
+    The window runs over one row per day, so the calendar bounds its partitions.
     """
-    totals = per_race.groupBy(key, "race_day", "race_id").agg(
+    days = per_race.where("race_day IS NOT NULL").groupBy(key, "race_day").agg(
         F.sum("position_order").alias("_sum"), F.count("position_order").alias("_n")
     )
-    prior = career_prefix(
-        totals, key, "race_day", "race_id", {"s": F.col("_sum"), "n": F.col("_n")}
-    )
-    return prior.select(
+    earlier = Window.partitionBy(key).orderBy("race_day").rowsBetween(Window.unboundedPreceding, -1)
+    starts = F.coalesce(F.sum("_n").over(earlier), F.lit(0))
+    return days.select(
         key,
-        "race_id",
-        F.try_divide(F.col("s_before"), F.col("n_before")).alias(f"{prefix}_form"),
-        F.col("n_before").alias(f"{prefix}_starts"),
+        "race_day",
+        F.try_divide(F.sum("_sum").over(earlier), starts).alias(f"{prefix}_form"),
+        starts.alias(f"{prefix}_starts"),
     )
 
 
@@ -64,14 +59,14 @@ def features(state: FeedState) -> DataFrame:
         .groupBy("race_id", "driver_id")
         .agg(F.min("position").alias("quali"))
     )
-    field = results.groupBy("race_id").agg(F.count(F.lit(1)).alias("field_size"))
+    field = results.groupBy("race_id").agg(F.coalesce(F.max("grid"), F.lit(0)).alias("last_grid"))
     rows = (
         results.join(quali, ["race_id", "driver_id"], "left")
         .join(field, "race_id")
-        .join(_form(results, "driver_id", "driver"), ["driver_id", "race_id"], "left")
-        .join(_form(results, "constructor_id", "team"), ["constructor_id", "race_id"], "left")
+        .join(_form(results, "driver_id", "driver"), ["driver_id", "race_day"], "left")
+        .join(_form(results, "constructor_id", "team"), ["constructor_id", "race_day"], "left")
     )
-    last_slot = F.col("field_size") + 1
+    last_slot = F.col("last_grid") + 1
     grid_slot = F.when(F.col("grid") >= 1, F.col("grid")).otherwise(last_slot)
     return rows.select(
         "result_id",
@@ -80,15 +75,14 @@ def features(state: FeedState) -> DataFrame:
         F.col("position_order").cast("double").alias("label"),
         grid_slot.cast("double").alias("grid_slot"),
         F.coalesce(F.col("quali"), grid_slot).cast("double").alias("quali_slot"),
-        F.coalesce(F.col("driver_form"), F.col("field_size") / 2).cast("double").alias(
+        F.coalesce(F.col("driver_form"), last_slot / 2).cast("double").alias(
             "driver_form"
         ),
-        F.col("driver_starts").cast("double").alias("driver_starts"),
-        F.coalesce(F.col("team_form"), F.col("field_size") / 2).cast("double").alias(
+        F.coalesce("driver_starts", F.lit(0)).cast("double").alias("driver_starts"),
+        F.coalesce(F.col("team_form"), last_slot / 2).cast("double").alias(
             "team_form"
         ),
-        F.col("team_starts").cast("double").alias("team_starts"),
-        F.col("field_size").cast("double").alias("field_size"),
+        F.coalesce("team_starts", F.lit(0)).cast("double").alias("team_starts"),
     )
 
 

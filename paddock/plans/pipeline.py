@@ -7,8 +7,9 @@ is the same call on a lake left by an interrupted replay: steps the journal
 records as committed are skipped, a staged write is committed from its staged
 copy, and everything else is redone.
 
-A drop whose batch breaks a merge key (NULL or repeated) is rejected before any
-write, recorded in the journal as ``rejected``, and the replay moves on.
+A drop of results or qualifying in which different rows share a merge key is
+rejected before any write, recorded in the journal as ``rejected``, and the
+replay moves on. Of laps and pit stops, only the rows of such keys are set aside.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from paddock.functions.columns import clock
 from paddock.operators.keys import MergeKeyError, any_null, require_valid_keys
 from paddock.operators.storage import LAYOUTS, Lake, WriteStats
 from paddock.plans import marts
-from paddock.plans.ingest import DATA_SOURCE, RAW_KEYS, Batch, clean
+from paddock.plans.ingest import CONFLICTS_SET_ASIDE, DATA_SOURCE, RAW_KEYS, Batch, clean, conflicting
 from paddock.plans.quality import results_quarantine
 from paddock.sources.readers import RawSource
 from paddock.sources.schemas import DATASETS, DIMENSIONS, PRESENTATION_TABLES, TABLE_SCHEMAS
@@ -86,7 +87,7 @@ def ingest(
             F.count(F.lit(1)).alias("n"), F.count_if(any_null(RAW_KEYS[dataset])).alias("bad")
         ).first()
         report.rows_read, report.rows_rejected = totals["n"], totals["bad"]
-        if dataset == "results" or report.rows_rejected:
+        if dataset != "qualifying" or report.rows_rejected:
             _write_quarantine(lake, dataset, raw)
         if report.rows_read == report.rows_rejected:
             report.status = "empty"
@@ -109,6 +110,9 @@ def _write_quarantine(lake: Lake, dataset: str, raw: DataFrame) -> None:
         rows = results_quarantine(raw)
     else:
         rows = raw.where(any_null(RAW_KEYS[dataset])).withColumn("reason", F.lit("null_key"))
+        if dataset in CONFLICTS_SET_ASIDE:
+            clash = conflicting(raw, dataset).withColumn("reason", F.lit("conflicting_key"))
+            rows = rows.unionByName(clash)
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import any_null, key_problems
-from paddock.plans.ingest import RAW_KEYS, dedup_results, usable
+from paddock.plans.ingest import RAW_KEYS, usable
 from paddock.sources.readers import RawSource
 from paddock.sources.schemas import DIMENSIONS, RAW_SCHEMAS
 
@@ -59,7 +59,10 @@ def merge_key_validation(source: RawSource) -> DataFrame:
         raw = source.read(dataset)
         if dataset == "results":
             nulls = key_problems(raw.where(any_null(keys)), keys)
-            checked = key_problems(dedup_results(raw), keys)
+            # The rows that the dedup by race and driver keeps, repeats included.
+            lowest = F.min("resultId").over(Window.partitionBy("file_date", "raceId", "driverId"))
+            kept = usable(raw, dataset).withColumn("_lowest", lowest).where("resultId = _lowest")
+            checked = key_problems(kept.drop("_lowest"), keys)
             problems = nulls.unionByName(checked.where(F.col("problem") == "duplicate_key"))
         else:
             problems = key_problems(raw, keys)

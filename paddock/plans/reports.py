@@ -35,6 +35,12 @@ def calendar(state: FeedState) -> DataFrame:
     return one_per_id(races, "race_id", "race_year", "circuit_id", "race_day")
 
 
+def calendar_days(state: FeedState) -> DataFrame:
+    """The day of each race in the newest snapshot, the earliest where it lists several."""
+    raw = state.source.read("races", state.newest("races") or "")
+    return raw.groupBy(F.col("raceId").alias("race_id")).agg(F.min("date").alias("race_day"))
+
+
 def one_per_id(dimension: DataFrame, id_col: str, *cols: str) -> DataFrame:
     """``cols`` of each id; where a snapshot lists an id twice, the smallest values count."""
     rows = dimension.groupBy(id_col).agg(F.min(F.struct(*cols)).alias("_row"))
@@ -487,14 +493,14 @@ def career_prefix(
 def points_streaks(state: FeedState) -> DataFrame:
     """Longest run of consecutive races with points per driver (gaps and islands).
 
-    A driver's races run in (day, race id) order; positions and counts of
+    A driver's races run in (day, race id) order, those without a day first; positions and counts of
     scoring races come from ``career_prefix``, so the run id
     ``position - scoring races so far`` is constant along a run.
     """
-    cal = calendar(state)
+    days = calendar_days(state)
     races = (
         state.fact("results")
-        .join(cal, "race_id")
+        .join(days, "race_id", "left")
         .groupBy("driver_id", "race_id", "race_day")
         .agg(F.max(F.coalesce(F.col("points") > 0, F.lit(False))).alias("scored"))
     )
@@ -832,7 +838,8 @@ def stint_lengths(state: FeedState) -> DataFrame:
     of stops numbers the stints; everything is keyed by (race, driver).
     """
     key = ["race_id", "driver_id"]
-    laps = state.fact("lap_times").select(*key, "lap", "milliseconds", F.lit(0).alias("_stop"))
+    laps = state.fact("lap_times").where("lap >= 1")
+    laps = laps.select(*key, "lap", "milliseconds", F.lit(0).alias("_stop"))
     stops = (
         state.fact("pit_stops")
         .where(F.col("lap").isNotNull() & (F.col("lap") >= 1))
@@ -952,16 +959,9 @@ def driver_versions(raw_drivers: DataFrame) -> DataFrame:
     from paddock.functions.columns import full_name
 
     tracked = ["driverRef", "number", "code", "name", "dob", "nationality", "url"]
-    # A drop holding one driver twice keeps one row: the first by its text.
-    text = F.concat_ws(
-        "|",
-        *[
-            F.coalesce(F.col(c).cast("string"), F.lit(""))
-            for c in ["driverRef", "number", "code", "name.forename", "name.surname", "dob",
-                      "nationality", "url"]
-        ],
-    )
-    per_drop = Window.partitionBy("driverId", "file_date").orderBy(text)
+    # A drop holding one driver twice keeps the smallest row, column by column.
+    columns = ["driverRef", "number", "code", "name.forename", "name.surname", "dob", "nationality", "url"]
+    per_drop = Window.partitionBy("driverId", "file_date").orderBy(*columns)
     one = raw_drivers.withColumn("_n", F.row_number().over(per_drop)).where("_n = 1")
     w = Window.partitionBy("driverId").orderBy("file_date")
     current = F.struct(*[F.col(c) for c in tracked])

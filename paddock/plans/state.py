@@ -8,8 +8,8 @@ values for the others (``first_and_last_per_key``). Dimension snapshots are the
 newest drop's rows. Analytics read these views, so a question about "the
 current results" costs one scan and one shuffle, not a replay with writes.
 
-A drop whose cleaned rows share a merge key is rejected whole by the loader;
-the same drops are left out here, so both paths agree.
+A drop of results or qualifying whose cleaned rows share a merge key is rejected
+whole by the loader; the same drops are left out here, so both paths agree.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from paddock.operators.keys import any_null, conflicting_scopes
 from paddock.operators.merge import first_and_last_per_key, latest_per_key
 from paddock.operators.storage import LAYOUTS
 from paddock.plans import marts
-from paddock.plans.ingest import DATA_SOURCE, clean
+from paddock.plans.ingest import CONFLICTS_SET_ASIDE, DATA_SOURCE, clean
 from paddock.sources.readers import RawSource
 
 
@@ -117,8 +117,11 @@ class FeedState:
         """Drops the loader rejects because two different cleaned rows share a key.
 
         A short list (at most one entry per drop), found with one job and
-        remembered for as long as the raw files stay the same.
+        remembered for as long as the raw files stay the same. Laps and pit stops
+        lose only the rows of such keys, so none of their drops is rejected.
         """
+        if dataset in CONFLICTS_SET_ASIDE:
+            return []
         if dataset not in self._failed:
 
             def scan() -> list[str]:

@@ -8,6 +8,7 @@ does not fit its type becomes NULL and the rest of the row survives. Ids are
 from __future__ import annotations
 
 from pyspark.sql.types import (
+    BooleanType,
     DateType,
     DoubleType,
     IntegerType,
@@ -271,6 +272,17 @@ TABLE_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+TABLE_SCHEMAS["driver_history"] = _schema(
+    ("driver_id", LongType()),
+    ("valid_from", StringType()),
+    ("valid_to", StringType()),
+    ("is_current", BooleanType()),
+    ("name", StringType()),
+    ("number", IntegerType()),
+    ("code", StringType()),
+    ("nationality", StringType()),
+)
+
 # Tables kept by the streaming jobs.
 STREAM_SCHEMAS: dict[str, StructType] = {
     "lap_leaders": _schema(

@@ -27,30 +27,27 @@ results AS (
     SELECT * FROM res_batches
     QUALIFY file_date = max(file_date) OVER (PARTITION BY resultId, raceId)
 ),
+-- Of laps and stops, keys that different rows of one drop share are set aside.
 lap_clean AS (
     SELECT DISTINCT * FROM raw_lap_times
     WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND lap IS NOT NULL
 ),
-lap_failed AS (
-    SELECT DISTINCT file_date FROM (
-        SELECT file_date, raceId, driverId, lap FROM lap_clean GROUP BY ALL HAVING count(*) > 1
-    )
+lap_agreed AS (
+    SELECT * FROM lap_clean QUALIFY count(*) OVER (PARTITION BY file_date, raceId, driverId, lap) = 1
 ),
 lap_times AS (
-    SELECT * FROM lap_clean WHERE file_date NOT IN (SELECT file_date FROM lap_failed)
+    SELECT * FROM lap_agreed
     QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId, driverId, lap)
 ),
 pit_clean AS (
     SELECT DISTINCT * FROM raw_pit_stops
     WHERE raceId IS NOT NULL AND driverId IS NOT NULL AND stop IS NOT NULL
 ),
-pit_failed AS (
-    SELECT DISTINCT file_date FROM (
-        SELECT file_date, raceId, driverId, stop FROM pit_clean GROUP BY ALL HAVING count(*) > 1
-    )
+pit_agreed AS (
+    SELECT * FROM pit_clean QUALIFY count(*) OVER (PARTITION BY file_date, raceId, driverId, stop) = 1
 ),
 pit_stops AS (
-    SELECT * FROM pit_clean WHERE file_date NOT IN (SELECT file_date FROM pit_failed)
+    SELECT * FROM pit_agreed
     QUALIFY file_date = max(file_date) OVER (PARTITION BY raceId, driverId, stop)
 ),
 qual_clean AS (

@@ -2,9 +2,8 @@
     SELECT * FROM raw_drivers
     QUALIFY row_number() OVER (
         PARTITION BY driverId, file_date
-        ORDER BY concat_ws('|', coalesce(driverRef, ''), coalesce(CAST(number AS VARCHAR), ''),
-                           coalesce(code, ''), coalesce(name.forename, ''), coalesce(name.surname, ''),
-                           coalesce(CAST(dob AS VARCHAR), ''), coalesce(nationality, ''), coalesce(url, ''))
+        ORDER BY driverRef NULLS FIRST, number NULLS FIRST, code NULLS FIRST, name.forename NULLS FIRST,
+                 name.surname NULLS FIRST, dob NULLS FIRST, nationality NULLS FIRST, url NULLS FIRST
     ) = 1
 ),
 v AS (

@@ -1,9 +1,10 @@
 -- Brute force: a run ends at each scoring race; its start is the first race after
 -- the driver's latest non-scoring race before it.
-, dr AS (
+, days AS (SELECT raceId, min(date) AS date FROM races GROUP BY ALL),
+dr AS (
     SELECT r.driverId AS driver_id, r.raceId AS race_id, ra.date AS race_day,
            bool_or(coalesce(r.points > 0, false)) AS scored
-    FROM results r JOIN one_races ra ON r.raceId = ra.raceId
+    FROM results r LEFT JOIN days ra ON r.raceId = ra.raceId
     GROUP BY ALL
 ),
 ordered AS (

@@ -1,4 +1,4 @@
-, top AS (SELECT raceId, driverId, max(lap) AS max_lap FROM lap_times GROUP BY ALL),
+, top AS (SELECT raceId, driverId, max(lap) AS max_lap FROM lap_times WHERE lap >= 1 GROUP BY ALL),
 bounds AS (
     SELECT DISTINCT p.raceId, p.driverId, p.lap
     FROM pit_stops p JOIN top t ON t.raceId = p.raceId AND t.driverId = p.driverId

@@ -23,8 +23,7 @@ def test_matches_duckdb_statement(spark, name, scale):
     assert_same_rows(actual, expected, ordered=name in ORDERED)
 
 
-# Lap timing is thin at sf0.01 (its history drop is rejected there), so the lap
-# and stop reports are also checked where every drop loads.
+# Lap and stop reports are also checked on a longer history.
 LAP_REPORTS = [
     "fastest_laps_per_race",
     "lap_time_consistency",

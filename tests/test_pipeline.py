@@ -111,9 +111,10 @@ def test_selective_merge_stamps_updates_only(spark, feed, tmp_path):
     assert all(r.updated_date is None for r in rows if r.driver_id != 1)
 
 
-def test_drop_with_conflicting_keys_is_rejected(spark, tmp_path):
+def test_conflicting_laps_are_set_aside(spark, tmp_path):
     # Two different rows for one lap of one driver in the first drop.
     laps = [
+        (10, 1, 2, "1", "1:30.500", 90500, golden.DROPS[0]),
         (10, 1, 1, "1", "1:30.000", 90000, golden.DROPS[0]),
         (10, 1, 1, "2", "1:31.000", 91000, golden.DROPS[0]),
         (11, 1, 1, "1", "1:29.000", 89000, golden.DROPS[1]),
@@ -123,9 +124,27 @@ def test_drop_with_conflicting_keys_is_rejected(spark, tmp_path):
     feed = DropTables.in_folder(spark, folder)
     lake = Lake(spark, str(tmp_path / "lake"))
     reports = pipeline.replay(lake, feed, now=NOW, datasets=["lap_times"], mart_names=[])
+    assert [r.status for r in reports] == ["loaded", "loaded"]
+    for stored in (lake.read("lap_times"), FeedState(spark, feed).fact("lap_times")):
+        assert {(r.race_id, r.lap) for r in stored.collect()} == {(10, 2), (11, 1)}
+    aside = spark.read.parquet(f"{lake.root}/quarantine/lap_times").collect()
+    assert [(r.lap, r.reason) for r in aside] == [(1, "conflicting_key")] * 2
+
+
+def test_drop_with_conflicting_entries_is_rejected(spark, tmp_path):
+    # Two different qualifying rows under one id in the first drop.
+    entries = [
+        (1, 10, 1, 1, 5, 1, None, None, None, golden.DROPS[0]),
+        (1, 10, 2, 1, 6, 2, None, None, None, golden.DROPS[0]),
+        (2, 11, 1, 1, 5, 1, None, None, None, golden.DROPS[1]),
+    ]
+    folder = golden.write_feed(spark, str(tmp_path / "raw"), extra={"qualifying": entries})
+    feed = DropTables.in_folder(spark, folder)
+    lake = Lake(spark, str(tmp_path / "lake"))
+    reports = pipeline.replay(lake, feed, now=NOW, datasets=["qualifying"], mart_names=[])
     assert [r.status for r in reports] == ["rejected", "loaded"]
-    assert [(r.race_id, r.lap) for r in lake.read("lap_times").collect()] == [(11, 1)]
-    assert FeedState(spark, feed).failed_drops("lap_times") == [golden.DROPS[0]]
+    assert [r.qualify_id for r in lake.read("qualifying").collect()] == [2]
+    assert FeedState(spark, feed).failed_drops("qualifying") == [golden.DROPS[0]]
 
 
 def test_replace_races_drops_missing_rows(spark, tmp_path):
