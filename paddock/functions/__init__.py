@@ -6,8 +6,6 @@ from paddock.functions.columns import (
     full_name,
     lap_time_ms,
     position_score,
-    with_audit_time,
-    with_lineage,
 )
 
 __all__ = [
@@ -16,6 +14,4 @@ __all__ = [
     "full_name",
     "lap_time_ms",
     "position_score",
-    "with_audit_time",
-    "with_lineage",
 ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Race start times are read with this pattern, in UTC.
@@ -57,21 +57,6 @@ def clock(now: dt.datetime | None = None) -> dt.datetime:
     return now
 
 
-def with_audit_time(df: DataFrame, name: str, now: dt.datetime | None = None) -> DataFrame:
-    """Stamp ``name`` (ingestion_date, created_date, ...) with the batch clock."""
-    value = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    return df.withColumn(name, value)
-
-
-def with_lineage(df: DataFrame, file_date: str | Column, data_source: str | None = None) -> DataFrame:
-    """Add the drop's ``file_date`` and, when given, a constant ``data_source``."""
-    value = file_date if isinstance(file_date, Column) else F.lit(file_date)
-    cols = {"file_date": value}
-    if data_source is not None:
-        cols = {"data_source": F.lit(data_source), **cols}
-    return df.withColumns(cols)
-
-
 def lap_time_ms(text: Column | str) -> Column:
     """A lap or session time ``M:SS.mmm`` (or ``SS.mmm``) in milliseconds; NULL for
     anything else (``\\N``, empty, malformed)."""

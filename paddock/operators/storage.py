@@ -23,12 +23,12 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from paddock.operators import files
 from paddock.operators.keys import MergeKeyError, any_null
@@ -97,14 +97,21 @@ class Lake:
     """The processed and presentation layers under one root folder.
 
     ``bucket_width`` is the number of consecutive race ids per partition of the
-    race-keyed tables; size it so a bucket holds a few hundred MB at the target
-    scale.
+    race-keyed tables (default 64); size it so a bucket holds a few hundred MB at
+    the target scale. A new lake stores it; opening the lake with another width
+    raises ``ValueError``, as rows would be looked for in the wrong partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int = 64):
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.bucket_width = bucket_width
+        marker = f"{self.root}/_bucket_width"
+        stored = files.read_text(spark, marker)
+        if stored and bucket_width not in (None, int(stored)):
+            raise ValueError(f"{self.root} has {stored} race ids per partition, not {bucket_width}")
+        self.bucket_width = int(stored) if stored else bucket_width or 64
+        if not stored:
+            files.touch(spark, marker, str(self.bucket_width))
         self._journal: set[tuple[str, str, str]] | None = None
 
     # ------------------------------------------------------------------ paths
@@ -397,7 +404,3 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
         base = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
         spark.sparkContext.setCheckpointDir(base)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def string_schema(names: Sequence[str]) -> StructType:
-    return StructType([StructField(n, StringType(), True) for n in names])

@@ -3,8 +3,8 @@ tables (``raw_<dataset>.parquet``) and returns its result as a DataFrame.
 
 Jobs that only read derive the current tables with ``FeedState`` (no writes).
 Jobs that maintain tables run the incremental pipeline (``plans.pipeline``) in a
-lake folder: ``lake_root`` when given, else a new folder under the session's
-checkpoint directory.
+lake: ``lake_root`` when given, a folder or an open ``Lake`` (which sets how many
+races share a partition), else a new folder under the session's checkpoint directory.
 """
 
 from __future__ import annotations
@@ -29,8 +29,8 @@ def feed(spark: SparkSession, raw_dir: str) -> FeedState:
     return FeedState(spark, source(spark, raw_dir))
 
 
-def _lake(spark: SparkSession, name: str, lake_root: str | None) -> Lake:
-    return Lake(spark, lake_root or scratch_folder(spark, name))
+def _lake(spark: SparkSession, name: str, lake_root: str | Lake | None) -> Lake:
+    return lake_root if isinstance(lake_root, Lake) else Lake(spark, lake_root or scratch_folder(spark, name))
 
 
 # --------------------------------------------------------------------- ingest
@@ -106,13 +106,24 @@ def ingest_batch(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
     )
 
 
-def full_reload(spark, raw_dir, lake_root=None) -> DataFrame:
-    """Rebuild both layers from empty by replaying every drop; rows per table."""
+def full_reload(spark, raw_dir, lake_root=None, bucket_width=None) -> DataFrame:
+    """Rebuild both layers from empty by replaying every drop; rows per table.
+
+    ``lake_root`` is a folder; ``bucket_width`` is how many races share a partition."""
     root = lake_root or scratch_folder(spark, "full_reload")
-    _, counts = pipeline.full_reload(spark, source(spark, raw_dir), root)
+    _, counts = pipeline.full_reload(spark, source(spark, raw_dir), root, bucket_width=bucket_width)
     return counts
 
 
+def withdraw_drop(spark, raw_dir, file_date=None, lake_root=None) -> DataFrame:
+    """Withdraw one drop (default: the second newest) from every stored table; what changed."""
+    src = source(spark, raw_dir)
+    root = lake_root or scratch_folder(spark, "withdraw_drop")
+    before, _ = pipeline.full_reload(spark, src, root)
+    _, changes = pipeline.withdraw_drop(before, src, file_date or src.drops()[-2:][0], root)
+    return changes
+
+
 # ---------------------------------------------------------------------- marts
 def race_results(spark, raw_dir) -> DataFrame:
     """Every current result widened with its race, circuit, driver and team."""
@@ -191,6 +202,25 @@ def refresh_calculated_results(spark, raw_dir, lake_root=None) -> DataFrame:
     )
 
 
+def standings_drift(spark, raw_dir, lake_root=None) -> DataFrame:
+    """Where standings kept drop by drop disagree with those of the current tables."""
+    lake = _lake(spark, "standings_drift", lake_root)
+    pipeline.replay(
+        lake,
+        source(spark, raw_dir),
+        datasets=("circuits", "races", "constructors", "drivers", "results"),
+        mart_names=["race_results", "driver_standings", "constructors_standings"],
+    )
+    state = feed(spark, raw_dir)
+    drivers = {"race_year": "race_year", "name": "driver_name", "nationality": "driver_nationality"}
+    teams = {"race_year": "race_year", "name": "team", "nationality": None}
+    return quality.standings_drift(
+        "drivers", lake.read("driver_standings"), state.driver_standings(), drivers
+    ).unionByName(
+        quality.standings_drift("constructors", lake.read("constructors_standings"), state.constructor_standings(), teams)
+    )
+
+
 def affected_seasons(spark, raw_dir, file_date=None) -> DataFrame:
     """All stored race_results rows of the seasons one drop touched (default: newest)."""
     state = feed(spark, raw_dir)

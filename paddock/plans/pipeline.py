@@ -29,7 +29,7 @@ from paddock.operators.storage import LAYOUTS, Lake, WriteStats
 from paddock.plans import marts
 from paddock.plans.ingest import CONFLICTS_SET_ASIDE, DATA_SOURCE, RAW_KEYS, Batch, clean, conflicting
 from paddock.plans.quality import results_quarantine
-from paddock.sources.readers import RawSource
+from paddock.sources.readers import RawSource, WithoutDrop
 from paddock.sources.schemas import DATASETS, DIMENSIONS, PRESENTATION_TABLES, TABLE_SCHEMAS
 
 MARTS = ("race_results", "driver_standings", "constructors_standings", "calculated_race_results")
@@ -279,13 +279,14 @@ def full_reload(
     lake_root: str,
     now: dt.datetime | None = None,
     on_step: Step | None = None,
+    bucket_width: int | None = None,
 ) -> tuple[Lake, DataFrame]:
     """Build both layers from empty by replaying every drop.
 
     Each call builds in a new folder under ``lake_root``, so an earlier build there
     neither shortens the replay nor is lost; the returned lake names the new one.
     """
-    lake = Lake(spark, f"{lake_root.rstrip('/')}/reload-{uuid.uuid4().hex[:12]}")
+    lake = Lake(spark, f"{lake_root.rstrip('/')}/reload-{uuid.uuid4().hex[:12]}", bucket_width)
     replay(lake, source, now=now, on_step=on_step)
     return lake, table_counts(lake)
 
@@ -347,3 +348,46 @@ def drop_and_append(
             spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
         cleaned.write.insertInto(table)
     return table
+
+
+AUDIT_COLUMNS = ("ingestion_date", "created_date", "updated_date")
+
+
+def table_changes(before: Lake, after: Lake, tables: Sequence[str] = ALL_TABLES) -> DataFrame:
+    """Per table: rows before and after, rows removed and rows returned, audit columns aside.
+
+    Rows are compared whole, and repeats are counted.
+    """
+    frames = []
+    for name in tables:
+        cols = [c for c in TABLE_SCHEMAS[name].fieldNames() if c not in AUDIT_COLUMNS]
+        sides = [
+            lake.read(name).select(*cols, F.lit(own).alias("_before"), F.lit(1 - own).alias("_after"))
+            for lake, own in ((before, 1), (after, 0))
+        ]
+        rows = sides[0].unionByName(sides[1]).groupBy(*cols).agg(F.sum("_before").alias("b"), F.sum("_after").alias("a"))
+        total = lambda value: F.coalesce(F.sum(value), F.lit(0))
+        frames.append(
+            rows.agg(
+                total("b").alias("rows_before"),
+                total("a").alias("rows_after"),
+                total(F.greatest(F.col("b") - F.col("a"), F.lit(0))).alias("removed"),
+                total(F.greatest(F.col("a") - F.col("b"), F.lit(0))).alias("returned"),
+            ).select(F.lit(name).alias("table_name"), "*")
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def withdraw_drop(before: Lake, source: RawSource, file_date: str, lake_root: str) -> tuple[Lake, DataFrame]:
+    """Tables as if the drop of ``file_date`` had never arrived, and what changed.
+
+    Later drops build on what earlier ones left, so all others are replayed into a new folder
+    under ``lake_root``; the returned lake names it, and ``before`` stays as it is.
+    """
+    after, _ = full_reload(
+        before.spark, WithoutDrop(source, file_date), lake_root, bucket_width=before.bucket_width
+    )
+    return after, table_changes(before, after)

@@ -225,3 +225,75 @@ def snapshot_changes(source: RawSource) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def standings_drift(standings: str, stored: DataFrame, current: DataFrame, keys: dict[str, str | None]) -> DataFrame:
+    """Where stored standings disagree with current ones: 'stale', 'missing' or 'changed' rows.
+
+    ``keys`` names the columns that match rows: race_year, name and nationality (None where the
+    standings have no nationality). Deleting the stale rows and writing the current values of
+    the others brings the stored table up to date.
+    """
+    values = ("total_points", "wins", "rank")
+
+    def side(df: DataFrame, name: str) -> DataFrame:
+        found = [(F.col(c) if c else F.lit(None).cast("string")).alias(f"{name}_{k}") for k, c in keys.items()]
+        return df.select(*found, F.struct(*values).alias(name))
+
+    same = [F.col(f"stored_{k}").eqNullSafe(F.col(f"current_{k}")) for k in keys]
+    both = side(stored, "stored").join(side(current, "current"), same, "full_outer")
+    points = [F.col(f"{s}.total_points") for s in ("stored", "current")]
+    equal = F.coalesce(F.abs(points[0] - points[1]) <= 1e-6, points[0].isNull() & points[1].isNull())
+    for value in values[1:]:
+        equal &= F.col(f"stored.{value}").eqNullSafe(F.col(f"current.{value}"))
+    problem = (
+        F.when(F.col("current").isNull(), "stale").when(F.col("stored").isNull(), "missing").when(~equal, "changed")
+    )
+    is_stored = F.col("stored").isNotNull()
+    return both.withColumn("problem", problem).where("problem IS NOT NULL").select(
+        F.lit(standings).alias("standings"),
+        *(F.when(is_stored, F.col(f"stored_{k}")).otherwise(F.col(f"current_{k}")).alias(k) for k in keys),
+        "problem",
+        *(F.col(f"{s}.{v}").alias(f"{s}_{v.removeprefix('total_')}") for v in values for s in ("stored", "current")),
+    )
+
+
+def column_fill(name: str, table: DataFrame) -> DataFrame:
+    """What each column of a table received: table_name, column_name, data_type, row_count, filled."""
+    counts = table.agg(F.count(F.lit(1)).alias("_rows"), *(F.count(c).alias(c) for c in table.columns))
+    rows = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(kind).alias("data_type"), F.col("_rows").alias("row_count"), F.col(c).alias("filled"))
+        for c, kind in table.dtypes
+    ]
+    return counts.select(F.inline(F.array(*rows))).select(F.lit(name).alias("table_name"), "*")
+
+
+def race_feed_coverage(read: Callable[[str], DataFrame]) -> DataFrame:
+    """What has arrived for each race: distinct results, laps, stops and qualifying entries.
+
+    ``read(dataset)`` returns raw rows with their ``file_date``, for instance an external table
+    over delivered files. Rows that were repeated or sent again count once; those with a NULL
+    part don't count. The first and last drop are those of the race's rows outside races.
+    """
+    parts = {
+        "results": ("results", ["driverId"]),
+        "laps": ("lap_times", ["driverId", "lap"]),
+        "pit_stops": ("pit_stops", ["driverId", "stop"]),
+        "qualifying": ("qualifying", ["driverId"]),
+    }
+    frames = [read("races").select(F.col("raceId").alias("race_id")).distinct()]
+    for name, (dataset, cols) in parts.items():
+        entries = read(dataset).groupBy("raceId", *cols).agg(F.min("file_date").alias("first"), F.max("file_date").alias("last"))
+        frames.append(
+            entries.groupBy(F.col("raceId").alias("race_id")).agg(
+                F.count_if(~any_null(cols)).alias(name), F.min("first").alias("first"), F.max("last").alias("last")
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.where("race_id IS NOT NULL").groupBy("race_id").agg(
+        *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in parts),
+        F.min("first").alias("first_drop"),
+        F.max("last").alias("last_drop"),
+    )

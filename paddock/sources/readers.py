@@ -28,6 +28,10 @@ from paddock.sources.schemas import RAW_SCHEMAS, with_file_date
 _FACTS: dict[tuple, object] = {}
 
 
+# Quoted text keeps line breaks, quotes and backslashes, and empty text differs from NULL.
+CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": ""}
+
+
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True
 ) -> DataFrame:
@@ -37,7 +41,7 @@ def read_csv(
     ``_c0, _c1, ...`` when there is none. Short rows are padded with NULL and
     a value that does not fit its declared type becomes NULL.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -177,6 +181,22 @@ class DropTables(RawSource):
         return sorted({d for dates in index.values() for d in dates})
 
 
+class WithoutDrop(RawSource):
+    """Another source as if the drop of one date had never arrived."""
+
+    def __init__(self, source: RawSource, file_date: str):
+        self.spark = source.spark
+        self.source = source
+        self.file_date = file_date
+
+    def read(self, dataset: str, file_date: str | None = None) -> DataFrame:
+        rows = self.source.read(dataset, file_date)
+        return rows.where(~F.col("file_date").eqNullSafe(F.lit(self.file_date)))
+
+    def drops(self, dataset: str | None = None) -> list[str]:
+        return [d for d in self.source.drops(dataset) if d != self.file_date]
+
+
 class DatedFolders(RawSource):
     """Raw drops as delivered: ``<raw_root>/<file_date>/<file>`` per dataset."""
 

@@ -206,3 +206,32 @@ def test_duplicate_keys_fail_before_writing(spark, feed, tmp_path):
     with pytest.raises(MergeKeyError):
         lake.upsert("results", batch.unionByName(batch), "2099-01-01")
     assert lake.read("results").count() == 8
+
+
+def test_bucket_width_changes_files_but_not_tables(spark, feed, tmp_path):
+    lakes = [Lake(spark, str(tmp_path / f"lake{width}"), width) for width in (1, 64)]
+    for lake in lakes:
+        pipeline.replay(lake, feed, now=NOW, mart_names=[])
+    narrow, wide = (lake.read("results") for lake in lakes)
+    assert narrow.exceptAll(wide).count() == 0 and wide.exceptAll(narrow).count() == 0
+    assert Lake(spark, lakes[0].root).bucket_width == 1
+    with pytest.raises(ValueError):
+        Lake(spark, lakes[0].root, 64)
+
+
+def test_untouched_buckets_keep_their_files(spark, feed, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
+    files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "lake/processed/results/race_bucket=10").iterdir()}
+    pipeline.replay(lake, feed, drops=golden.DROPS[:1], now=NOW, datasets=["results"], mart_names=[])
+    before = files()
+    pipeline.replay(lake, feed, now=NOW, datasets=["results"], mart_names=[])
+    assert before and files() == before and lake.read("results").where("race_id = 11").count() == 4
+
+
+def test_withdrawn_drop_leaves_no_trace(spark, feed, tmp_path):
+    before, _ = pipeline.full_reload(spark, feed, str(tmp_path / "lake"), now=NOW)
+    after, changes = pipeline.withdraw_drop(before, feed, golden.DROPS[1], str(tmp_path / "lake"))
+    found = {r.table_name: (r.rows_before, r.rows_after, r.removed, r.returned) for r in changes.collect()}
+    assert found["results"] == (8, 4, 4, 0)
+    assert found["driver_standings"] == (4, 4, 2, 2)  # two drivers scored in the second drop
+    assert after.read("results").where("race_id = 11").count() == 0
