@@ -5,25 +5,28 @@ varies, as it uses the longest context that was seen often enough, smoothed with
 ones (Witten-Bell). Other URLs are blocked where the model of blocked ones explains them better,
 by more per character than a threshold. The threshold is set on URLs held back from training, so
 that few allowed ones would be blocked.
+
+The models keep every string. Their counts stay in shared tables, which are joined with the strings
+of the URLs to be judged.
 """
 
 from __future__ import annotations
 
 import functools
 import math
-from collections import Counter, defaultdict
-from collections.abc import Callable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.llm.tables import documents, stored
 
 #: Characters of context at most.
 ORDER = 5
-#: Strings that the two models keep at most, the most frequent ones; about 20 MB.
-MODEL_SIZE = 150_000
+#: URLs scored together, on average.
+PER_BLOCK = 2000
 #: One URL in so many is held back from training.
 HELD_BACK = 5
 
@@ -53,16 +56,19 @@ def fitting_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
 
 
 def count_strings(judged: DataFrame) -> DataFrame:
-    """How often each string of up to ORDER + 1 characters occurs in allowed and blocked URLs."""
+    """How often each string of up to ORDER + 1 characters occurs in allowed and blocked URLs.
+
+    Strings of URLs whose `blocked` is null are listed too, but not counted.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: tuple[Counter, Counter] = (Counter(), Counter())
+        found: dict[bool | None, Counter] = {False: Counter(), True: Counter(), None: Counter()}
 
         def ready() -> Iterator[pa.RecordBatch]:
-            for blocked, counts in enumerate(found):
+            for blocked, counts in found.items():
                 if counts:
                     texts, n = list(counts), list(counts.values())
-                    columns = [pa.array([bool(blocked)] * len(n)), pa.array(texts), pa.array(n, pa.int64())]
+                    columns = [pa.array([blocked] * len(n), pa.bool_()), pa.array(texts), pa.array(n, pa.int64())]
                     yield pa.RecordBatch.from_arrays(columns, ["blocked", "string", "n"])
                     counts.clear()
 
@@ -81,33 +87,55 @@ def count_strings(judged: DataFrame) -> DataFrame:
     return strings.groupBy("string").agg(n(False).alias("allowed"), n(True).alias("blocked"))
 
 
-def blocked_lead(counts: list[tuple[str, int, int]]) -> Callable[[str], float]:
-    """How much better the blocked model explains a text than the allowed one, in nats per character."""
-    followers: list[dict[str, dict[str, int]]] = [defaultdict(dict), defaultdict(dict)]
-    for string, *both in counts:
-        for model, n in zip(followers, both):
-            if n:
-                model[string[:-1]][string[-1]] = n
-    totals = [{context: (sum(f.values()), len(f)) for context, f in model.items()} for model in followers]
+def blocked_lead(counts: DataFrame) -> DataFrame:
+    """How much better the blocked model explains the last character of each string: string, lead in nats.
 
-    def chance(side: int, context: str, char: str) -> float:
-        p = 1 / 256
-        for start in range(len(context), -1, -1):
-            seen = totals[side].get(context[start:])
-            if seen is None:
-                break
-            p = (followers[side][context[start:]].get(char, 0) + seen[1] * p) / (seen[0] + seen[1])
-        return p
+    Strings are settled by length, as each one's chance is smoothed with that of the string without
+    its first character. So a join meets at most one row per character of the alphabet and key.
+    """
+    context = Window.partitionBy(F.expr("left(string, char_length(string) - 1)"))
+    terms = [F.col("string"), F.char_length("string").alias("size")]
+    for side in ("allowed", "blocked"):
+        kinds = F.sum((F.col(side) > 0).cast("long")).over(context)
+        seen = F.sum(side).over(context) + kinds
+        terms.append(F.coalesce(F.try_divide(F.col(side), seen), F.lit(0.0)).alias(f"{side}_own"))
+        terms.append(F.coalesce(F.try_divide(kinds, seen), F.lit(1.0)).alias(f"{side}_rest"))
+    table = stored(counts.select(*terms))
+
+    chance = lambda side, shorter: (F.col(f"{side}_own") + F.col(f"{side}_rest") * shorter).alias(side)
+    levels = [stored(table.where("size = 1").select("string", *(chance(s, F.lit(1 / 256)) for s in ("allowed", "blocked"))))]
+    for size in range(2, ORDER + 2):
+        shorter = levels[-1].select(F.col("string").alias("end"), F.col("allowed").alias("a"), F.col("blocked").alias("b"))
+        longer = table.where(F.col("size") == size).withColumn("end", F.substring("string", 2, size)).join(shorter, "end")
+        levels.append(stored(longer.select("string", chance("allowed", F.col("a")), chance("blocked", F.col("b")))))
+    return functools.reduce(DataFrame.union, levels[1:]).select("string", F.log(F.col("blocked") / F.col("allowed")).alias("lead"))
+
+
+def endings(text: str) -> list[str]:
+    """Each character of a text, and its end, with up to ORDER characters before it."""
+    text = "\n" + text + "\n"
+    return [text[max(0, i - ORDER) : i + 1] for i in range(1, len(text))]
+
+
+def add_scores(texts: DataFrame, leads: DataFrame) -> DataFrame:
+    """`texts` with the mean lead per character as score, instead of block and text.
+
+    Each block asks once for each of its strings, so strings that most URLs share stay few rows.
+    """
 
-    @functools.lru_cache(200_000)
-    def lead(context: str, char: str) -> float:
-        return math.log(chance(1, context, char) / chance(0, context, char))
+    def ask(block: pa.Table) -> pa.Table:
+        strings = list({s for text in block["text"].to_pylist() for s in endings(text)})
+        return pa.table({"block": pa.array([block["block"][0].as_py()] * len(strings), pa.int64()), "string": pa.array(strings, pa.string())})
 
-    def score(text: str) -> float:
-        text = "\n" + text + "\n"
-        return sum(lead(text[max(0, i - ORDER) : i], text[i]) for i in range(1, len(text))) / (len(text) - 1)
+    def score(block: pa.Table, answers: pa.Table) -> pa.Table:
+        lead = dict(zip(answers["string"].to_pylist(), answers["lead"].to_pylist()))
+        found = [[lead[s] for s in endings(text)] for text in block["text"].to_pylist()]
+        scores = pa.array([sum(x) / len(x) for x in found], pa.float64())
+        return block.drop_columns(["block", "text"]).append_column("score", scores)
 
-    return score
+    answers = texts.select("block", "text").groupBy("block").applyInArrow(ask, "block long, string string").join(leads, "string")
+    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema if f.name not in ("block", "text")]
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, ", ".join([*fields, "score double"]))
 
 
 def judge(pages: DataFrame, rules: list[Rule], lost: float = 0.01) -> DataFrame:
@@ -119,31 +147,28 @@ def judge(pages: DataFrame, rules: list[Rule], lost: float = 0.01) -> DataFrame:
     blocked URLs to learn from, all URLs without a rule are allowed.
     """
     host, path = host_and_path(F.col("url").cast("string"))
-    table = pages.select("page_id", host.alias("host"), path.alias("path"))
+    table = pages.select("page_id", host.alias("host"), path.alias("path"), F.monotonically_increasing_id().alias("row"))
     table = stored(table.withColumn("found", fitting_rule(F.col("host"), F.col("path"), rules)))
-    text = F.concat("host", "path")
-
-    known = table.where("found IS NOT NULL").select((F.col("found.verdict") == "block").alias("blocked"), text.alias("text"))
-    known = known.distinct().withColumn("held", F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0)
-    frequent = count_strings(known.where("NOT held")).orderBy(F.desc(F.col("allowed") + F.col("blocked")), "string")
-    counts = [tuple(row) for row in frequent.limit(MODEL_SIZE).collect()]
-    trained = any(c[1] for c in counts) and any(c[2] for c in counts)
-
-    def add_scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        score = blocked_lead(counts) if trained else lambda _: -math.inf
-        for batch in batches:
-            scores = pa.array(map(score, batch.column(batch.num_columns - 1).to_pylist()), pa.float64())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], scores], [*batch.schema.names[:-1], "score"])
-
-    held = known.where("held AND NOT blocked").select("text").mapInArrow(add_scores, "score double")
-    limit = held.agg(F.percentile_approx("score", 1 - lost, 100_000)).first()[0]
-    limit = max(limit or 0.0, 0.0)
+    text = F.concat("host", "path").alias("text")
+
+    known = table.where("found IS NOT NULL").select((F.col("found.verdict") == "block").alias("blocked"), text)
+    known = stored(known.distinct().withColumn("held", F.pmod(F.xxhash64("text"), F.lit(HELD_BACK)) == 0))
+    rest = table.where("found IS NULL").select("page_id", "host", "path", "row", text)
+    limit = 0.0
+    if known.where("NOT held").select("blocked").distinct().count() == 2:
+        blocks = table.count() // PER_BLOCK + 1
+        block = lambda key: F.pmod(F.xxhash64(key), F.lit(blocks)).alias("block")
+        held = known.where("held AND NOT blocked").select(block("text"), "text")
+        asked = held.select("text").union(rest.select("text")).select(F.lit(None).cast("boolean").alias("blocked"), "text")
+        leads = stored(blocked_lead(count_strings(known.where("NOT held").select("blocked", "text").union(asked))))
+        most = add_scores(held, leads).agg(F.percentile_approx("score", 1 - lost, 100_000)).first()[0]
+        limit = max(most or 0.0, 0.0)
+        rest = add_scores(rest.select("page_id", "host", "path", block("row"), "text"), leads)
+    else:
+        rest = rest.withColumn("score", F.lit(-math.inf))
     ruled = table.where("found IS NOT NULL").select(
         "page_id", "host", "path", "found.rule", "found.verdict", F.lit(None).cast("double").alias("score")
     )
-    page_id = table.schema["page_id"].dataType.simpleString()
-    rest = table.where("found IS NULL").select("page_id", "host", "path", text)
-    rest = rest.mapInArrow(add_scores, f"page_id {page_id}, host string, path string, score double")
     verdict = F.when(F.col("score") > limit, "block").otherwise("allow")
     rest = rest.select("page_id", "host", "path", F.lit(None).cast("string").alias("rule"), verdict.alias("verdict"), "score")
     return ruled.unionByName(rest)

@@ -1,5 +1,9 @@
 """URL filter, archive conversion and vector search on made-up rows."""
 
+import math
+import random
+from collections import Counter, defaultdict
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -25,6 +29,42 @@ def test_longest_rule_wins_and_models_judge_the_rest(spark):
     assert urls.judge(pages.limit(0), rules).count() == 0
 
 
+def test_url_models_keep_rare_strings(spark):
+    """Scores equal those of models in plain dictionaries, also where allowed URLs fill most of them."""
+    rng = random.Random(4)
+    word = lambda letters, n: "".join(rng.choices(letters, k=n))
+    allowed = [f"{word('abcdefghijklmnopqrstuvwxyz0123456789', 60)}.org" for _ in range(3000)]
+    blocked = [f"bad.com/{word('XYZ', 5)}" for _ in range(60)]
+    asked = ["new.net/XYZZY", "new.net/abc", "\u00fcber.net/XY"]
+    pages = spark.createDataFrame(list(enumerate("http://" + u for u in allowed + blocked + asked)), "page_id long, url string")
+    found = urls.judge(pages, [("allow", "org", ""), ("block", "bad.com", "/")]).where("rule IS NULL").collect()
+
+    held = {r.text for r in pages.select(F.substring("url", 8, 999).alias("text")).where(f"pmod(xxhash64(text), {urls.HELD_BACK}) = 0").collect()}
+    models = []
+    for texts in (allowed, blocked):
+        followers = defaultdict(Counter)
+        for text in set(texts) - held:
+            text = f"\n{text}\n"
+            for i, char in enumerate(text):
+                for size in range(min(i, urls.ORDER) + 1):
+                    followers[text[i - size : i]][char] += 1
+        models.append(followers)
+
+    def chance(model, context, char):
+        p = 1 / 256
+        for start in range(len(context), -1, -1):
+            if seen := model.get(context[start:]):
+                p = (seen[char] + len(seen) * p) / (seen.total() + len(seen))
+        return p
+
+    for row in found:
+        text = f"\n{row.host}{row.path}\n"
+        steps = [(text[max(0, i - urls.ORDER) : i], text[i]) for i in range(1, len(text))]
+        score = sum(math.log(chance(models[1], *s) / chance(models[0], *s)) for s in steps) / len(steps)
+        assert abs(row.score - score) < 1e-9
+    assert len(found) == len(asked)
+
+
 def test_archives_of_both_versions_come_back(spark):
     bodies = [b"first", b"\xff\x00 bytes\r\n\r\nWARC/1.1\r\n", b"first", b""]
 
