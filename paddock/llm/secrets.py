@@ -1,7 +1,7 @@
 """Secrets in text: known credential formats, and strings that look drawn at random.
 
-Formats are regular expressions. Beyond them, long runs of letters and digits are read in the
-encoding that their characters suggest, and tested for randomness in three ways: a chi-squared
+Formats are regular expressions. Beyond them, all long runs of letters and digits, with and without
+the separators that an encoding may use, are read in the encoding that their characters suggest, and tested for randomness in three ways: a chi-squared
 test of the alphabet's uniformity, a runs test, and a test of serial correlation. Text, names
 and counters fail; keys pass. The tests of all candidates are judged together: within each
 encoding and length class, the Benjamini-Hochberg rule dismisses candidates as not random while
@@ -24,8 +24,13 @@ ASSIGNED_VALUE = 12
 KINDS = ("assign", "access", "hex", "random")
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-#: A run of 20 or more characters with a digit and a letter among the first 20.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]{0,19}[0-9])(?=[0-9+/_-]{0,19}[A-Za-z])[A-Za-z0-9+/_-]{20,}"
+#: Runs of 20 or more characters that are tested, and what they must hold. Each fits one alphabet, and
+#: a key behind a path is tested apart from it, too. Runs without separators count once, as the first.
+RUNS = {
+    "plain": (r"[A-Za-z0-9]{20,}", ""),
+    "base64": (r"[A-Za-z0-9+/]{20,}", "[+/]"),
+    "base64url": (r"[A-Za-z0-9_-]{20,}", "[_-]"),
+}
 
 #: The alphabets that a candidate may be written in; the first that holds all of it is taken.
 ALPHABETS = {
@@ -45,7 +50,15 @@ def matches_of(text: Column, kind: str) -> Column:
 
     Null where there are none, so most texts are scanned once.
     """
-    pattern = {"assign": ASSIGNED, "access": ACCESS, "hex": HEX, "random": CANDIDATE}[kind]
+    run, needed = RUNS.get(kind, (None, None))
+    pattern = run or {"assign": ASSIGNED, "access": ACCESS, "hex": HEX}[kind]
+    number = KINDS.index("random") + list(RUNS).index(kind) if run else KINDS.index(kind)
+
+    def holds(part: Column) -> Column:
+        if kind == "assign":
+            return F.char_length(part["value"]) >= ASSIGNED_VALUE
+        return F.rlike(part["match"], F.lit(needed)) if needed else F.lit(True)
+
     regex = F.lit(pattern)
     found = F.regexp_extract_all(text, regex, F.lit(0))
     value = F.regexp_extract_all(text, regex, F.lit(2)) if kind == "assign" else found
@@ -53,12 +66,12 @@ def matches_of(text: Column, kind: str) -> Column:
     rows = F.transform(
         F.slice(parts, 1, F.size(found)),
         lambda p, i: F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"),
+            F.lit(number).alias("kind"),
             i.alias("nth"),
             F.char_length(p["gap"]).cast("long").alias("gap"),
             F.char_length(p["match"]).cast("long").alias("length"),
-            ((F.char_length(p["value"]) >= ASSIGNED_VALUE) if kind == "assign" else F.lit(True)).alias("holds"),
-            (p["match"] if kind == "random" else F.lit(None).cast("string")).alias("match"),
+            holds(p).alias("holds"),
+            (p["match"] if run else F.lit(None).cast("string")).alias("match"),
         ),
     )
     likely = F.rlike(text, regex)
@@ -101,7 +114,7 @@ def randomness(token: Column, encoding: Column) -> Column:
         runs = F.abs(turns - expected) / spread
 
         mean = total(x) / n
-        off = F.transform(x, lambda v: v - mean)
+        off = F.transform(F.array(mean), lambda m: F.transform(x, lambda v: v - m))[0]  # the mean is taken once
         lagged = total(F.zip_with(F.slice(off, 2, F.size(x)), off, lambda a, b: F.coalesce(a * b, F.lit(0.0))))
         own = F.greatest(total(F.transform(off, lambda v: v * v)), F.lit(1e-9))
         serial = F.abs(lagged / own + 1 / n) * F.sqrt(n)
@@ -140,12 +153,13 @@ def find_spans(docs: DataFrame, rate: float = 0.01) -> DataFrame:
 
     `spans` is an array of (kind number in KINDS, start, end), sorted by start, then kind; starts
     count code points from 0, ends are exclusive. Patterns match leftmost and without overlap
-    within a kind. A random string counts only where no pattern's span overlaps it. Null and
+    within a kind. A random string counts only where no pattern's span overlaps it, and random strings
+    that overlap each other count as one. Null and
     empty texts, and texts without secrets, have an empty array; repeated rows each get theirs.
     `rate` is the share of truly random strings that the tests may dismiss among the dismissed.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = [F.coalesce(matches_of(text, kind), F.array()) for kind in KINDS]
+    found = [F.coalesce(matches_of(text, kind), F.array()) for kind in (*KINDS[:-1], *RUNS)]
     kept = F.struct(*(c for c in docs.columns if c.lower() != "text"))
     table = stored(docs.select(F.monotonically_increasing_id().alias("id"), kept.alias("row"), F.concat(*found).alias("found")))
 
@@ -172,6 +186,12 @@ def find_spans(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     limits = dismissed(parts.where("encoding IS NOT NULL"), rate)
     spans = parts.join(F.broadcast(limits), ["encoding", "class"], "left")
     spans = spans.where("encoding IS NULL OR from_step IS NULL OR step < from_step")
+    spans = spans.withColumn("kind", F.least("kind", F.lit(KINDS.index("random"))))
+    in_order = Window.partitionBy("id", "kind").orderBy("start", "end")
+    before = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("apart", (F.coalesce(before, F.lit(0)) <= F.col("start")).cast("int"))
+    spans = spans.withColumn("nth", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    spans = spans.groupBy("id", "kind", "nth").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "kind", "end")).alias("spans"))
     spans = spans.select(
         "id",
