@@ -120,14 +120,17 @@ def strictest_cutoff(beyond: np.ndarray, n: int, limit: float, error: float) ->
     return best
 
 
-def fit_cutoffs(
-    table: DataFrame, labels: DataFrame, max_loss: float = 0.01, error: float = 0.05, least: int = 2000
-) -> DataFrame:
+def texts_needed(strata: int, max_loss: float, error: float) -> int:
+    """The fewest good texts that can prove a cutoff, where the error is shared by so many strata."""
+    return math.ceil(math.log(error / (len(MEASURES) * strata)) / math.log1p(-max_loss / len(MEASURES)))
+
+
+def fit_cutoffs(table: DataFrame, labels: DataFrame, max_loss: float = 0.01, error: float = 0.05) -> DataFrame:
     """Cutoffs per language: lang, and one column per measure, null where none is proven.
 
     `labels` has doc_id and quality, 1 for good. At most `max_loss` of the good texts of a
     language are rejected, all measures together, with confidence 1 - `error` for all languages.
-    Languages with fewer than `least` good labelled texts share the cutoffs of the null row,
+    Languages with too few good labelled texts to prove any cutoff share those of the null row,
     which are fitted on all of these together.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("label_id")).distinct()
@@ -136,8 +139,12 @@ def fit_cutoffs(
     held = held.join(good, "label_id").select("lang", F.posexplode(F.array(*MEASURES)).alias("measure", "step"))
     counts = held.groupBy("lang", "measure", "step").count()
     sizes = held.where("measure = 0").groupBy("lang").agg(F.count("*").alias("n"))
-    large = sizes.where((F.col("n") >= least) & F.col("lang").isNotNull()).select("lang", F.lit(True).alias("large"))
-    counts = counts.join(large, "lang", "left").groupBy(F.when(F.col("large"), F.col("lang")).alias("lang"), "measure", "step")
+    enough = sizes.where((F.col("n") >= texts_needed(2, max_loss, error)) & F.col("lang").isNotNull())
+    ordered = enough.orderBy(F.desc("n"), "lang").collect()  # bounded: large languages
+    # Each language with its own cutoffs is one more stratum, so all of them need more texts.
+    own = max((i for i, row in enumerate(ordered, 1) if row.n >= texts_needed(i + 1, max_loss, error)), default=0)
+    large = F.col("lang").isin([row.lang for row in ordered[:own]])
+    counts = counts.groupBy(F.when(large, F.col("lang")).alias("lang"), "measure", "step")
     found: dict[str | None, np.ndarray] = {None: np.zeros((len(MEASURES), STEPS + 2), np.int64)}
     for lang, measure, step, n in counts.agg(F.sum("count")).collect():  # bounded: large languages, measures, steps
         found.setdefault(lang, np.zeros((len(MEASURES), STEPS + 2), np.int64))[measure, min(step, STEPS + 1)] += n
