@@ -25,13 +25,13 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import documents, stored
+from paddock.llm.tables import documents, release_memory, stored
 
 WORDS = 1 << 16
 #: Pairs that are sent to every task instead of being joined in shards.
 FREQUENT = 1 << 16
 #: Documents per shard, on average.
-PER_SHARD = 20_000
+PER_SHARD = 10_000
 #: An odd factor that spreads pairs evenly over 32 bits, and its inverse.
 SPREAD = 0x9E3779B1
 GATHER = pow(SPREAD, -1, 1 << 32)
@@ -41,6 +41,8 @@ BLOCK_BYTES = 4_000_000
 TRUST_BITS = 1 << 25
 #: One trusted document in so many is held back from training, to set the thresholds.
 HELD_BACK = 5
+#: Documents of all languages that count towards a language's mean surprise.
+MEAN_WEIGHT = 5
 #: Words of average text added to each document, so that short ones aren't judged by a few words.
 PRIOR_WORDS = 30
 
@@ -133,6 +135,7 @@ def pair_counts(docs: DataFrame, trusted: DataFrame, shards: int) -> DataFrame:
             batch = batch.take(pa.array(maybe))
             codes = pa.array([word_codes(text.as_py()).tobytes() for text in batch.column(3)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(2), codes], ["doc_id", "codes"])
+        release_memory()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -158,6 +161,7 @@ def pair_counts(docs: DataFrame, trusted: DataFrame, shards: int) -> DataFrame:
                 if sum(map(len, held)) > BLOCK_BYTES // 2:
                     yield ready()
         yield ready()
+        release_memory()
 
     def merge(table: pa.Table) -> pa.Table:
         parts = [unpacked(d.as_py(), n.as_py(), np.uint32) for n, d in zip(table["n"], table["data"])]
@@ -233,18 +237,40 @@ def word_totals(counts: DataFrame) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return out, np.array([0.0, *(min(max(d, 0.1), k - 0.1) for k, d in enumerate(found[1:], 1))])
 
 
+def count_level(counts: np.ndarray) -> np.ndarray:
+    """Eight levels for each doubling of a count."""
+    return (8 * np.log2(counts)).astype(np.int64)
+
+
 def frequent_pairs(counts: DataFrame) -> list[tuple[int, int]]:
-    """The FREQUENT most frequent pairs and their counts, sorted by pair."""
+    """The most frequent pairs and their counts, at most FREQUENT, sorted by pair.
+
+    Pairs are first counted by level, so that only those to be returned leave their tasks.
+    """
+
+    def by_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(8 * 32 + 1, np.int64)
+        for batch in batches:
+            for n, data in zip(batch.column(0), batch.column(1)):
+                pairs += np.bincount(count_level(unpacked(data.as_py(), n.as_py(), np.uint32)[1]), minlength=len(pairs))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pairs))), pa.array(pairs)], ["level", "pairs"])
+
+    levels = counts.select("n", "data").mapInArrow(by_level, "level long, pairs long").groupBy("level").agg(F.sum("pairs"))
+    least, total = 8 * 32 + 1, 0
+    for level, pairs in sorted(levels.collect(), reverse=True):
+        total += pairs
+        if total > FREQUENT:
+            break
+        least = level
 
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for n, data in zip(batch.column(0), batch.column(1)):
                 pairs, count = unpacked(data.as_py(), n.as_py(), np.uint32)
-                most = np.lexsort((pairs, -count.astype(np.int64)))[:FREQUENT]
+                most = count_level(count) >= least
                 yield pa.RecordBatch.from_arrays([pa.array(pairs[most]), pa.array(count[most].astype(np.int64))], ["pair", "count"])
 
-    found = counts.select("n", "data").mapInArrow(top, "pair long, count long")
-    return sorted((p, c) for p, c in found.orderBy(F.desc("count"), "pair").limit(FREQUENT).collect())
+    return sorted(map(tuple, counts.select("n", "data").mapInArrow(top, "pair long, count long").collect()))
 
 
 #: What is known of each document besides its pairs.
@@ -289,6 +315,7 @@ def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) ->
                 lists = [pa.concat_arrays([none.cast(pa.list_(c.type)), one_list(c)]) for c in about]
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.binary()))]
                 yield pa.RecordBatch.from_arrays([*columns, *lists], ["shard", "block", "n", "data", *ABOUT])
+        release_memory()
 
     def answer(key: tuple, asked: pa.Table, held: pa.Table) -> pa.Table:
         pairs, gains = np.array([-1]), np.zeros(1)
@@ -308,6 +335,8 @@ def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) ->
             docs_found = np.flatnonzero(added)
             sizes.append(len(docs_found))
             answers.append(packed(docs_found, added[docs_found]))
+        del pairs, gains
+        release_memory()
         columns = [asked["block"], pa.array(sizes, pa.int64()), pa.array(answers, pa.binary())]
         return pa.table([*columns, *(asked[name] for name in ABOUT)], names=["block", "n", "data", *ABOUT])
 
@@ -328,13 +357,34 @@ def scores(docs: DataFrame, counts: DataFrame, model: PairModel, shards: int) ->
     return answers.groupBy("block").applyInArrow(total, ", ".join(f"{name} {kind}" for name, kind in ABOUT.items()))
 
 
+def thresholds(judged_on: DataFrame, quantile: float) -> tuple[DataFrame, float | None]:
+    """The most surprise allowed per language (own_lang, most), and over all languages.
+
+    Takes lang and surprise of trusted documents that the model hasn't seen. A language's limit is
+    its mean plus a quantile of the distances from it. Both lean on those of all languages, the
+    more so the fewer documents it has, so small languages have limits of their own as well.
+    """
+    enough = 2 / (1 - quantile)  # documents that tell the quantile of a language
+    far = lambda name: F.percentile_approx(name, quantile, 10_000)
+    mean, overall = judged_on.agg(F.avg("surprise"), far("surprise")).first()
+    if mean is None:
+        return judged_on.selectExpr("lang AS own_lang", "surprise AS most"), None
+    means = judged_on.groupBy(F.col("lang").alias("own_lang")).agg(F.sum("surprise").alias("sum"), F.count("*").alias("n"))
+    means = means.select("own_lang", "n", ((F.col("sum") + MEAN_WEIGHT * mean) / (F.col("n") + MEAN_WEIGHT)).alias("mean"))
+    apart = judged_on.join(means, F.col("lang").eqNullSafe(F.col("own_lang"))).withColumn("apart", F.col("surprise") - F.col("mean"))
+    shared = apart.agg(far("apart")).first()[0]
+    own = apart.groupBy("own_lang").agg(F.first("n").alias("n"), F.first("mean").alias("mean"), far("apart").alias("own"))
+    leaning = (F.col("n") * F.col("own") + enough * shared) / (F.col("n") + enough)
+    return own.select("own_lang", (F.col("mean") + leaning).alias("most")), overall
+
+
 def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.998) -> DataFrame:
     """Perplexity and verdict of every document: doc_id, lang, words, perplexity, kept.
 
     `labels` has doc_id and quality; documents with quality 1 are trusted. `quantile` is the share
-    of unseen trusted documents of a language that stay below its threshold. Languages (null is
-    one) without such documents use the threshold of all. Documents without words, null texts
-    among them, are not kept. Repeated rows each get a verdict. Without trusted documents all
+    of unseen trusted documents of a language that stay below its threshold, see `thresholds`.
+    Languages (null is one) without such documents use the threshold of all. Documents without
+    words, null texts among them, are not kept. Repeated rows each get a verdict. Without trusted documents all
     others are kept. `docs` should be read from storage, so that repeated tasks see equal rows.
     """
     trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
@@ -345,16 +395,11 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.998) -> Dat
 
     judged_on = table.where("words > 0").join(trusted.where(held), "doc_id", "left_semi")
     mean = judged_on.agg(F.sum("log_p") / F.sum("words")).first()[0] or 0.0
-
-    def perplexity() -> Column:
-        return F.exp(-(F.col("log_p") + mean * PRIOR_WORDS) / (F.col("words") + PRIOR_WORDS))
-
-    most = F.percentile_approx(perplexity(), quantile, 10_000).alias("most")
-    by_lang = judged_on.groupBy("lang").agg(most, F.count("*").alias("n")).where(F.col("n") >= 2 / (1 - quantile))
-    overall = judged_on.agg(most).first()[0]
-    limits = by_lang.select(F.col("lang").alias("own_lang"), "most")
-    out = table.join(limits, F.col("lang").eqNullSafe(F.col("own_lang")), "left").withColumn("perplexity", perplexity())
-    below = F.col("perplexity") <= F.coalesce("most", F.lit(overall), F.lit(float("inf")))
+    surprise = -(F.col("log_p") + mean * PRIOR_WORDS) / (F.col("words") + PRIOR_WORDS)
+    limits, overall = thresholds(judged_on.select("lang", surprise.alias("surprise")), quantile)
+    out = table.withColumn("surprise", surprise).join(limits, F.col("lang").eqNullSafe(F.col("own_lang")), "left")
+    below = F.col("surprise") <= F.coalesce("most", F.lit(overall), F.lit(float("inf")))
+    out = out.withColumn("perplexity", F.exp("surprise"))
     return out.select("doc_id", "lang", "words", "perplexity", ((F.col("words") > 0) & below).alias("kept"))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import documents, stored
+from paddock.llm.tables import documents, release_memory, stored
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals")
 SYMBOLS = b"#*$%&|<>"
@@ -85,6 +85,7 @@ def measured(docs: DataFrame, keep_text: bool = False) -> DataFrame:
             columns = [batch.column(0), *([batch.column(1)] if keep_text else []), *map(pa.array, found.T)]
             names = ["row", *(["text"] if keep_text else []), *COUNTS]
             yield pa.RecordBatch.from_arrays(columns, names)
+        release_memory()
 
     row = rows.schema["row"].dataType.simpleString()
     ddl = f"row {row}, " + "text string, " * keep_text + ", ".join(f"{c} long" for c in COUNTS)
@@ -128,10 +129,11 @@ def texts_needed(strata: int, max_loss: float, error: float) -> int:
 def fit_cutoffs(table: DataFrame, labels: DataFrame, max_loss: float = 0.01, error: float = 0.05) -> DataFrame:
     """Cutoffs per language: lang, and one column per measure, null where none is proven.
 
-    `labels` has doc_id and quality, 1 for good. At most `max_loss` of the good texts of a
-    language are rejected, all measures together, with confidence 1 - `error` for all languages.
-    Languages with too few good labelled texts to prove any cutoff share those of the null row,
-    which are fitted on all of these together.
+    `labels` has doc_id and quality, 1 for good. The null row has the shared cutoffs, fitted on the
+    good texts of all languages. They apply wherever a language has no cutoff of its own, for want
+    of labelled texts or of proof. With confidence 1 - `error` for all cutoffs together, a
+    language's own cutoffs reject at most `max_loss` of its good texts, and the shared ones at most
+    `max_loss` of all good texts; of a single language these may reject more.
     """
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("label_id")).distinct()
     steps = [F.ceil(F.expr(m) * STEPS).cast("int").alias(name) for name, m in MEASURES.items()]
@@ -147,7 +149,8 @@ def fit_cutoffs(table: DataFrame, labels: DataFrame, max_loss: float = 0.01, err
     counts = counts.groupBy(F.when(large, F.col("lang")).alias("lang"), "measure", "step")
     found: dict[str | None, np.ndarray] = {None: np.zeros((len(MEASURES), STEPS + 2), np.int64)}
     for lang, measure, step, n in counts.agg(F.sum("count")).collect():  # bounded: large languages, measures, steps
-        found.setdefault(lang, np.zeros((len(MEASURES), STEPS + 2), np.int64))[measure, min(step, STEPS + 1)] += n
+        for stratum in {lang, None}:
+            found.setdefault(stratum, np.zeros((len(MEASURES), STEPS + 2), np.int64))[measure, min(step, STEPS + 1)] += n
     rows = []
     for lang, by_step in found.items():
         beyond = by_step[:, ::-1].cumsum(axis=1)[:, ::-1]
@@ -162,15 +165,15 @@ def judged(table: DataFrame, cutoffs: DataFrame) -> DataFrame:
     """A `measured` table with base_failed and kept.
 
     Texts of fewer than ten words fail at once, and so do texts with over a fifth of their words
-    in repeated windows. The others are kept unless a measure is over its language's cutoff.
+    in repeated windows. The others are kept unless a measure is over its language's cutoff, or over
+    the shared one where the language has none.
     """
     own = F.broadcast(cutoffs.where("lang IS NOT NULL").select(F.col("lang").alias("own_lang"), F.struct(*MEASURES).alias("own")))
     shared = cutoffs.where("lang IS NULL").select(*MEASURES).first()
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     beyond = F.lit(False)
     for name, measure in MEASURES.items():
-        rest = F.lit(shared[name]).cast("double")
-        cut = F.when(F.col("own").isNotNull(), F.col(f"own.{name}")).otherwise(rest)
+        cut = F.coalesce(F.col(f"own.{name}"), F.lit(shared[name]).cast("double"))
         beyond |= F.coalesce(F.expr(measure) > cut, F.lit(False))
     table = table.join(own, F.col("row.lang") == F.col("own_lang"), "left")
     return table.withColumn("base_failed", failed).withColumn("kept", ~failed & ~beyond).drop("own", "own_lang")

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.llm.components import components
-from paddock.llm.tables import documents, stored
+from paddock.llm.tables import documents, release_memory, stored
 
 BITS = 64
 #: Fingerprints on which the parts are fitted.
@@ -44,9 +44,12 @@ def fingerprint(text: str | None, words: int) -> int:
     size = min(words, len(found))
     spans = zip(starts[: len(found) - size + 1].tolist(), (ends[size - 1 :] - 1).tolist())
     digest = xxhash.xxh64_intdigest
-    hashes = np.array([digest(joined[s:e], 42) for s, e in spans], "<u8")
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > len(hashes)
+    hashes = np.fromiter((digest(joined[s:e], 42) for s, e in spans), "<u8", len(found) - size + 1)
+    ones = np.zeros(BITS, np.int64)
+    for at in range(0, len(hashes), 100_000):  # bits take 64 bytes for each word
+        part = hashes[at : at + 100_000].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(part, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > len(hashes)
     return int(np.packbits(majority, bitorder="little").view("<i8")[0])
 
 
@@ -57,6 +60,7 @@ def fingerprints(docs: DataFrame, words: int) -> DataFrame:
         for batch in batches:
             prints = [fingerprint(text.as_py(), words) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.int64())], ["doc_id", "fingerprint"])
+        release_memory()
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return rows.mapInArrow(add, "doc_id long, fingerprint long")

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import ctypes
 import uuid
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -35,3 +37,14 @@ def stored(df: DataFrame) -> DataFrame:
 def documents(spark: SparkSession, folder: str, table: str = "documents") -> DataFrame:
     """The table of this name in a folder of Parquet tables."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system at the end of a task.
+
+    Spark keeps its Python workers for later tasks, and without this they keep what they once used.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
