@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from paddock.llm.tables import documents
+from paddock.llm.tables import documents, release_memory
 
 #: How texts are cut into words; LETTER and NUMBER stand for the classes of characters.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[LETTER]+| ?[NUMBER]+| ?[^\sLETTERNUMBER]+|\s+(?!\S)|\s+"
@@ -35,6 +35,8 @@ PARTS = 1 << 16
 #: Bytes of the longest word that is folded. Folding takes the square of the length, so longer
 #: words are left to the tokenizer library, whose time grows with the length alone.
 LONGEST = 64
+#: Words whose ids are put back at once, or those of one longer text.
+WORDS_AT_ONCE = 500_000
 #: Equal words of so many neighbouring partitions are encoded together.
 TOGETHER = 64
 
@@ -138,19 +140,24 @@ def _folded(word: Column, ranks: Column) -> Column:
 
 
 def numbered(batch: pa.RecordBatch) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct words of a block in their order, each text's words as numbers, and how many it has."""
+    """The distinct words of a block, each text's words as numbers, and how many it has.
+
+    The most frequent words come first, equally frequent ones in their order.
+    """
     lists = batch.column(1)
     sizes = pc.list_value_length(lists).to_numpy(zero_copy_only=False)
     coded = lists.flatten().dictionary_encode()
-    order = pc.sort_indices(coded.dictionary)
+    numbers = coded.indices.to_numpy()
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    order = order[np.argsort(-np.bincount(numbers, minlength=len(order))[order], kind="stable")]
     place = np.empty(len(order), np.uint32)
-    place[order.to_numpy()] = np.arange(len(order), dtype=np.uint32)
-    return coded.dictionary.take(order), place[coded.indices.to_numpy()], sizes
+    place[order] = np.arange(len(order), dtype=np.uint32)
+    return coded.dictionary.take(pa.array(order)), place[numbers], sizes
 
 
 def packed(numbers: np.ndarray) -> bytes:
     """Numbers, compressed byte plane by byte plane."""
-    return pa.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+    return pa.Codec("zstd", 9).compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), asbytes=True)
 
 
 def unpacked(data: bytes, n: int) -> np.ndarray:
@@ -168,54 +175,69 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), words_of(F.col("text").cast("string"), docs.sparkSession))
 
+    def known(words: pa.Array) -> np.ndarray:
+        """Which words need no folding where they are asked for: pieces themselves, and very long ones."""
+        pieces = pc.is_in(words.cast(pa.binary()), value_set=pa.array(list(read_ranks(path)), pa.binary()))
+        return pc.or_(pieces, pc.greater(pc.binary_length(words), LONGEST)).to_numpy(zero_copy_only=False)
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
         return enumerate(batches, TaskContext.get().partitionId() << 32)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in blocks(batches):
             words = numbered(batch)[0]
-            number = np.flatnonzero(pc.less_equal(pc.binary_length(words), LONGEST).to_numpy(zero_copy_only=False))
+            number = np.flatnonzero(~known(words))
             columns = [pa.array(np.full(len(number), block)), pa.array(number.astype(np.int32)), words.take(pa.array(number))]
             yield pa.RecordBatch.from_arrays(columns, ["block", "number", "word"])
+        release_memory()
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, batch in blocks(batches):
             words, numbers, sizes = numbered(batch)
-            long = np.flatnonzero(pc.greater(pc.binary_length(words), LONGEST).to_numpy(zero_copy_only=False))
-            ids = [whole_words(path).encode_ordinary(word) for word in words.take(pa.array(long)).to_pylist()]
+            own = np.flatnonzero(known(words))
+            ids = [whole_words(path).encode_ordinary(word) for word in words.take(pa.array(own)).to_pylist()]
             row = {
                 "block": block, "n_words": len(words), "doc_id": batch.column(0).to_pylist(), "sizes": sizes.tolist(),
-                "numbers": packed(numbers), "long": long.tolist(), "long_ids": ids,
+                "numbers": packed(numbers), "own": own.tolist(), "own_ids": ids,
             }
             yield pa.RecordBatch.from_pylist([row], schema=pa.schema(fields))
+        release_memory()
 
     fields = {
         "block": pa.int64(), "n_words": pa.int32(), "doc_id": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()),
-        "numbers": pa.binary(), "long": pa.list_(pa.int32()), "long_ids": pa.list_(pa.list_(pa.int32())),
+        "numbers": pa.binary(), "own": pa.list_(pa.int32()), "own_ids": pa.list_(pa.list_(pa.int32())),
     }
 
     def put_back(kept: pa.Table, answers: pa.Table) -> pa.Table:
         block = kept.to_pylist()[0]
         sizes = np.array(block["sizes"], np.int64)
-        number = np.concatenate([answers["number"].to_numpy(), np.array(block["long"], np.int32)])
+        number = np.concatenate([answers["number"].to_numpy(), np.array(block["own"], np.int32)])
         if len(number) != block["n_words"]:
             raise ValueError("the texts changed between two readings; store them first")
-        long_ids = pa.array(block["long_ids"], pa.list_(pa.int32()))
-        ids = pa.concat_arrays([*answers["ids"].cast(long_ids.type).chunks, long_ids])
-        ids = ids.take(pa.array(np.argsort(number))).take(pa.array(unpacked(block["numbers"], int(sizes.sum()))))
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy(zero_copy_only=False), dtype=np.int64)])
-        starts = 4 * ends[np.concatenate([[0], np.cumsum(sizes)])]
-        data = ids.flatten().to_numpy().astype("<u4")
-        whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(starts), pa.py_buffer(data)])
-        return pa.table({"doc_id": pa.array(block["doc_id"], pa.int64()), "ids": whole.cast(pa.binary())})
+        own_ids = pa.array(block["own_ids"], pa.list_(pa.int32()))
+        ids = pa.concat_arrays([*answers["ids"].cast(own_ids.type).chunks, own_ids])
+        ids = ids.take(pa.array(np.argsort(number)))
+        numbers, ends = unpacked(block["numbers"], int(sizes.sum())), np.concatenate([[0], np.cumsum(sizes)])
+        cuts = [0, *(np.flatnonzero(np.diff(ends[1:] // WORDS_AT_ONCE)) + 1), len(sizes)]
+        parts = []
+        for start, end in zip(cuts, cuts[1:]):
+            words = ids.take(pa.array(numbers[ends[start] : ends[end]]))
+            tokens = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))])
+            offsets = (4 * tokens[ends[start : end + 1] - ends[start]]).astype(np.int32)
+            data = pa.py_buffer(words.flatten().to_numpy().astype("<u4"))
+            whole = pa.BinaryArray.from_buffers(pa.binary(), end - start, [None, pa.py_buffer(offsets), data])
+            parts.append(pa.RecordBatch.from_arrays([pa.array(block["doc_id"][start:end], pa.int64()), whole], ["doc_id", "ids"]))
+        del ids, numbers, words, data
+        release_memory()
+        return pa.Table.from_batches(parts)
 
     # A word is encoded once for some neighbouring partitions, so no group grows with the table.
     together = F.shiftright("block", 32).cast("int") / TOGETHER
-    asked = texts.mapInArrow(ask, "block long, number int, word string").groupBy("word", together.cast("int").alias("part"))
-    places = asked.agg(F.collect_list(F.struct("block", "number")).alias("places"))
+    asked = texts.mapInArrow(ask, "block long, number int, word string").withColumn("part", together.cast("int"))
+    places = asked.repartition("word", "part").groupBy("word", "part").agg(F.collect_list(F.struct("block", "number")).alias("places"))
     ids = word_ids(F.col("word"), rank_map(read_ranks(path))).alias("ids")
     answers = places.select("places", ids).select(F.inline("places"), "ids")
-    ddl = "block long, n_words int, doc_id array<long>, sizes array<int>, numbers binary, long array<int>, long_ids array<array<int>>"
+    ddl = "block long, n_words int, doc_id array<long>, sizes array<int>, numbers binary, own array<int>, own_ids array<array<int>>"
     kept = texts.mapInArrow(keep, ddl).groupBy("block")
     return kept.cogroup(answers.groupBy("block")).applyInArrow(put_back, "doc_id long, ids binary")
 
@@ -242,6 +264,7 @@ def decode(encoded: DataFrame, path: str) -> DataFrame:
         for batch in batches:
             columns = [batch.column(field.name) for field in rest]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(map(data, batch.column("ids")), pa.binary())], [*(f.name for f in rest), "data"])
+        release_memory()
 
     return encoded.select(*(f"`{f.name}`" for f in rest), "ids").mapInArrow(join, StructType([*rest, StructField("data", BinaryType())]))
 
