@@ -73,7 +73,12 @@ LAYOUTS: dict[str, Layout] = {
     "lap_leaders": Layout(
         "live", ("race_id", "lap", "driver_id"), BUCKET, "race_id", null_keys=("lap",)
     ),
-    "stop_log": Layout("live", ("race_id", "driver_id", "stop"), BUCKET, "race_id"),
+    "stop_log": Layout(
+        "live", ("race_id", "driver_id", "stop"), BUCKET, "race_id", null_keys=("stop",)
+    ),
+    "stop_bursts": Layout(
+        "live", ("race_id", "late", "first_stop", "driver_id"), BUCKET, "race_id", null_keys=("driver_id",)
+    ),
     "pit_stop_counts": Layout(
         "live", ("race_id", "constructor_id"), BUCKET, "race_id", null_keys=("constructor_id",)
     ),

@@ -637,3 +637,20 @@ def driver_dominance_pagerank(spark, raw_dir) -> DataFrame:
 def finish_position_model(spark, raw_dir) -> DataFrame:
     """Finishing order predicted from pre-race facts, trained on 1994-2015, for 2016 on."""
     return model.finish_position_model(feed(spark, raw_dir))
+
+
+def undercuts(spark, raw_dir) -> DataFrame:
+    """Drivers who passed a rival by stopping up to three laps earlier."""
+    state = feed(spark, raw_dir)
+    return laps.undercuts(state.fact("lap_times"), state.fact("pit_stops"))
+
+
+def comeback_drives(spark, raw_dir) -> DataFrame:
+    """Pit stops that cost places, all of them regained within ten laps."""
+    state = feed(spark, raw_dir)
+    return laps.comeback_drives(state.fact("lap_times"), state.fact("pit_stops"))
+
+
+def chance_of_still_running(spark, raw_dir) -> DataFrame:
+    """Per season: the chance that a car is still running after each lap."""
+    return reports.chance_of_still_running(feed(spark, raw_dir))

@@ -112,3 +112,64 @@ def neutralised_periods(laps: DataFrame, slower: tuple[int, int] = (6, 5)) -> Da
         )
         .drop("_run")
     )
+
+
+def stops_with_positions(laps: DataFrame, stops: DataFrame, before: int, after: int) -> DataFrame:
+    """Each driver's stopping laps with the running positions around them.
+
+    Returns race_id, driver_id, stop_lap, the driver's previous and next stop (previous_stop, next_stop) and
+    `near`, a map from the laps at most `before` earlier and `after` later to the position then.
+    Laps without a position that reads as a whole number are not in it.
+    """
+    race = Window.partitionBy("race_id", "driver_id").orderBy("stop_lap")
+    stopped = stops.where("lap IS NOT NULL").select("race_id", "driver_id", F.col("lap").alias("stop_lap")).distinct()
+    stopped = stopped.select(
+        "*", F.lag("stop_lap").over(race).alias("previous_stop"), F.lead("stop_lap").over(race).alias("next_stop")
+    )
+    around = stopped.withColumn("lap", F.explode(F.sequence(F.col("stop_lap") - before, F.col("stop_lap") + after)))
+    placed = laps.select("race_id", "driver_id", "lap", digits_to_int("position").alias("position")).where("position IS NOT NULL")
+    near = F.map_from_entries(F.collect_list(F.struct("lap", "position"))).alias("near")
+    return around.join(placed, ["race_id", "driver_id", "lap"]).groupBy(*stopped.columns).agg(near)
+
+
+def undercuts(laps: DataFrame, stops: DataFrame, within: int = 3) -> DataFrame:
+    """Who stopped first and so came out ahead of a rival who had been in front.
+
+    The rival stops at most ``within`` laps later. Both need a position on the lap before the first
+    stop and on the lap after the second, and neither stops again between. Stops meet only those
+    on the few laps that follow, by race and lap.
+    """
+    found = stops_with_positions(laps, stops, within + 1, within + 1)
+    first = found.select("*", F.explode(F.expr(f"sequence(stop_lap + 1, stop_lap + {within})")).alias("rival_stop_lap")).alias("a")
+    then = found.withColumnRenamed("stop_lap", "rival_stop_lap").withColumnRenamed("driver_id", "rival_id").alias("b")
+    pairs = first.join(then, ["race_id", "rival_stop_lap"]).where("driver_id <> rival_id")
+    at = lambda side, lap: F.try_element_at(F.col(f"{side}.near"), lap)
+    start, end = F.col("stop_lap") - 1, F.col("rival_stop_lap") + 1
+    alone = (
+        F.coalesce(F.col("a.next_stop") > end, F.lit(True))
+        & F.coalesce(F.col("b.next_stop") > end, F.lit(True))
+        & F.coalesce(F.col("b.previous_stop") < F.col("stop_lap"), F.lit(True))
+    )
+    passed = pairs.where(alone & (at("b", start) < at("a", start)) & (at("b", end) > at("a", end)))
+    return passed.select("race_id", "driver_id", "rival_id", "stop_lap", "rival_stop_lap", at("a", end).alias("position"))
+
+
+def comeback_drives(laps: DataFrame, stops: DataFrame, within: int = 10) -> DataFrame:
+    """Pit stops that cost a driver places which are all regained ``within`` laps, before the next stop.
+
+    The laps after a stop are read in order: the first of the stopping lap and the next with a
+    worse position than before opens the chase, and the first later lap with the old position or a
+    better one ends it.
+    """
+    found = stops_with_positions(laps, stops, 1, within)
+    before = F.try_element_at("near", F.col("stop_lap") - 1)
+    found = found.select("*", before.alias("position_before"), F.array_sort(F.map_entries("near")).alias("seen"))
+    worse = F.expr("filter(seen, x -> x.key BETWEEN stop_lap AND stop_lap + 1 AND x.value > position_before)")
+    found = found.withColumn("lost_lap", F.get(worse, F.lit(0))["key"])
+    back = F.expr("filter(seen, x -> x.key > lost_lap AND x.value <= position_before)")
+    found = found.withColumn("regained_lap", F.get(back, F.lit(0))["key"])
+    found = found.where("regained_lap IS NOT NULL AND (next_stop IS NULL OR next_stop > regained_lap)")
+    worst = F.expr("array_max(transform(filter(seen, x -> x.key BETWEEN lost_lap AND regained_lap), x -> x.value))")
+    return found.select(
+        "race_id", "driver_id", "stop_lap", "regained_lap", "position_before", (worst - F.col("position_before")).alias("places_lost")
+    )

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from paddock.plans.reports import one_per_id
 from paddock.plans.state import FeedState
 
 FEATURES = [
@@ -53,6 +54,7 @@ def features(state: FeedState) -> DataFrame:
         F.col("year").alias("race_year"),
         F.col("date").alias("race_day"),
     )
+    races = one_per_id(races, "race_id", "race_year", "race_day")
     results = state.fact("results").join(races, "race_id")
     quali = (
         state.fact("qualifying")

@@ -4,14 +4,14 @@ snapshots and which results were corrected later."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paddock.operators.keys import any_null, key_problems
 from paddock.plans.ingest import RAW_KEYS, usable
-from paddock.sources.readers import RawSource
+from paddock.sources.readers import FILE_LAYOUTS, RawSource, read_lines
 from paddock.sources.schemas import DIMENSIONS, RAW_SCHEMAS
 
 
@@ -297,3 +297,24 @@ def race_feed_coverage(read: Callable[[str], DataFrame]) -> DataFrame:
         F.min("first").alias("first_drop"),
         F.max("last").alias("last_drop"),
     )
+
+
+def load_lines(spark: SparkSession, raw_root: str, dates: list[str], datasets: Sequence[str], target: str) -> DataFrame:
+    """Load datasets delivered as one record per line, and keep every line that can't be read.
+
+    Files lie in ``<raw_root>/<date>/``. Readable rows go to ``<target>/<dataset>``, unchanged and
+    with their ``file_date``; broken lines go to ``<target>/broken_lines`` with dataset, file_date and
+    file. Returns each different broken line: dataset, file_date, line, and how often it occurs.
+    """
+    quarantine = f"{target}/broken_lines"
+    for dataset in datasets:
+        layout = FILE_LAYOUTS[dataset]
+        rows = read_lines(spark, [f"{raw_root}/{date}/{layout.name}" for date in dates], RAW_SCHEMAS[dataset], layout.fmt)
+        date = F.regexp_extract("file", f"([^/]+)/{layout.name}(?:/[^/]*)?$", 1)
+        rows = rows.withColumn("file_date", date)
+        rows.where("broken_line IS NULL").drop("broken_line", "file").write.partitionBy("file_date").parquet(f"{target}/{dataset}")
+        broken = rows.where("broken_line IS NOT NULL")
+        broken = broken.select(F.lit(dataset).alias("dataset"), "file_date", "file", F.col("broken_line").alias("line"))
+        broken.write.mode("append").parquet(quarantine)
+    lines = spark.read.schema("dataset string, file_date string, file string, line string").parquet(quarantine)
+    return lines.groupBy("dataset", "file_date", "line").agg(F.count(F.lit(1)).alias("lines"))

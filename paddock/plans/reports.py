@@ -981,3 +981,25 @@ def driver_versions(raw_drivers: DataFrame) -> DataFrame:
         "code",
         "nationality",
     )
+
+
+def chance_of_still_running(state: FeedState) -> DataFrame:
+    """Per season and lap on which cars retired: cars at risk, retired, and the chance to run on.
+
+    The product-limit estimate: cars that finish, or stop for another reason than retiring, count
+    as at risk up to their last lap and tell nothing about later ones. Results are first counted
+    by season and lap, so windows span one season's lap numbers, not its cars.
+    """
+    years = state.snapshot("races").groupBy("race_id").agg(F.min("race_year").alias("race_year"))
+    rows = state.fact("results").join(years.where("race_year IS NOT NULL"), "race_id")
+    rows = rows.select("race_year", digits_to_int("laps").alias("done"), F.coalesce(F.col("position_text") == "R", F.lit(False)).alias("out"))
+    # A car that retires is at risk on the lap that it doesn't complete.
+    last = F.col("done") + F.col("out").cast("int")
+    laps = rows.where("done IS NOT NULL").groupBy("race_year", last.alias("lap")).agg(
+        F.count(F.lit(1)).alias("cars"), F.count_if("out").alias("retired")
+    )
+    season = Window.partitionBy("race_year").orderBy("lap")
+    later = season.rowsBetween(0, Window.unboundedFollowing)
+    laps = laps.withColumn("at_risk", F.sum("cars").over(later)).where("retired > 0")
+    still = F.product(1 - F.col("retired") / F.col("at_risk")).over(season.rowsBetween(Window.unboundedPreceding, 0))
+    return laps.select("race_year", "lap", "at_risk", "retired", still.alias("still_running"))

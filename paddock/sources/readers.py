@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from paddock.operators import files
 from paddock.sources.schemas import RAW_SCHEMAS, with_file_date
@@ -33,15 +33,16 @@ CSV_OPTIONS = {"multiLine": "true", "quote": '"', "escape": '"', "nullValue": ""
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, header: bool = True, breaks: bool = True
 ) -> DataFrame:
     """Read CSV bound to ``schema`` by position.
 
     With ``schema=None`` every column is a string, named from the header or
     ``_c0, _c1, ...`` when there is none. Short rows are padded with NULL and
-    a value that does not fit its declared type becomes NULL.
+    a value that does not fit its declared type becomes NULL. Without ``breaks``
+    no value holds a line break, and Spark may split large files.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("header", header)
+    reader = spark.read.options(**CSV_OPTIONS).option("header", header).option("multiLine", breaks)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -58,6 +59,28 @@ def read_json(
     return spark.read.schema(schema).option("multiLine", multiline).json(path)
 
 
+def read_lines(spark: SparkSession, paths: list[str], schema: StructType, fmt: str) -> DataFrame:
+    """Read files of one record per line without losing what can't be read.
+
+    ``fmt`` is ``json`` or ``csv`` (without a header). Returns the columns of ``schema``, ``file``
+    and ``broken_line``. A readable line has its values and no ``broken_line``. A line that is no
+    whole JSON object, lacks fields, or holds a value that does not fit its column has its text
+    there, and no values. Blank lines are passed over. Large files are read in parts.
+    """
+    broken = StructType([*schema.fields, StructField("broken_line", StringType())])
+    lines = spark.read.text(paths).select("value", F.col("_metadata.file_path").alias("file")).where("trim(value) <> ''")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "broken_line"}
+    if fmt == "csv":
+        csv = {k: v for k, v in CSV_OPTIONS.items() if k != "multiLine"}
+        row = F.from_csv("value", ddl(broken), options | csv)
+    else:
+        row = F.from_json("value", broken, options)
+    rows = lines.select("value", "file", row.alias("row"))
+    unread = F.col("row").isNull() | F.col("row.broken_line").isNotNull()
+    values = [F.when(~unread, F.col(f"row.{name}")).alias(name) for name in schema.fieldNames()]
+    return rows.select(*values, "file", F.when(unread, F.col("value")).alias("broken_line"))
+
+
 @dataclass(frozen=True)
 class FileLayout:
     """How one dataset is delivered inside a dated drop folder."""
@@ -66,6 +89,7 @@ class FileLayout:
     fmt: str
     header: bool = False
     multiline: bool = False
+    breaks: bool = True  # whether CSV text may hold line breaks
 
 
 # The file (or folder) each dataset arrives as, and its text format.
@@ -76,7 +100,7 @@ FILE_LAYOUTS: dict[str, FileLayout] = {
     "drivers": FileLayout("drivers.json", "json"),
     "results": FileLayout("results.json", "json"),
     "pit_stops": FileLayout("pit_stops.json", "json", multiline=True),
-    "lap_times": FileLayout("lap_times", "csv"),
+    "lap_times": FileLayout("lap_times", "csv", breaks=False),
     "qualifying": FileLayout("qualifying", "json", multiline=True),
 }
 
@@ -87,7 +111,7 @@ def read_batch(spark: SparkSession, raw_root: str, file_date: str, dataset: str)
     path = f"{raw_root.rstrip('/')}/{file_date}/{layout.name}"
     schema = RAW_SCHEMAS[dataset]
     if layout.fmt == "csv":
-        df = read_csv(spark, path, schema, header=layout.header)
+        df = read_csv(spark, path, schema, header=layout.header, breaks=layout.breaks)
     else:
         df = read_json(spark, path, schema, multiline=layout.multiline)
     return df.withColumn("file_date", F.lit(file_date))

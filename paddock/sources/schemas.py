@@ -319,6 +319,14 @@ STREAM_SCHEMAS: dict[str, StructType] = {
         ("total_ms", LongType()),
         ("laps_seen", LongType()),
     ),
+    "stop_bursts": _schema(
+        ("race_id", LongType()),
+        ("late", BooleanType()),
+        ("first_stop", TimestampType()),
+        ("driver_id", LongType()),
+        ("last_stop", TimestampType()),
+        ("stops", LongType()),
+    ),
     "race_first_drop": _schema(("race_id", LongType()), ("first_drop", StringType())),
     "late_data": _schema(
         ("dataset", StringType()),

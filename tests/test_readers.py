@@ -5,7 +5,8 @@ import json
 
 from paddock.functions.columns import combine_date_time, digits_to_int, full_name
 from paddock.plans.ingest import clean_drivers, clean_races
-from paddock.sources.readers import ddl, read_batch, read_csv, read_json, register_external
+from paddock.plans.quality import load_lines
+from paddock.sources.readers import ddl, read_batch, read_csv, read_json, read_lines, register_external
 from paddock.sources.schemas import RAW_SCHEMAS, with_file_date
 
 
@@ -115,3 +116,26 @@ def test_lap_time_text_to_milliseconds(spark):
     assert [r.ms for r in df.select(lap_time_ms("t").alias("ms")).collect()] == [
         83456, 59001, 120000, None, None, None, None
     ]
+
+
+def test_broken_lines_are_kept_beside_the_rows(spark, tmp_path):
+    # Made-up laps and results; some lines are broken on purpose.
+    laps = ["1,2,3,4,1:30.000,90000", "1,2,4", "1,2,x,4,1:30.000,90000", '1,2,5,"1 ",,', "", "1,2,3,4,5,6,7", "1,2,4"]
+    results = ['{"resultId":1,"raceId":7,"position":null}', '{"resultId":', '{"resultId":2,"raceId":"x"}', "{}", "text"]
+    for date, extra in (("2021-01-01", []), ("2021-01-02", ["1,2,4"])):
+        (tmp_path / date / "lap_times").mkdir(parents=True)
+        (tmp_path / date / "lap_times" / "part.csv").write_text("\n".join(laps + extra) + "\n")
+        (tmp_path / date / "results.json").write_text("\n".join(results))
+    found = load_lines(spark, str(tmp_path), ["2021-01-01", "2021-01-02"], ("lap_times", "results"), str(tmp_path / "tables"))
+    lines = {(r.dataset, r.file_date, r.line): r.lines for r in found.collect()}
+    for date, short in (("2021-01-01", 2), ("2021-01-02", 3)):
+        assert lines.pop(("lap_times", date, "1,2,4")) == short
+        for line in (laps[2], laps[5]):
+            assert lines.pop(("lap_times", date, line)) == 1
+        for line in (results[1], results[2], results[4]):
+            assert lines.pop(("results", date, line)) == 1
+    assert not lines
+    kept = spark.read.parquet(str(tmp_path / "tables" / "lap_times")).where("file_date = '2021-01-01'").orderBy("lap").collect()
+    assert [(r.lap, r.position, r.milliseconds) for r in kept] == [(3, "4", 90000), (5, "1 ", None)]
+    rows = read_lines(spark, [str(tmp_path / "2021-01-01" / "results.json")], RAW_SCHEMAS["results"], "json")
+    assert sorted((r.resultId or 0, r.raceId) for r in rows.where("broken_line IS NULL").collect()) == [(0, None), (1, 7)]
