@@ -17,47 +17,36 @@ from pyspark.sql import functions as F
 from paddock.operators.merge import with_totals
 
 
+def component_labels(members: DataFrame, node: str, group: list[str]) -> DataFrame:
+    """The smallest node reachable from each node over shared groups: the node, ``label``.
+
+    ``members`` names the groups of each node. Each round sends every group the smallest label of
+    its members and every node the smallest label of its groups, then that label's own label,
+    until no label changes.
+    """
+    members = members.select(node, *group).distinct().checkpoint()
+    labels = members.select(node).distinct().withColumn("label", F.col(node)).checkpoint()
+    while True:
+        group_label = members.join(labels, node).groupBy(*group).agg(F.min("label").alias("group_label"))
+        new = members.join(group_label, group).groupBy(node).agg(F.min("group_label").alias("label")).checkpoint()
+        # A label is a node with a label of its own; taking that one halves long chains.
+        own = new.select(F.col(node).alias("label"), F.col("label").alias("next"))
+        new = new.join(own, "label").select(node, F.col("next").alias("label")).checkpoint()
+        changed = new.alias("n").join(labels.alias("o"), node).where(F.col("n.label") < F.col("o.label")).limit(1).count()
+        labels = new
+        if changed == 0:
+            return labels
+
+
 def teammate_components(rows: DataFrame) -> DataFrame:
     """Connected components of the teammate graph.
 
     ``rows`` has driver_id, constructor_id and race_year; two drivers are linked
-    when they share a (constructor_id, race_year). Each round sends every
-    group the smallest label of its members and every driver the smallest label
-    of its groups, then that label's own label, until no label changes. Output: driver_id, component (the
+    when they share a (constructor_id, race_year). Output: driver_id, component (the
     smallest driver id in the component) and size.
     """
-    members = (
-        rows.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
-        .select("driver_id", "constructor_id", "race_year")
-        .distinct()
-        .checkpoint()
-    )
-    labels = members.select("driver_id").distinct().withColumn("label", F.col("driver_id"))
-    labels = labels.checkpoint()
-    group = ["constructor_id", "race_year"]
-    while True:
-        group_label = members.join(labels, "driver_id").groupBy(*group).agg(
-            F.min("label").alias("group_label")
-        )
-        new = (
-            members.join(group_label, group)
-            .groupBy("driver_id")
-            .agg(F.min("group_label").alias("label"))
-            .checkpoint()
-        )
-        # A label is a driver with a label of its own; taking that one halves long chains.
-        own = new.select(F.col("driver_id").alias("label"), F.col("label").alias("next"))
-        new = new.join(own, "label").select("driver_id", F.col("next").alias("label")).checkpoint()
-        changed = (
-            new.alias("n")
-            .join(labels.alias("o"), "driver_id")
-            .where(F.col("n.label") < F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new
-        if changed == 0:
-            break
+    members = rows.where(F.col("driver_id").isNotNull() & F.col("constructor_id").isNotNull())
+    labels = component_labels(members, "driver_id", ["constructor_id", "race_year"])
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         "driver_id", F.col("label").alias("component"), "size"
