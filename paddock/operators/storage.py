@@ -119,6 +119,16 @@ class Lake:
             files.touch(spark, marker, str(self.bucket_width))
         self._journal: set[tuple[str, str, str]] | None = None
 
+    @classmethod
+    def current(cls, spark: SparkSession, root: str) -> Lake:
+        """The lake that was last made current under ``root``, or the one at ``root`` itself."""
+        build = files.read_text(spark, f"{root.rstrip('/')}/_current")
+        return cls(spark, f"{root.rstrip('/')}/{build}".rstrip("/"))
+
+    def make_current(self, root: str, build: str) -> None:
+        """From now on ``current(spark, root)`` opens this lake, which lies in ``<root>/<build>``."""
+        files.touch(self.spark, f"{root}/_current", build)
+
     # ------------------------------------------------------------------ paths
     def path(self, table: str) -> str:
         return f"{self.root}/{LAYOUTS[table].layer}/{table}"

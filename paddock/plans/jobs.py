@@ -9,6 +9,8 @@ races share a partition), else a new folder under the session's checkpoint direc
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ def _ingest_dimension(spark, raw_dir, dataset, lake_root, file_date) -> DataFram
     src = source(spark, raw_dir)
     date = file_date or src.drops(dataset)[-1]
     lake = _lake(spark, f"ingest_{dataset}", lake_root)
-    pipeline.ingest(lake, src, dataset, pipeline.Batch(date, clock()))
+    # A step of its own, so a drop can be loaded again; only a resumed replay skips finished ones.
+    pipeline.ingest(lake, src, dataset, pipeline.Batch(date, clock()), tag=f"{date}@{uuid.uuid4().hex}")
     return lake.read(dataset)
 
 
@@ -106,12 +109,14 @@ def ingest_batch(spark, raw_dir, lake_root=None, file_date=None) -> DataFrame:
     )
 
 
-def full_reload(spark, raw_dir, lake_root=None, bucket_width=None) -> DataFrame:
+def full_reload(spark, raw_dir, lake_root=None, bucket_width=None, database=None) -> DataFrame:
     """Rebuild both layers from empty by replaying every drop; rows per table.
 
-    ``lake_root`` is a folder; ``bucket_width`` is how many races share a partition."""
+    ``lake_root`` is a folder, and ``Lake.current(spark, lake_root)`` opens the new layers;
+    ``bucket_width`` is how many races share a partition. The catalog tables of ``database``, if
+    given, are dropped and created anew on them."""
     root = lake_root or scratch_folder(spark, "full_reload")
-    _, counts = pipeline.full_reload(spark, source(spark, raw_dir), root, bucket_width=bucket_width)
+    _, counts = pipeline.full_reload(spark, source(spark, raw_dir), root, bucket_width=bucket_width, database=database)
     return counts
 
 

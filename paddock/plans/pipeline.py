@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
 from paddock.operators.keys import MergeKeyError, any_null, require_valid_keys
-from paddock.operators.storage import LAYOUTS, Lake, WriteStats
+from paddock.operators.storage import LAYOUTS, Lake, WriteStats, register
 from paddock.plans import marts
 from paddock.plans.ingest import CONFLICTS_SET_ASIDE, DATA_SOURCE, RAW_KEYS, Batch, clean, conflicting
 from paddock.plans.quality import results_quarantine
@@ -280,15 +280,24 @@ def full_reload(
     now: dt.datetime | None = None,
     on_step: Step | None = None,
     bucket_width: int | None = None,
+    database: str | None = None,
 ) -> tuple[Lake, DataFrame]:
-    """Build both layers from empty by replaying every drop.
+    """Replace both layers with new ones, built from empty by replaying every drop.
 
-    Each call builds in a new folder under ``lake_root``, so an earlier build there
-    neither shortens the replay nor is lost; the returned lake names the new one.
+    The new tables are built in a folder of their own under ``lake_root``, so readers have the old
+    ones until the new ones are complete. Then ``Lake.current(spark, lake_root)`` opens the new
+    layers, and the catalog tables of ``database``, if given, are dropped and created on them.
+    Files of earlier builds stay until their owner deletes them.
     """
-    lake = Lake(spark, f"{lake_root.rstrip('/')}/reload-{uuid.uuid4().hex[:12]}", bucket_width)
+    root = lake_root.rstrip("/")
+    build = f"reload-{uuid.uuid4().hex[:12]}"
+    lake = Lake(spark, f"{root}/{build}", bucket_width)
     replay(lake, source, now=now, on_step=on_step)
-    return lake, table_counts(lake)
+    counts = table_counts(lake)
+    lake.make_current(root, build)
+    if database:
+        register(lake, database, ALL_TABLES)
+    return lake, counts
 
 
 def replace_races(lake: Lake, source: RawSource, batch: Batch) -> LoadReport:

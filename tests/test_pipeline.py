@@ -7,10 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from paddock.operators.storage import Lake
-from paddock.plans import analytics, pipeline
+from paddock.plans import analytics, jobs, pipeline
 from paddock.plans.state import FeedState
-from paddock.sources.readers import DropTables
+from paddock.sources.readers import DropTables, WithoutDrop
 from tests import golden
+from tests.conftest import data_dir
 
 NOW = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -235,3 +236,19 @@ def test_withdrawn_drop_leaves_no_trace(spark, feed, tmp_path):
     assert found["results"] == (8, 4, 4, 0)
     assert found["driver_standings"] == (4, 4, 2, 2)  # two drivers scored in the second drop
     assert after.read("results").where("race_id = 11").count() == 0
+
+
+def test_reload_replaces_the_current_layers(spark, feed, tmp_path):
+    root = str(tmp_path / "lake")
+    pipeline.full_reload(spark, WithoutDrop(feed, golden.DROPS[1]), root, now=NOW, database="reloaded")
+    assert Lake.current(spark, root).read("results").count() == spark.table("reloaded.results").count() == 4
+    lake, _ = pipeline.full_reload(spark, feed, root, now=NOW, database="reloaded")
+    assert Lake.current(spark, root).root == lake.root
+    assert Lake.current(spark, root).read("results").count() == spark.table("reloaded.results").count() == 8
+
+
+def test_an_earlier_snapshot_can_be_loaded_again(spark, tmp_path):
+    lake, folder = Lake(spark, str(tmp_path / "lake")), data_dir("odd")
+    first, *_, last = jobs.source(spark, folder).drops("circuits")
+    names = [{(r.circuit_id, r.name) for r in jobs.ingest_circuits(spark, folder, lake, date).collect()} for date in (first, last, first)]
+    assert names[0] == names[2] != names[1]
