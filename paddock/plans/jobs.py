@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import clock
+from paddock.operators import files
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, graphs, laps, marts, model, pipeline, quality, ratings, reports
+from paddock.plans import analytics, graphs, laps, marts, model, pipeline, quality, ratings, reports, spans
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -659,3 +660,16 @@ def comeback_drives(spark, raw_dir) -> DataFrame:
 def chance_of_still_running(spark, raw_dir) -> DataFrame:
     """Per season: the chance that a car is still running after each lap."""
     return reports.chance_of_still_running(feed(spark, raw_dir))
+
+
+def season_span_statistics(spark, raw_dir, target=None) -> DataFrame:
+    """Typical lap times and number of drivers for every span of seasons.
+
+    Summaries are stored in ``target``, drop by drop; drops that have theirs are not read again."""
+    state = feed(spark, raw_dir)
+    target = target or scratch_folder(spark, "season_span_statistics")
+    for date in state.dataset_drops("lap_times"):
+        if not files.exists(spark, f"{target}/file_date={date}/_SUCCESS"):
+            spans.store_summaries(state.source.read("lap_times", date), date, target)
+    summaries = spark.read.schema(spans.SUMMARY).parquet(target)
+    return spans.season_spans(summaries, state.snapshot("races"))
