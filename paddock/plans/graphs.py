@@ -53,6 +53,30 @@ def teammate_components(rows: DataFrame) -> DataFrame:
     )
 
 
+def teammate_chain(members: DataFrame, start: int) -> DataFrame:
+    """The shortest chain of teammates from ``start`` to each driver that one reaches.
+
+    ``members`` has driver_id, constructor_id and race_year. Returns driver_id, steps and
+    previous_id, the smallest id among the driver's teammates that are one step nearer. Each round
+    goes from the drivers found last to their teams and on to the teams' other drivers, and keeps
+    one row per driver; no pairs of teammates are formed.
+    """
+    group = ["constructor_id", "race_year"]
+    members = members.select("driver_id", *group).distinct().checkpoint()
+    found = members.where(F.col("driver_id") == start).select("driver_id").distinct()
+    found = found.select("driver_id", F.lit(0).alias("steps"), F.lit(None).cast("long").alias("previous_id")).checkpoint()
+    steps = 0
+    while True:
+        newest = found.where(F.col("steps") == steps)
+        teams = members.join(newest, "driver_id").groupBy(*group).agg(F.min("driver_id").alias("previous_id"))
+        reached = members.join(teams, group).groupBy("driver_id").agg(F.min("previous_id").alias("previous_id"))
+        steps += 1
+        new = reached.join(found, "driver_id", "left_anti").select("driver_id", F.lit(steps).alias("steps"), "previous_id").checkpoint()
+        if new.isEmpty():
+            return found
+        found = found.union(new).checkpoint()
+
+
 def dominance_pagerank(
     results: DataFrame,
     damping: float = 0.85,

@@ -634,6 +634,20 @@ def teammate_components(spark, raw_dir) -> DataFrame:
     return graphs.teammate_components(rows)
 
 
+def teammate_chain(spark, raw_dir, driver_id=None) -> DataFrame:
+    """The shortest chain of teammates between one driver and every other.
+
+    The default is the driver with the most results, of equal ones the smallest id."""
+    state = feed(spark, raw_dir)
+    years = state.snapshot("races").where("race_year IS NOT NULL").select("race_id", "race_year").distinct()
+    results = state.fact("results").where("driver_id IS NOT NULL AND constructor_id IS NOT NULL")
+    if driver_id is None:
+        counts = results.join(years, "race_id", "left_semi").groupBy("driver_id").count()
+        most = counts.agg(F.max_by("driver_id", F.struct("count", -F.col("driver_id"))).alias("id")).first()
+        driver_id = -1 if most.id is None else most.id
+    return graphs.teammate_chain(results.join(years, "race_id"), driver_id)
+
+
 def driver_dominance_pagerank(spark, raw_dir) -> DataFrame:
     """PageRank over the beaten-by graph of drivers."""
     return graphs.dominance_pagerank(feed(spark, raw_dir).fact("results"))

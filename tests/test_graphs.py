@@ -1,6 +1,6 @@
 """Graph jobs against brute-force answers computed in plain Python."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -83,3 +83,28 @@ def test_pagerank_matches_dense_power_iteration(spark):
     order = sorted(expected.values(), reverse=True)
     for d, (value, rank) in got.items():
         assert rank == 1 + sum(1 for v in order if v > expected[d] + 1e-12)
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_teammate_chains_are_the_shortest(spark, scale):
+    """Against a plain breadth-first search over all pairs of teammates."""
+    state = jobs.feed(spark, data_dir(scale))
+    years = state.snapshot("races").where("race_year IS NOT NULL").select("race_id", "race_year").distinct()
+    results = state.fact("results").where("driver_id IS NOT NULL AND constructor_id IS NOT NULL")
+    count, teams = Counter(), defaultdict(set)
+    for r in results.join(years, "race_id", "left_semi").collect():
+        count[r.driver_id] += 1
+    for r in results.join(years, "race_id").collect():
+        teams[r.constructor_id, r.race_year].add(r.driver_id)
+    mates = defaultdict(set)
+    for drivers in teams.values():
+        for driver in drivers:
+            mates[driver] |= drivers - {driver}
+    start = min(count, key=lambda d: (-count[d], d))
+    steps, queue = {start: 0}, [start]
+    for driver in queue:
+        for mate in mates[driver] - steps.keys():
+            steps[mate] = steps[driver] + 1
+            queue.append(mate)
+    expected = {(d, n, min((m for m in mates[d] if steps[m] == n - 1), default=None)) for d, n in steps.items()}
+    assert {tuple(r) for r in jobs.teammate_chain(spark, data_dir(scale)).collect()} == expected
