@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import documents, release_memory, stored
+from paddock.llm.tables import documents, release_memory, stored, unused
 
 WORDS = 1 << 16
 #: Pairs that are sent to every task instead of being joined in shards.
@@ -405,8 +405,9 @@ def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.998) -> Dat
 
 def keep_likely(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of `docs` whose document is kept; all rows of a doc_id go if one does."""
-    gone = classify(docs, labels).where("NOT kept").select(F.col("doc_id").alias("gone_id")).distinct()
-    return docs.join(gone, F.col("doc_id").cast("long") == F.col("gone_id"), "left_anti")
+    name = unused(docs, "gone_id")
+    gone = classify(docs, labels).where("NOT kept").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(gone, F.col("doc_id").cast("long") == F.col(name), "left_anti")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

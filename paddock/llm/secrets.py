@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from paddock.llm.tables import documents, stored
+from paddock.llm.tables import documents, stored, unused
 
 ASSIGNED = r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 #: Shortest value of an assignment that counts as a secret.
@@ -149,7 +149,7 @@ def dismissed(candidates: DataFrame, rate: float) -> DataFrame:
 
 
 def find_spans(docs: DataFrame, rate: float = 0.01) -> DataFrame:
-    """All secrets in each text: the columns of `docs` but text, and spans.
+    """All secrets in each text: the columns of `docs` but text and any spans of theirs, and spans.
 
     `spans` is an array of (kind number in KINDS, start, end), sorted by start, then kind; starts
     count code points from 0, ends are exclusive. Patterns match leftmost and without overlap
@@ -160,7 +160,7 @@ def find_spans(docs: DataFrame, rate: float = 0.01) -> DataFrame:
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     found = [F.coalesce(matches_of(text, kind), F.array()) for kind in (*KINDS[:-1], *RUNS)]
-    kept = F.struct(*(c for c in docs.columns if c.lower() != "text"))
+    kept = F.struct(*(c for c in docs.columns if c.lower() not in ("text", "spans")))
     table = stored(docs.select(F.monotonically_increasing_id().alias("id"), kept.alias("row"), F.concat(*found).alias("found")))
 
     parts = table.where(F.size("found") > 0).select("id", F.inline("found")).repartition("id")
@@ -209,8 +209,10 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
 
     Overlapping secrets get one mask. Other rows, null texts among them, stay as they are.
     """
-    key = [F.col("doc_id").alias("found_id"), F.xxhash64("text").alias("found_hash")]
-    found = find_spans(docs.select(*key, "text")).where(F.size("spans") > 0).dropDuplicates(["found_id", "found_hash"])
+    found_id, found_hash, spans = (unused(docs, name) for name in ("found_id", "found_hash", "found_spans"))
+    key = [F.col("doc_id").alias(found_id), F.xxhash64("text").alias(found_hash)]
+    found = find_spans(docs.select(*key, "text")).where(F.size("spans") > 0).dropDuplicates([found_id, found_hash])
+    found = found.withColumnRenamed("spans", spans)
 
     def cut(done: Column, span: Column) -> Column:
         at, start, end = done["at"], span["start"], span["end"]
@@ -219,12 +221,12 @@ def redact(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
         return F.struct(F.greatest(at, end).alias("at"), F.when(end > at, new).otherwise(done["out"]).alias("out"))
 
     none = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("spans", none, cut, lambda done: F.concat(done["out"], F.substr(F.col("text"), (done["at"] + 1).cast("int"))))
-    same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("found_hash"))
-    out = docs.join(found, same, "left").withColumn("text", F.when(F.col("spans").isNotNull(), clean).otherwise(F.col("text")))
+    clean = F.aggregate(spans, none, cut, lambda done: F.concat(done["out"], F.substr(F.col("text"), (done["at"] + 1).cast("int"))))
+    same = F.col("doc_id").eqNullSafe(F.col(found_id)) & (F.xxhash64("text") == F.col(found_hash))
+    out = docs.join(found, same, "left").withColumn("text", F.when(F.col(spans).isNotNull(), clean).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        out = out.withColumn("n_chars", F.when(F.col("spans").isNotNull(), size).otherwise(F.col("n_chars")))
+        out = out.withColumn("n_chars", F.when(F.col(spans).isNotNull(), size).otherwise(F.col("n_chars")))
     return out.select(docs.columns)
 
 

@@ -39,6 +39,14 @@ def documents(spark: SparkSession, folder: str, table: str = "documents") -> Dat
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """`name`, with underscores added until no column of `df` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def release_memory() -> None:
     """Give freed memory back to the system at the end of a task.
 
