@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import clock
 from paddock.operators import files
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import analytics, graphs, laps, marts, model, pace, pipeline, quality, ratings, reports, spans
+from paddock.plans import alike, analytics, graphs, laps, marts, model, pace, pipeline, quality, ratings, reports, spans
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -693,3 +693,8 @@ def pace_breaks(spark, raw_dir) -> DataFrame:
     """The laps on which a driver's pace within a stint breaks, and the trend before and after."""
     state = feed(spark, raw_dir)
     return pace.pace_breaks(state.fact("lap_times"), reports.stint_lengths(state))
+
+
+def races_that_unfolded_alike(spark, raw_dir) -> DataFrame:
+    """For each race, the one whose pace rose and fell most alike, also if some laps earlier or later."""
+    return alike.alike_races(feed(spark, raw_dir).fact("lap_times"))
