@@ -105,10 +105,15 @@ class Lake:
     race-keyed tables (default 64); size it so a bucket holds a few hundred MB at
     the target scale. A new lake stores it; opening the lake with another width
     raises ``ValueError``, as rows would be looked for in the wrong partitions.
+
+    With ``database``, every write also brings the catalog table ``<database>.<table>`` up to
+    date: its first write creates the table anew, later ones add their new partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket_width: int | None = None):
+    def __init__(self, spark: SparkSession, root: str, bucket_width: int | None = None, database: str | None = None):
         self.spark = spark
+        self.database = database
+        self._registered: set[str] = set()
         self.root = root.rstrip("/")
         marker = f"{self.root}/_bucket_width"
         stored = files.read_text(spark, marker)
@@ -188,10 +193,25 @@ class Lake:
 
     def mark(self, table: str, tag: str, phase: str, touched: list | None = None) -> None:
         """Record a phase; a committed write also records the partitions it wrote."""
+        if phase == "committed" and self.database:
+            self._publish(table, touched)
         text = json.dumps(sorted(touched)) if touched is not None else ""
         files.touch(self.spark, f"{self._journal_path()}/{table}/{tag}/{phase}", text)
         self.journal().add((table, tag, phase))
 
+    def _publish(self, table: str, touched: list | None) -> None:
+        """Let the catalog table show what was just written."""
+        name = f"{self.database}.{table}"
+        if table not in self._registered:
+            if register(self, self.database, [table]):
+                self._registered.add(table)
+            return
+        if touched:
+            part = LAYOUTS[table].partition
+            specs = " ".join(f"PARTITION ({part} = {partition_literal(v)})" for v in touched)
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {specs}")
+        self.spark.catalog.refreshTable(name)
+
     def touched(self, table: str, tag: str) -> list | None:
         """Partitions written by a committed step, or None when not recorded."""
         text = files.read_text(self.spark, f"{self._journal_path()}/{table}/{tag}/committed")
@@ -380,6 +400,10 @@ class Lake:
         return stats
 
 
+def partition_literal(value: int | None) -> str:
+    return "NULL" if value is None else str(int(value))
+
+
 def register(lake: Lake, database: str, tables=None) -> list[str]:
     """Expose the lake's tables in the session catalog as ``<database>.<table>``.
 

@@ -136,6 +136,15 @@ def _drop_rows(
     return rows.where(F.col(file_col) == F.lit(file_date))
 
 
+def season_rows(lake: Lake, years: Sequence[int]) -> DataFrame:
+    """The race results of some seasons.
+
+    The years reach the scan as values, so it skips files by their statistics: race ids, and with
+    them partitions, mostly follow the calendar.
+    """
+    return lake.read("race_results").where(F.col("race_year").isin([y for y in years if y is not None]))
+
+
 def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> WriteStats | None:
     """Bring one mart up to date with the rows drop ``batch`` delivered."""
     tag = tag or batch.file_date
@@ -153,11 +162,9 @@ def refresh(lake: Lake, mart: str, batch: Batch, tag: str | None = None) -> Writ
             )
             return lake.upsert(mart, src, tag)
         if mart in ("driver_standings", "constructors_standings"):
-            stored = lake.read("race_results")
-            touched = _drop_rows(lake, "race_results", "result_file_date", batch.file_date, tag).select(
-                "race_year"
-            )
-            seasons = stored.join(touched.distinct(), "race_year", "left_semi")
+            touched = _drop_rows(lake, "race_results", "result_file_date", batch.file_date, tag)
+            years = [r[0] for r in touched.select("race_year").distinct().collect()]
+            seasons = season_rows(lake, years)
             build = marts.driver_standings if mart == "driver_standings" else (
                 marts.constructor_standings
             )

@@ -252,3 +252,39 @@ def test_an_earlier_snapshot_can_be_loaded_again(spark, tmp_path):
     first, *_, last = jobs.source(spark, folder).drops("circuits")
     names = [{(r.circuit_id, r.name) for r in jobs.ingest_circuits(spark, folder, lake, date).collect()} for date in (first, last, first)]
     assert names[0] == names[2] != names[1]
+
+
+def test_standings_read_only_touched_seasons(spark, tmp_path):
+    """Race 2 is an invented one of the season before."""
+    old = [(2, 2020, 1, 1, "Old GP", dt.date(2020, 3, 1), "14:00:00", "u", drop) for drop in golden.DROPS]
+    results = [*golden.RESULTS, (20, 2, 1, 1, 10.0, golden.DROPS[0]), (21, 2, 2, 2, 6.0, golden.DROPS[0])]
+    folder = golden.write_feed(spark, str(tmp_path / "raw"), results, extra={"races": old})
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
+    pipeline.replay(lake, DropTables.in_folder(spark, folder), now=NOW)
+    assert lake.read("driver_standings").groupBy("race_year").count().count() == 2
+
+    seasons = pipeline.season_rows(lake, [2020])
+    assert len(seasons.collect()) == 2
+    scan = seasons._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() == 2  # of 10 rows in three partitions
+    assert pipeline.season_rows(lake, [None]).count() == 0
+
+
+def test_named_tables_follow_each_load(spark, tmp_path):
+    later = (12, 2021, 3, 1, "Third GP", dt.date(2021, 3, 9), "14:00:00", "u", golden.DROPS[1])
+    results = [*golden.RESULTS, (22, 12, 1, 1, 10.0, golden.DROPS[1])]
+    folder = golden.write_feed(spark, str(tmp_path / "raw"), results, extra={"races": [later]})
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1, database="followed")
+    feed = DropTables.in_folder(spark, folder)
+    for drops in ([golden.DROPS[0]], list(golden.DROPS)):
+        pipeline.replay(lake, feed, drops=drops, now=NOW)
+        for table in ("races", "results", "driver_standings", "calculated_race_results"):
+            shown, kept = spark.table(f"followed.{table}"), lake.read(table)
+            assert shown.count() == kept.count() > 0
+            assert shown.select(*kept.columns).exceptAll(kept).count() == 0
+    assert spark.table("followed.results").select("race_id").distinct().count() == 3
+
+    for date in (golden.DROPS[0], golden.DROPS[1], golden.DROPS[0]):  # an earlier snapshot can come back
+        jobs.ingest_races(spark, folder, lake, date)
+        assert spark.table("followed.races").count() == (2 if date == golden.DROPS[0] else 3)
+    spark.sql("DROP DATABASE followed CASCADE")
