@@ -2,7 +2,7 @@
 
 An ARC file opens with a version block that declares the fields of its header lines; each record
 is one such line, then as many bytes as the line declares. The converter parses these, and makes
-up what a WARC record needs and ARC lacks: an identifier derived from the record's bytes, a
+up what a WARC record needs and ARC lacks: an identifier derived from the record and its place, a
 timestamp in ISO form, a record type, and digests. Captures whose payload was archived before
 become revisit records that refer to the first.
 
@@ -15,6 +15,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -47,6 +48,37 @@ CAPTURE_DDL = (
 )
 
 
+#: Bytes of records that are handed on together.
+BATCH_BYTES = 8_000_000
+#: The end of an HTTP head; old servers sent bare line feeds.
+HEAD_END = re.compile(rb"\r?\n\r?\n")
+
+
+def split_http(block: bytes) -> tuple[bytes, bytes]:
+    """The head of an HTTP message with its blank line, and the body; no head if it isn't one."""
+    if not block.startswith(b"HTTP/"):
+        return b"", block
+    end = HEAD_END.search(block)
+    return (block[: end.end()], block[end.end() :]) if end else (block, b"")
+
+
+def in_batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """Rows, in batches of about BATCH_BYTES or one longer row."""
+    held, size = [], 0
+
+    def ready() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*held), schema.types)], schema=schema)
+
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, bytes))
+        if size > BATCH_BYTES:
+            yield ready()
+            held, size = [], 0
+    if held:
+        yield ready()
+
+
 def unzipped(content: bytes) -> BinaryIO:
     stream = io.BytesIO(content)
     return gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream
@@ -87,39 +119,40 @@ def captures(archives: DataFrame) -> DataFrame:
     """The records of ARC files, as WARC fields and payload; `archives` has their bytes in `content`.
 
     The payload of an HTTP response is its body. Null contents and files without records give
-    no rows. A record that is shorter than declared counts as far as it goes.
+    no rows. A record that is shorter than declared counts as far as it goes. A record's id comes
+    from its file's `path`, if there is such a column, its number in the file and its bytes, so
+    that repeated captures have ids of their own; a file that is given twice needs two paths.
     """
 
+    def records(path: str | None, content: bytes | None) -> Iterator[tuple]:
+        for number, (fields, line, body) in enumerate(arc_records(unzipped(content or b""))):
+            http, payload = split_http(body)
+            digest = hashlib.sha1(f"{path or ''} {number} ".encode() + line)
+            digest.update(body)
+            yield (
+                f"<urn:uuid:{uuid.UUID(bytes=digest.digest()[:16], version=5)}>",
+                fields[b"URL"].decode("utf-8", "replace"),
+                iso_date(fields[b"Archive-date"]),
+                fields[b"IP-address"].decode("ascii", "replace"),
+                fields[b"Content-type"].decode("ascii", "replace"),
+                http,
+                sha1_digest(payload),
+                len(payload),
+                payload,
+            )
+
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for content in batch.column(0):
-                rows = []
-                for fields, line, body in arc_records(unzipped(content.as_py() or b"")):
-                    http, gap, payload = body.partition(b"\r\n\r\n") if body.startswith(b"HTTP/") else (b"", b"", body)
-                    name = uuid.UUID(bytes=hashlib.sha1(line + body).digest()[:16], version=5)
-                    rows.append(
-                        (
-                            f"<urn:uuid:{name}>",
-                            fields[b"URL"].decode("utf-8", "replace"),
-                            iso_date(fields[b"Archive-date"]),
-                            fields[b"IP-address"].decode("ascii", "replace"),
-                            fields[b"Content-type"].decode("ascii", "replace"),
-                            http + gap,
-                            sha1_digest(payload),
-                            len(payload),
-                            payload,
-                        )
-                    )
-                if rows:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), CAPTURE.types)]
-                    yield pa.RecordBatch.from_arrays(columns, schema=CAPTURE)
-
-    return archives.select("content").mapInArrow(convert, CAPTURE_DDL)
+            for path, content in zip(*batch.columns):
+                yield from in_batches(records(path.as_py(), content.as_py()), CAPTURE)
+
+    path = F.col("path") if "path" in archives.columns else F.lit(None)
+    return archives.select(path.cast("string").alias("path"), "content").mapInArrow(convert, CAPTURE_DDL)
 
 
 def http_header(http: bytes, name: bytes) -> str | None:
     """The value of a field in the head of an HTTP message."""
-    for line in http.split(b"\r\n")[1:]:
+    for line in http.split(b"\n")[1:]:
         key, _, value = line.partition(b":")
         if key.strip().lower() == name.lower():
             return value.strip().decode("utf-8", "replace")
@@ -130,7 +163,8 @@ def with_originals(found: DataFrame, order: str, least_bytes: int = 0) -> DataFr
     """Captures with `original`: the record_id, uri and date of the first one with the same payload.
 
     It is null for the first itself, and for payloads under `least_bytes`. `order` is an
-    expression over the captures; equal values are ordered by record_id.
+    expression over the captures; equal values are ordered by record_id. A capture that occurs
+    again under an id of its own is a revisit like any other.
     """
     light = found.where(F.col("payload_bytes") >= least_bytes).drop("payload")
     first = F.min(F.struct(F.expr(order).alias("order"), "record_id", "uri", "date"))
@@ -181,32 +215,23 @@ def read_warc(archives: DataFrame, http_fields: tuple[str, ...] = ()) -> DataFra
     extra = [name.lower().replace("-", "_") for name in http_fields]
     schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in names + extra])
 
+    def records(content: bytes | None) -> Iterator[tuple]:
+        stream = unzipped(content or b"")
+        while line := stream.readline():
+            if not line.startswith(b"WARC/"):
+                continue
+            head = {}
+            while (line := stream.readline().strip()) and line:
+                key, _, value = line.partition(b":")
+                head[key.lower()] = value.strip()
+            http, body = split_http(stream.read(int(head[b"content-length"])))
+            values = [head[f].decode("utf-8", "replace") if f in head else None for f in fields]
+            yield (*values, body, *(http_header(http, f.encode()) for f in http_fields))
+
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column(0):
-                stream, rows, size = unzipped(content.as_py() or b""), [], 0
-
-                def ready() -> pa.RecordBatch:
-                    columns = [pa.array(c, t) for c, t in zip(zip(*rows), schema.types)]
-                    return pa.RecordBatch.from_arrays(columns, schema=schema)
-
-                while line := stream.readline():
-                    if not line.startswith(b"WARC/"):
-                        continue
-                    head = {}
-                    while (line := stream.readline().strip()) and line:
-                        key, _, value = line.partition(b":")
-                        head[key.lower()] = value.strip()
-                    block = stream.read(int(head[b"content-length"]))
-                    http, _, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-                    values = [head[f].decode("utf-8", "replace") if f in head else None for f in fields]
-                    rows.append((*values, body, *(http_header(http, f.encode()) for f in http_fields)))
-                    size += len(block)
-                    if size > 8_000_000:
-                        yield ready()
-                        rows, size = [], 0
-                if rows:
-                    yield ready()
+                yield from in_batches(records(content.as_py()), schema)
 
     ddl = ", ".join(f"{n} {'binary' if n == 'payload' else 'string'}" for n in names + extra)
     return archives.select("content").mapInArrow(parse, ddl)

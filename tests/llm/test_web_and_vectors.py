@@ -88,6 +88,24 @@ def test_archives_of_both_versions_come_back(spark):
         assert found[1].uri == "http://a b/1" and found[1].date == "2020-01-02T03:04:01Z"
 
 
+def test_old_heads_and_repeated_captures(spark, monkeypatch):
+    """Made-up records: heads that end in bare line feeds, and one capture that was stored twice."""
+    monkeypatch.setattr(archives, "BATCH_BYTES", 50)  # so that a file comes in several batches
+    bodies = [b"HTTP/1.0 200 OK\nX-N: %d\n\n" % n + page for n, page in ((0, b"one\r\n\r\npage"), (1, b"two"), (1, b"two"))]
+    line = b"\nhttp://a/ 1.2.3.4 20200102030405 text/html %d\n"
+    content = b"".join(line % len(body) + body for body in bodies)
+    files = spark.createDataFrame([("a.arc", content), ("b.arc", content)], "path string, content binary")
+    path = shared_folder(spark)
+    archives.write_warc(archives.with_originals(archives.captures(files), "date"), path)
+    written = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
+    found = archives.read_warc(written, ("X-N",)).collect()
+    assert len({r.record_id for r in found}) == 6
+    responses = {r.x_n: r for r in found if r.record_type == "response"}
+    assert {n: bytes(r.payload) for n, r in responses.items()} == {"0": b"one\r\n\r\npage", "1": b"two"}
+    revisits = [r for r in found if r.record_type == "revisit"]
+    assert len(revisits) == 4 and all(r.refers_to == responses[r.x_n].record_id for r in revisits)
+
+
 def test_top_k_against_all_scores(spark, monkeypatch):
     monkeypatch.setattr(topk, "BLOCK", 64)
     monkeypatch.setattr(topk, "QUERIES_AT_ONCE", 7)
