@@ -698,3 +698,8 @@ def pace_breaks(spark, raw_dir) -> DataFrame:
 def races_that_unfolded_alike(spark, raw_dir) -> DataFrame:
     """For each race, the one whose pace rose and fell most alike, also if some laps earlier or later."""
     return alike.alike_races(feed(spark, raw_dir).fact("lap_times"))
+
+
+def lap_record_progression(spark, raw_dir) -> DataFrame:
+    """Each circuit's race lap record through time: who broke it, by how much, how long it stood."""
+    return laps.lap_record_progression(feed(spark, raw_dir))

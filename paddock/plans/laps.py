@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paddock.functions.columns import digits_to_int
+from paddock.plans.state import FeedState
 
 
 def race_trace(laps: DataFrame) -> DataFrame:
@@ -173,3 +174,25 @@ def comeback_drives(laps: DataFrame, stops: DataFrame, within: int = 10) -> Data
     return found.select(
         "race_id", "driver_id", "stop_lap", "regained_lap", "position_before", (worst - F.col("position_before")).alias("places_lost")
     )
+
+
+def lap_record_progression(state: FeedState) -> DataFrame:
+    """Every lap that broke a circuit's race lap record: by how much, and how long it stood.
+
+    A record is the best of its day and beats all earlier days; laps that share it all appear.
+    Windows run over one row per circuit and day.
+    """
+    raw = state.source.read("races", state.newest("races") or "")
+    races = raw.groupBy(F.col("raceId").alias("race_id")).agg(F.min("circuitId").alias("circuit_id"), F.min("date").alias("race_day"))
+    races = races.where("circuit_id IS NOT NULL AND race_day IS NOT NULL")
+    laps = state.fact("lap_times").select("race_id", "driver_id", "lap", F.col("milliseconds").alias("lap_ms"))
+    laps = laps.where("lap_ms IS NOT NULL")
+
+    days = laps.groupBy("race_id").agg(F.min("lap_ms").alias("lap_ms")).join(races, "race_id")
+    days = days.groupBy("circuit_id", "race_day").agg(F.min("lap_ms").alias("lap_ms"))
+    by_day = Window.partitionBy("circuit_id").orderBy("race_day")
+    record = F.min("lap_ms").over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    records = days.withColumn("improved_ms", record - F.col("lap_ms")).where("improved_ms IS NULL OR improved_ms > 0")
+    records = records.withColumn("days_held", F.date_diff(F.lead("race_day").over(by_day), "race_day"))
+    found = laps.join(races.join(records, ["circuit_id", "race_day"]), ["race_id", "lap_ms"])
+    return found.select("circuit_id", "race_id", "driver_id", "lap", "race_day", "lap_ms", "improved_ms", "days_held")
