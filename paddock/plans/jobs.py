@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paddock.functions.columns import clock
 from paddock.operators import files
 from paddock.operators.storage import Lake, scratch_folder
-from paddock.plans import alike, analytics, graphs, laps, marts, model, pace, pipeline, quality, ratings, reports, spans
+from paddock.plans import alike, analytics, features, graphs, laps, marts, model, pace, pipeline, quality, ratings, reports, spans
 from paddock.plans.ingest import dedup_results as dedup_raw_results
 from paddock.plans.state import FeedState
 from paddock.sources.readers import DropTables, register_external
@@ -703,3 +703,8 @@ def races_that_unfolded_alike(spark, raw_dir) -> DataFrame:
 def lap_record_progression(spark, raw_dir) -> DataFrame:
     """Each circuit's race lap record through time: who broke it, by how much, how long it stood."""
     return laps.lap_record_progression(feed(spark, raw_dir))
+
+
+def pre_race_features(spark, raw_dir) -> DataFrame:
+    """What was known of driver, team and circuit before each race's day, for every entry."""
+    return features.pre_race_features(feed(spark, raw_dir))
