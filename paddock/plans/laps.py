@@ -127,10 +127,14 @@ def stops_with_positions(laps: DataFrame, stops: DataFrame, before: int, after:
     stopped = stopped.select(
         "*", F.lag("stop_lap").over(race).alias("previous_stop"), F.lead("stop_lap").over(race).alias("next_stop")
     )
-    around = stopped.withColumn("lap", F.explode(F.sequence(F.col("stop_lap") - before, F.col("stop_lap") + after)))
+    each = stopped.groupBy("race_id", "driver_id").agg(F.collect_list(F.struct("stop_lap", "previous_stop", "next_stop")).alias("stops"))
     placed = laps.select("race_id", "driver_id", "lap", digits_to_int("position").alias("position")).where("position IS NOT NULL")
+    # Laps meet all stops of their driver's race, which lie together: both sides stay in their partitions.
+    met = placed.join(each.hint("merge"), ["race_id", "driver_id"])
+    around = F.expr(f"filter(stops, x -> lap BETWEEN x.stop_lap - {before} AND x.stop_lap + {after})")
+    met = met.select("race_id", "driver_id", "lap", "position", F.inline(around))
     near = F.map_from_entries(F.collect_list(F.struct("lap", "position"))).alias("near")
-    return around.join(placed, ["race_id", "driver_id", "lap"]).groupBy(*stopped.columns).agg(near)
+    return met.groupBy(*stopped.columns).agg(near)
 
 
 def undercuts(laps: DataFrame, stops: DataFrame, within: int = 3) -> DataFrame:
