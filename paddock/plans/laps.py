@@ -147,7 +147,7 @@ def undercuts(laps: DataFrame, stops: DataFrame, within: int = 3) -> DataFrame:
     found = stops_with_positions(laps, stops, within + 1, within + 1)
     first = found.select("*", F.explode(F.expr(f"sequence(stop_lap + 1, stop_lap + {within})")).alias("rival_stop_lap")).alias("a")
     then = found.withColumnRenamed("stop_lap", "rival_stop_lap").withColumnRenamed("driver_id", "rival_id").alias("b")
-    pairs = first.join(then, ["race_id", "rival_stop_lap"]).where("driver_id <> rival_id")
+    pairs = first.join(then.hint("merge"), ["race_id", "rival_stop_lap"]).where("driver_id <> rival_id")
     at = lambda side, lap: F.try_element_at(F.col(f"{side}.near"), lap)
     start, end = F.col("stop_lap") - 1, F.col("rival_stop_lap") + 1
     alone = (

@@ -24,3 +24,9 @@ def test_comeback_drives_broadcast_nothing(race):
     found = laps.comeback_drives(*race)
     assert "Broadcast" not in plan(found)
     assert [tuple(r) for r in found.collect()] == [(1, 7, 2, 4, 2, 3)]
+
+
+def test_undercuts_broadcast_nothing(race):
+    found = laps.undercuts(*race)
+    assert "Broadcast" not in plan(found)
+    assert [tuple(r) for r in found.collect()] == [(1, 7, 8, 2, 3, 1)]
