@@ -220,6 +220,14 @@ def test_bucket_width_changes_files_but_not_tables(spark, feed, tmp_path):
         Lake(spark, lakes[0].root, 64)
 
 
+def test_partitions_do_not_grow_with_the_races(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    races = spark.range(100_000).withColumnRenamed("id", "race_id")
+    assert lake.with_partition("results", races).select("race_bucket").distinct().count() == 64
+    again = Lake(spark, lake.root)
+    assert (again.bucket_width, again.buckets) == (64, 64)
+
+
 def test_untouched_buckets_keep_their_files(spark, feed, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
     files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "lake/processed/results/race_bucket=10").iterdir()}
