@@ -228,6 +228,13 @@ def test_partitions_do_not_grow_with_the_races(spark, tmp_path):
     assert (again.bucket_width, again.buckets) == (64, 64)
 
 
+def test_dropped_races_leave_others_of_their_partition(spark, feed, tmp_path):
+    table = pipeline.drop_and_append(spark, feed, "appended", str(tmp_path / "appended"))
+    assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1  # of two races
+    assert spark.table(table).groupBy("race_id").count().count() == 2
+    spark.sql("DROP DATABASE appended CASCADE")
+
+
 def test_untouched_buckets_keep_their_files(spark, feed, tmp_path):
     lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
     files = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "lake/processed/results/race_bucket=10").iterdir()}
