@@ -6,6 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from paddock.operators import files
 from paddock.operators.storage import Lake
 from paddock.plans import analytics, jobs, pipeline
 from paddock.plans.state import FeedState
@@ -228,6 +229,40 @@ def test_partitions_do_not_grow_with_the_races(spark, tmp_path):
     assert (again.bucket_width, again.buckets) == (64, 64)
 
 
+def test_interrupted_publishing_is_finished(spark, tmp_path, monkeypatch):
+    """Each partition is published by two moves; stopping before any of them loses no row."""
+    rows = lambda ids: spark.range(*ids).selectExpr("id AS race_id", "'2021-03-21' AS first_drop")
+    real = files.move
+    for stop in range(4):
+        root = str(tmp_path / f"lake{stop}")
+        lake = Lake(spark, root, bucket_width=10)
+        lake.upsert("race_first_drop", rows((0, 20)), "first")
+        moved = []
+
+        def move(*args):
+            if len(moved) == stop:
+                raise OSError("stopped while publishing")
+            moved.append(args)
+            real(*args)
+
+        monkeypatch.setattr(files, "move", move)
+        with pytest.raises(OSError):
+            lake.upsert("race_first_drop", rows((5, 15)), "second")
+        monkeypatch.setattr(files, "move", real)
+        again = Lake(spark, root)
+        again.upsert("race_first_drop", rows((5, 15)), "second")
+        assert sorted(r.race_id for r in again.read("race_first_drop").collect()) == list(range(20))
+
+
+def test_publishing_writes_no_row_again(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"))
+    rows = spark.range(20).selectExpr("id AS race_id", "'2021-03-21' AS first_drop")
+    for tag in ("first", "second"):
+        lake.upsert("race_first_drop", rows, tag)
+    assert not list((tmp_path / "lake/_staging/race_first_drop/second/merged").glob("race_bucket=*"))
+    assert lake.read("race_first_drop").count() == 20
+
+
 def test_dropped_races_leave_others_of_their_partition(spark, feed, tmp_path):
     table = pipeline.drop_and_append(spark, feed, "appended", str(tmp_path / "appended"))
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 1  # of two races
