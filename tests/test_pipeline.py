@@ -229,6 +229,13 @@ def test_partitions_do_not_grow_with_the_races(spark, tmp_path):
     assert (again.bucket_width, again.buckets) == (64, 64)
 
 
+def test_new_races_touch_few_partitions(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), races=100_000)
+    part = lambda first, end: lake.with_partition("lap_times", spark.range(first, end).withColumnRenamed("id", "race_id"))
+    assert part(0, 100_000).select("race_bucket").distinct().count() == 64
+    assert part(99_000, 100_000).select("race_bucket").distinct().count() <= 2
+
+
 def test_interrupted_publishing_is_finished(spark, tmp_path, monkeypatch):
     """Each partition is published by two moves; stopping before any of them loses no row."""
     rows = lambda ids: spark.range(*ids).selectExpr("id AS race_id", "'2021-03-21' AS first_drop")
