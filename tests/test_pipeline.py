@@ -345,3 +345,65 @@ def test_named_tables_follow_each_load(spark, tmp_path):
         jobs.ingest_races(spark, folder, lake, date)
         assert spark.table("followed.races").count() == (2 if date == golden.DROPS[0] else 3)
     spark.sql("DROP DATABASE followed CASCADE")
+
+
+def test_small_batches_wait_and_settle_at_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=1)
+    rows = lambda ids, date: spark.range(*ids).selectExpr("id AS race_id", f"'{date}' AS first_drop")
+    found = lambda: {r.race_id: r.first_drop for r in Lake(spark, lake.root).read("race_first_drop").collect()}
+    parts = lambda: {f: f.stat().st_mtime_ns for f in (tmp_path / "lake/live/race_first_drop").glob("*/*.parquet")}
+    lake.upsert("race_first_drop", rows((0, 20), "a"), "first")
+    before = parts()
+    lake.upsert("race_first_drop", rows((3, 5), "b"), "second")
+    lake.upsert("race_first_drop", rows((4, 6), "c"), "third")
+    expected = {i: "a" for i in range(20)} | {3: "b", 4: "c", 5: "c"}
+    assert parts() == before and lake.waiting("race_first_drop") == ["second", "third"]
+    assert found() == expected
+    assert {r.race_id for r in lake.read_partitions("race_first_drop", [4, 7]).collect()} == {4, 7}
+
+    lake.settle("race_first_drop")
+    assert lake.waiting("race_first_drop") == [] and found() == expected
+    assert len(before.items() - parts().items()) == 3  # the partitions of three races were written anew
+
+
+def test_interrupted_settling_is_finished(spark, tmp_path, monkeypatch):
+    rows = lambda ids, date: spark.range(*ids).selectExpr("id AS race_id", f"'{date}' AS first_drop")
+    lake = Lake(spark, str(tmp_path / "lake"), bucket_width=10)
+    lake.upsert("race_first_drop", rows((0, 20), "a"), "first")
+    lake.upsert("race_first_drop", rows((9, 11), "b"), "second")
+    real, moved = files.move, []
+
+    def move(*args):
+        if len(moved) == 1:
+            raise OSError("stopped while publishing")
+        moved.append(args)
+        real(*args)
+
+    monkeypatch.setattr(files, "move", move)
+    with pytest.raises(OSError):
+        lake.settle("race_first_drop")
+    monkeypatch.setattr(files, "move", real)
+    again = Lake(spark, lake.root)
+    again.upsert("race_first_drop", rows((19, 21), "c"), "third")
+    found = {r.race_id: r.first_drop for r in again.read("race_first_drop").collect()}
+    assert found == {i: "a" for i in range(19)} | {9: "b", 10: "b", 19: "c", 20: "c"}
+
+
+def test_selective_merge_of_a_small_batch(spark, tmp_path):
+    """Forty invented scores, of which one is corrected and one is added later."""
+    lake = Lake(spark, str(tmp_path / "lake"))
+    score = lambda ids, position: spark.range(*ids).selectExpr(
+        "2021 AS race_year", "'Red' AS team_name", "id AS driver_id", f"'{position}' AS driver_name", "10L AS race_id",
+        f"{position} AS position", "1 AS points", "1 AS calculated_points",
+        "timestamp'2024-01-01' AS created_date", "timestamp(NULL) AS updated_date",
+    )
+    table = "calculated_race_results"
+    insert = {c: F.col(f"s.{c}") for c in [*lake._stored_schema(table).fieldNames()]}
+    update = {"position": F.col("s.position")}
+    lake.merge(table, score((0, 40), 1), "first", update, insert)
+    lake.merge(table, score((39, 41), 2), "second", update, insert)
+    assert lake.waiting(table) == ["second"]
+    for _ in range(2):
+        found = {r.driver_id: (r.position, r.driver_name) for r in lake.read(table).collect()}
+        assert found == {i: (1, "1") for i in range(39)} | {39: (2, "1"), 40: (2, "2")}
+        lake.settle(table)
