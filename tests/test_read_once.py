@@ -32,3 +32,13 @@ def test_a_load_compares_its_rows_once(spark, tmp_path):
     aside = spark.read.parquet(f"{lake.root}/quarantine/lap_times").collect()
     assert sorted((r.lap, r.milliseconds, r.reason) for r in aside) == [(4, ms, "conflicting_key") for ms in (90000, 91000)]
     assert reads.value == len(rows)
+
+
+def test_late_rows_are_read_once(spark, tmp_path):
+    rows = [("results", 1, "a"), ("results", 1, "b"), ("lap_times", 1, "b"), ("lap_times", 2, "b"), ("results", None, "b")]
+    batch, reads = counted(spark, spark.createDataFrame(rows, "dataset string, race_id long, file_date string"), "file_date")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    streams.late_data_handler(lake)(batch, 0)
+    late = {(r.dataset, r.race_id, r.file_date, r.first_drop, r.rows) for r in lake.read("late_data").collect()}
+    assert late == {("results", 1, "b", "a", 1), ("lap_times", 1, "b", "a", 1)}
+    assert reads.value <= len(rows)
