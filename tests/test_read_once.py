@@ -3,9 +3,12 @@
 from pyspark.sql import functions as F
 
 from paddock.operators.storage import Lake
-from paddock.plans import pipeline
+from paddock.plans import pipeline, reports
 from paddock.plans.ingest import Batch
+from paddock.plans.state import FeedState
+from paddock.sources.readers import DropTables
 from paddock.streaming import drops as streams
+from tests import golden
 
 LAP = "raceId long, driverId long, lap int, position string, time string, milliseconds int, file_date string"
 
@@ -55,3 +58,9 @@ def test_progress_reads_touched_partitions_only(spark, tmp_path, monkeypatch):
     assert ("lap_log", [2]) in asked and all(values == [2] for _, values in asked)
     found = {r.race_id: (r.last_lap, r.position, r.total_ms, r.laps_seen) for r in lake.read("race_progress").collect()}
     assert found == {1: (1, "1", 90000, 1), 2: (3, "3", 270000, 3)}
+
+
+def test_recorded_laps_need_no_distinct_count(spark, tmp_path):
+    feed = FeedState(spark, DropTables.in_folder(spark, golden.write_feed(spark, str(tmp_path / "raw"))))
+    plan = reports.results_lap_consistency(feed)._jdf.queryExecution().optimizedPlan().toString()
+    assert "count(distinct" not in plan and "count(lap" in plan
